@@ -39,27 +39,19 @@ _NEG_INF_BITS = -0x0010000000000000  # 0xFFF0000000000000 as a signed long
 # Reading
 # ---------------------------------------------------------------------------------------------
 
-def _byte_at(value: Column, pos: Column) -> Column:
-    """Unsigned value of the byte at 1-based position ``pos``; null past the end."""
-    return F.when(
-        pos <= F.octet_length(value),
-        F.conv(F.hex(value.substr(pos, F.lit(1))), 16, 10).cast("int"),
-    )
-
+# A base-128 varint in hex text: bytes with the high bit set, then one byte without it.
+_LONG_VARINT = "^((?:[89A-F][0-9A-F]){0,9}[0-7][0-9A-F])"
+_INT_VARINT = "^((?:[89A-F][0-9A-F]){0,4}[0-7][0-9A-F])"
 
-def _varint(value: Column, pos: Column, max_bytes: int) -> Column:
-    """struct(size, raw) of the base-128 varint at ``pos``; null if it is cut short or too long.
 
-    ``raw`` is the unsigned 64-bit accumulation of the 7-bit groups, before zig-zag decoding.
-    """
+def _varint_value(hex_varint: Column, max_bytes: int) -> Column:
+    """Unsigned accumulation of the 7-bit groups of a varint given as hex text."""
     acc = F.lit(0).cast("long")
-    result = None
     for k in range(max_bytes):
-        b = _byte_at(value, pos + k)
-        acc = acc.bitwiseOR(F.shiftleft(b.bitwiseAND(127).cast("long"), 7 * k))
-        hit = F.struct(F.lit(k + 1).alias("size"), acc.alias("raw"))
-        result = F.when(b < 128, hit) if result is None else result.when(b < 128, hit)
-    return result
+        byte = F.coalesce(F.conv(F.substring(hex_varint, 2 * k + 1, 2), 16, 10).cast("long"),
+                          F.lit(0).cast("long"))
+        acc = acc.bitwiseOR(F.shiftleft(byte.bitwiseAND(127), 7 * k))
+    return acc
 
 
 def _unzigzag(raw: Column) -> Column:
@@ -80,13 +72,21 @@ def _bits_to_double(bits: Column) -> Column:
     return F.when(bits < 0, -magnitude).otherwise(magnitude)
 
 
-def _double_at(value: Column, pos: Column) -> Column:
-    """The little-endian double in the 8 bytes starting at ``pos`` (caller checks bounds)."""
-    h = F.hex(value.substr(pos, F.lit(8)))
-    big_endian = F.concat(*[F.substring(h, 2 * i + 1, 2) for i in range(7, -1, -1)])
+def _double_from_hex(hex16: Column) -> Column:
+    """The double stored little-endian in 16 hex digits."""
+    big_endian = F.concat(*[F.substring(hex16, 2 * i + 1, 2) for i in range(7, -1, -1)])
     return _bits_to_double(F.conv(big_endian, 16, -10).cast("long"))
 
 
+def _fence(c: Column) -> Column:
+    """``c`` unchanged, computed by an expression the optimizer treats as non-deterministic.
+
+    A projection holding it is kept as a boundary: filters are not pushed below it and its
+    expressions are not copied into the projections above.
+    """
+    return F.when(F.spark_partition_id() >= 0, c)
+
+
 def decode_records(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Append ``outcome`` and the six record fields decoded from the binary column ``value_col``.
 
@@ -95,63 +95,68 @@ def decode_records(df: DataFrame, value_col: str = "value") -> DataFrame:
     (cut short, a negative or oversized length, a varint that is too long, or a string that is
     not valid UTF-8). The fields are null unless the outcome is ``ok`` or ``trailing_bytes``.
     Every input row is kept; filter on ``outcome`` to split valid from invalid messages.
+
+    The value is read once as hex text; each varint is found with an anchored pattern and
+    positions are counted in hex digits (two per byte).
     """
     v = F.col(value_col)
     c = F.col
-    tmp = ["__n", "__s1", "__ok1", "__p1", "__l1", "__b1", "__s2", "__ok2", "__p2", "__l2",
-           "__b2", "__p3", "__s3", "__end"]
-
-    def checked_length(varint: str, start: Column, prefix_ok: Column) -> Column:
-        length = _unzigzag(c(varint)["raw"])
-        return F.coalesce(
-            prefix_ok & c(varint).isNotNull() & (length >= 0) & (length <= c("__n") - start + 1),
-            F.lit(False))
-
-    df = df.withColumn("__n", F.octet_length(v))
-    df = df.withColumn("__s1", _varint(v, F.lit(1), 10))
-    start1 = c("__s1")["size"] + 1
-    df = df.withColumn("__ok1", checked_length("__s1", start1, F.lit(True)))
-    df = df.withColumns({
-        "__p1": F.when(c("__ok1"), start1),
-        "__l1": F.when(c("__ok1"), _unzigzag(c("__s1")["raw"]).cast("int")),
-    })
-    df = df.withColumn("__b1", v.substr(c("__p1"), c("__l1")))
-    df = df.withColumn("__s2", F.when(c("__ok1"), _varint(v, c("__p1") + c("__l1"), 10)))
-    start2 = c("__p1") + c("__l1") + c("__s2")["size"]
-    df = df.withColumn("__ok2", checked_length("__s2", start2, c("__ok1")))
+    tmp = ["__h", "__n", "__v1", "__l1", "__ok1", "__o2", "__v2", "__l2", "__ok2", "__o3",
+           "__v3", "__end", "__e", "__a"]
+
+    def length_ok(varint: str, length: str, consumed: Column, prefix_ok: Column) -> Column:
+        return F.coalesce(prefix_ok & (c(varint) != "") & (c(length) >= 0)
+                          & (c(length) <= c("__n") - consumed / 2), F.lit(False))
+
+    df = df.withColumns({"__h": F.hex(v), "__n": F.octet_length(v)})
+    df = df.withColumn("__v1", F.regexp_extract("__h", _LONG_VARINT, 1))
+    df = df.withColumn("__l1", _unzigzag(_varint_value(c("__v1"), 10)))
+    df = df.withColumn("__ok1", length_ok("__v1", "__l1", F.length("__v1"), F.lit(True)))
+    df = df.withColumn("__o2", F.when(c("__ok1"), F.length("__v1") + c("__l1").cast("int") * 2))
+    df = df.withColumn("__v2", F.regexp_extract(F.substring(c("__h"), c("__o2") + 1, 20),
+                                                _LONG_VARINT, 1))
+    df = df.withColumn("__l2", _unzigzag(_varint_value(c("__v2"), 10)))
+    df = df.withColumn("__ok2", length_ok("__v2", "__l2", c("__o2") + F.length("__v2"),
+                                          c("__ok1")))
+    df = df.withColumn("__o3", F.when(c("__ok2"),
+                                      c("__o2") + F.length("__v2") + c("__l2").cast("int") * 2))
+    df = df.withColumn("__v3", F.when(c("__o3") + 48 <= c("__n") * 2, F.regexp_extract(
+        F.substring(c("__h"), c("__o3") + 49, 10), _INT_VARINT, 1)))
     df = df.withColumns({
-        "__p2": F.when(c("__ok2"), start2),
-        "__l2": F.when(c("__ok2"), _unzigzag(c("__s2")["raw"]).cast("int")),
+        "__end": c("__o3") + 48 + F.length("__v3"),
+        "__e": F.when(c("__ok1"), F.unhex(F.substring(
+            c("__h"), F.length("__v1") + 1, c("__l1").cast("int") * 2))),
+        "__a": F.when(c("__ok2"), F.unhex(F.substring(
+            c("__h"), c("__o2") + F.length("__v2") + 1, c("__l2").cast("int") * 2))),
     })
-    df = df.withColumn("__b2", v.substr(c("__p2"), c("__l2")))
-    df = df.withColumn("__p3", c("__p2") + c("__l2"))
-    doubles_fit = F.coalesce(c("__ok2") & (c("__p3") + 23 <= c("__n")), F.lit(False))
-    df = df.withColumn("__s3", F.when(doubles_fit, _varint(v, c("__p3") + 24, 5)))
-    df = df.withColumn("__end", c("__p3") + 23 + c("__s3")["size"])
     complete = F.coalesce(
-        c("__s3").isNotNull()
-        & (c("__end") <= c("__n"))
-        & F.call_function("is_valid_utf8", c("__b1"))
-        & F.call_function("is_valid_utf8", c("__b2")),
+        (c("__v3") != "") & (c("__end") <= c("__n") * 2)
+        & F.call_function("is_valid_utf8", c("__e"))
+        & F.call_function("is_valid_utf8", c("__a")),
         F.lit(False))
     outcome = (
         F.when(v.isNull(), F.lit(NULL_VALUE))
         .when(c("__n") == 0, F.lit(EMPTY))
-        .when(complete & (c("__end") == c("__n")), F.lit(OK))
+        .when(complete & (c("__end") == c("__n") * 2), F.lit(OK))
         .when(complete, F.lit(TRAILING_BYTES))
         .otherwise(F.lit(MALFORMED))
     )
-    df = df.withColumn("outcome", outcome)
+    # The fence stops later filters and projections from inlining the position arithmetic
+    # above: pushing a filter through the aliases would copy it once per reference.
+    df = df.withColumn("outcome", _fence(outcome))
     good = c("outcome").isin(*VALID_OUTCOMES)
-    p3 = c("__p3")
+
+    def double(i: int) -> Column:
+        return F.when(good, _double_from_hex(F.substring(c("__h"), c("__o3") + 16 * i + 1, 16)))
+
     df = df.withColumns({
-        "email": F.when(good, c("__b1").cast("string")),
-        "address": F.when(good, c("__b2").cast("string")),
-        "avg_session_length": F.when(good, _double_at(v, p3)),
-        "time_on_app": F.when(good, _double_at(v, p3 + 8)),
-        "time_on_website": F.when(good, _double_at(v, p3 + 16)),
+        "email": F.when(good, c("__e").cast("string")),
+        "address": F.when(good, c("__a").cast("string")),
+        "avg_session_length": double(0),
+        "time_on_app": double(1),
+        "time_on_website": double(2),
         "length_of_membership": F.when(
-            good, _unzigzag(c("__s3")["raw"].bitwiseAND(0xFFFFFFFF)).cast("int")),
+            good, _unzigzag(_varint_value(c("__v3"), 5).bitwiseAND(0xFFFFFFFF)).cast("int")),
     })
     return df.drop(*tmp)
 

@@ -17,7 +17,8 @@ def sf_dir(sf: str = "sf0.01") -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    conf = {"spark.sql.shuffle.partitions": "8", "spark.default.parallelism": "8"}
+    conf = {"spark.sql.shuffle.partitions": "8", "spark.default.parallelism": "8",
+            "spark.driver.memory": "8g"}
     probe = build_session("local[8]", "spendcast-tests", conf)
     if not probe.conf.get("spark.checkpoint.dir", None):
         root = tempfile.mkdtemp(prefix="spendcast-tests-")
