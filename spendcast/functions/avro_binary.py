@@ -44,16 +44,39 @@ _LONG_VARINT = "^((?:[89A-F][0-9A-F]){0,9}[0-7][0-9A-F])"
 _INT_VARINT = "^((?:[89A-F][0-9A-F]){0,4}[0-7][0-9A-F])"
 
 
+def _hex_to_long(hex16: Column) -> Column:
+    """The 64-bit value of up to 16 hex digits, padded on the right (big-endian, signed)."""
+    return F.conv(F.rpad(hex16, 16, "0"), 16, -10).cast("long")
+
+
 def _varint_value(hex_varint: Column, max_bytes: int) -> Column:
-    """Unsigned accumulation of the 7-bit groups of a varint given as hex text."""
+    """Unsigned accumulation of the 7-bit groups of a varint given as hex text.
+
+    The first eight bytes are read as one number and their groups taken out with shifts;
+    a ninth and tenth byte, possible only for 64-bit varints, come from a second read.
+    """
+    head = _hex_to_long(F.substring(hex_varint, 1, 16))
     acc = F.lit(0).cast("long")
-    for k in range(max_bytes):
-        byte = F.coalesce(F.conv(F.substring(hex_varint, 2 * k + 1, 2), 16, 10).cast("long"),
-                          F.lit(0).cast("long"))
-        acc = acc.bitwiseOR(F.shiftleft(byte.bitwiseAND(127), 7 * k))
+    for k in range(min(max_bytes, 8)):
+        group = F.shiftrightunsigned(head, 56 - 8 * k).bitwiseAND(127)
+        acc = acc.bitwiseOR(F.shiftleft(group, 7 * k))
+    if max_bytes > 8:
+        tail = _hex_to_long(F.substring(hex_varint, 17, 4))
+        for k in (8, 9):
+            group = F.shiftrightunsigned(tail, 56 - 8 * (k - 8)).bitwiseAND(127)
+            acc = acc.bitwiseOR(F.shiftleft(group, 7 * k))
     return acc
 
 
+def _byte_swap(x: Column) -> Column:
+    """The long with the byte order of ``x`` reversed."""
+    out = F.lit(0).cast("long")
+    for k in range(8):
+        byte = F.shiftrightunsigned(x, 8 * k).bitwiseAND(255)
+        out = out.bitwiseOR(F.shiftleft(byte, 56 - 8 * k))
+    return out
+
+
 def _unzigzag(raw: Column) -> Column:
     return F.shiftrightunsigned(raw, 1).bitwiseXOR(-raw.bitwiseAND(1))
 
@@ -72,12 +95,6 @@ def _bits_to_double(bits: Column) -> Column:
     return F.when(bits < 0, -magnitude).otherwise(magnitude)
 
 
-def _double_from_hex(hex16: Column) -> Column:
-    """The double stored little-endian in 16 hex digits."""
-    big_endian = F.concat(*[F.substring(hex16, 2 * i + 1, 2) for i in range(7, -1, -1)])
-    return _bits_to_double(F.conv(big_endian, 16, -10).cast("long"))
-
-
 def _fence(c: Column) -> Column:
     """``c`` unchanged, computed by an expression the optimizer treats as non-deterministic.
 
@@ -102,7 +119,7 @@ def decode_records(df: DataFrame, value_col: str = "value") -> DataFrame:
     v = F.col(value_col)
     c = F.col
     tmp = ["__h", "__n", "__v1", "__l1", "__ok1", "__o2", "__v2", "__l2", "__ok2", "__o3",
-           "__v3", "__end", "__e", "__a"]
+           "__v3", "__end", "__e", "__a", "__d0", "__d1", "__d2", "__m"]
 
     def length_ok(varint: str, length: str, consumed: Column, prefix_ok: Column) -> Column:
         return F.coalesce(prefix_ok & (c(varint) != "") & (c(length) >= 0)
@@ -146,17 +163,22 @@ def decode_records(df: DataFrame, value_col: str = "value") -> DataFrame:
     df = df.withColumn("outcome", _fence(outcome))
     good = c("outcome").isin(*VALID_OUTCOMES)
 
-    def double(i: int) -> Column:
-        return F.when(good, _double_from_hex(F.substring(c("__h"), c("__o3") + 16 * i + 1, 16)))
+    def bits(i: int) -> Column:
+        stored = _hex_to_long(F.substring(c("__h"), c("__o3") + 16 * i + 1, 16))
+        return F.when(good, _byte_swap(stored))
 
+    # Bit patterns first, in their own projection, so each is computed once per row.
+    df = df.withColumns({
+        "__d0": bits(0), "__d1": bits(1), "__d2": bits(2),
+        "__m": F.when(good, _unzigzag(_varint_value(c("__v3"), 5).bitwiseAND(0xFFFFFFFF))),
+    })
     df = df.withColumns({
         "email": F.when(good, c("__e").cast("string")),
         "address": F.when(good, c("__a").cast("string")),
-        "avg_session_length": double(0),
-        "time_on_app": double(1),
-        "time_on_website": double(2),
-        "length_of_membership": F.when(
-            good, _unzigzag(_varint_value(c("__v3"), 5).bitwiseAND(0xFFFFFFFF)).cast("int")),
+        "avg_session_length": _bits_to_double(c("__d0")),
+        "time_on_app": _bits_to_double(c("__d1")),
+        "time_on_website": _bits_to_double(c("__d2")),
+        "length_of_membership": c("__m").cast("int"),
     })
     return df.drop(*tmp)
 

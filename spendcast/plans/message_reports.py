@@ -27,7 +27,7 @@ DEFAULT_MODEL_ID = 1002
 
 def message_topic(folder: str) -> Topic:
     """The ``web_messages`` table of ``folder`` as a topic of message files."""
-    return Topic.files(f"{folder.rstrip('/')}/web_messages*.parquet")
+    return Topic.files(f"{folder.rstrip('/')}/web_messages.parquet")
 
 
 def envelopes(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ replayed without a broker; Kafka needs the spark-sql-kafka package on the classp
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,7 +69,31 @@ def read_messages(spark: SparkSession, topic: Topic, stream: bool = False,
     reader = reader.schema(ENVELOPE_SCHEMA)
     if stream and max_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_per_trigger)
-    return reader.parquet(topic.path).select(*ENVELOPE_SCHEMA.fieldNames())
+    if stream:
+        return reader.parquet(_stream_path(topic.path)).select(*ENVELOPE_SCHEMA.fieldNames())
+    df = reader.parquet(topic.path).select(*ENVELOPE_SCHEMA.fieldNames())
+    return spread(df, list(MESSAGE_KEY))
+
+
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-partition a batch input by ``keys`` when its scan yields fewer tasks than the
+    cluster has cores (a few large files); larger inputs are left as scanned.
+
+    Partitioning by the message key also serves the deduplication that usually follows, so it
+    adds no second shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, *keys)
+    return df
+
+
+def _stream_path(path: str) -> str:
+    """A file stream source lists a folder or a glob; a single local file becomes a glob
+    that matches only itself."""
+    if os.path.isfile(path):
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
 
 
 def distinct_messages(df: DataFrame) -> DataFrame:
