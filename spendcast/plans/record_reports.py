@@ -11,7 +11,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendcast.operators.evaluation import squared_error
+from spendcast.operators.evaluation import error_metrics, squared_error
+from spendcast.operators.evaluation import evaluator_rmse as mllib_rmse
 from spendcast.operators.features import (
     TEST,
     TRAIN,
@@ -23,6 +24,7 @@ from spendcast.operators.features import (
     usable,
 )
 from spendcast.operators.linear_model import load_all_models, load_model
+from spendcast.operators.regression import load_pipeline
 from spendcast.plans.training import index_categories, train_and_evaluate
 from spendcast.schema import NUMERIC_FEATURES, SPEND_LABEL
 from spendcast.session import new_work_dir
@@ -187,3 +189,30 @@ def evaluate_saved_models(spark: SparkSession, folder: str) -> DataFrame:
                              F.col(f"m{i}").alias("mse")))
     return (records.agg(*aggs).select(F.inline(F.array(*rows)))
             .withColumn("rmse", F.sqrt("mse")))
+
+
+def model_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """record_id, label, prediction, reloaded_prediction for the scored test rows.
+
+    The fitted pipeline is saved, loaded back from its folder and used to score the same rows;
+    both predictions come from one pass over the test rows.
+    """
+    run = _spend_run(spark, folder)
+    path = new_work_dir(spark, "round_trip_model")
+    run.fitted.save(path)
+    reloaded = load_pipeline(path)
+    first = run.test_scored.select("record_id", "label", SPEND.categorical, *SPEND.numeric,
+                                   F.col("prediction").alias("first_prediction"))
+    again = reloaded.transform(first)
+    return again.select("record_id", "label", F.col("first_prediction").alias("prediction"),
+                        F.col("prediction").alias("reloaded_prediction"))
+
+
+def evaluator_rmse(spark: SparkSession, folder: str) -> DataFrame:
+    """n_test, test_rmse and evaluator_rmse: the held-out RMSE by formula and by MLlib's
+    regression evaluator, which must agree."""
+    run = _spend_run(spark, folder)
+    metrics = error_metrics(run.test_scored)
+    by_evaluator = mllib_rmse(run.test_scored) if run.test_scored.take(1) else None
+    return metrics.select(F.col("n").alias("n_test"), F.col("rmse").alias("test_rmse"),
+                          F.lit(by_evaluator).cast("double").alias("evaluator_rmse"))

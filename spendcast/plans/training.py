@@ -26,8 +26,8 @@ class TrainingRun:
     """A fitted model with the parts of the data it was fitted and evaluated on."""
 
     fitted: FittedRegression
-    rows: DataFrame        # usable rows with ``label`` and ``part``
-    train: DataFrame       # training part (persisted while the run is in use)
+    rows: DataFrame        # usable rows with ``label`` and ``part`` (persisted)
+    train: DataFrame       # training part of ``rows``
     test_scored: DataFrame  # test rows of known categories, with ``prediction``
     test_rejected: DataFrame  # test rows whose category never occurs in training
 
@@ -40,7 +40,7 @@ class TrainingRun:
         return summarize(self.rows, self.test_scored, self.fitted.labels, self.fitted.spec)
 
     def release(self) -> None:
-        self.train.unpersist()
+        self.rows.unpersist()
 
 
 def summarize(rows: DataFrame, scored: DataFrame, labels: list[str],
@@ -66,12 +66,13 @@ def train_and_evaluate(df: DataFrame, spec: RegressionSpec, split_key: Column,
     """Fit on the keyed training part, save the model, and score the known-category test rows.
 
     Rows are split by a seeded hash of ``split_key``, so copies of a row share a part and the
-    split does not depend on partitioning. The training part is persisted because the category
-    count, the constant-column check and the fit all read it.
+    split does not depend on partitioning. The tagged rows are persisted (memory, then disk)
+    because the category count, the constant-column check, the fit, the test scoring and the
+    summary all read them; a lost executor's blocks are recomputed from the source.
     """
     rows = with_label(usable(df, spec, need_label), spec.label).withColumn(
-        "part", split_part(split_key, seed, train_fraction))
-    train = rows.where(F.col("part") == TRAIN).persist(StorageLevel.MEMORY_AND_DISK)
+        "part", split_part(split_key, seed, train_fraction)).persist(StorageLevel.MEMORY_AND_DISK)
+    train = rows.where(F.col("part") == TRAIN)
     fitted = fit_regression(train, spec)
     if model_path:
         fitted.save(model_path)
