@@ -86,7 +86,7 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     Each file is read whole so its lines can be numbered; exports are modest files, and a
     large file should be split at export time.
     """
-    files = spark.read.option("wholetext", True).text(path).select(
+    files = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("file_name"), F.col("value"))
     return files.select("file_name", F.posexplode(F.split("value", "\n", -1)).alias("pos", "line")) \
         .select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
