@@ -99,10 +99,14 @@ def _stream_path(path: str) -> str:
 def distinct_messages(df: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset): replayed envelope rows are whole copies.
 
-    On a stream this keeps every key seen in the state store (RocksDB), so a copy that arrives
-    in any later micro-batch, or after a restart, is still dropped.
+    In batch this is a plain ``distinct``, a hash aggregate that combines copies map-side
+    (deduplicating on the key alone would keep a first-value buffer of the binary payload and
+    fall back to a sort-based aggregate). On a stream the state store (RocksDB) keeps only the
+    keys seen, so a copy that arrives in any later micro-batch, or after a restart, is dropped.
     """
-    return df.dropDuplicates(list(MESSAGE_KEY))
+    if df.isStreaming:
+        return df.dropDuplicates(list(MESSAGE_KEY))
+    return df.distinct()
 
 
 def write_messages(df: DataFrame, topic: Topic, mode: str = "append") -> None:
