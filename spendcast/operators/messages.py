@@ -137,12 +137,17 @@ def approx_session_quantiles(archived: DataFrame, accuracy: int = 10000) -> Data
 
 def heavy_hitter_candidates(values: DataFrame, column: str, counters: int) -> DataFrame:
     """Per input partition, a Misra-Gries summary of ``column``: at most ``counters`` values with
-    counts that undercount by at most (partition rows) / (counters + 1)."""
+    counts that undercount by at most (partition rows) / (counters + 1).
+
+    Each partition also reports its row count once, in ``rows``, so the total needs no second
+    pass over the input.
+    """
     import pandas as pd
 
     def summarize(batches):
-        counts = None
+        counts, n = None, 0
         for batch in batches:
+            n += len(batch)
             vc = batch[column].value_counts(dropna=False)
             counts = vc if counts is None else counts.add(vc, fill_value=0)
         if counts is None or counts.empty:
@@ -150,9 +155,12 @@ def heavy_hitter_candidates(values: DataFrame, column: str, counters: int) -> Da
         counts = counts.sort_values(ascending=False)
         cut = counts.iloc[counters] if len(counts) > counters else 0
         kept = counts[counts > cut] - cut
-        yield pd.DataFrame({column: kept.index.astype(object), "count": kept.values.astype("int64")})
+        rows = [0] * len(kept)
+        rows[0] = n
+        yield pd.DataFrame({column: kept.index.astype(object),
+                            "count": kept.values.astype("int64"), "rows": rows})
 
-    return values.select(column).mapInPandas(summarize, f"{column} string, count long")
+    return values.select(column).mapInPandas(summarize, f"{column} string, count long, rows long")
 
 
 def approx_heavy_senders(archived: DataFrame, share: float = 0.01, counters: int = 2000,
@@ -162,11 +170,12 @@ def approx_heavy_senders(archived: DataFrame, share: float = 0.01, counters: int
     Each task reduces its rows to a Misra-Gries summary of ``counters`` values; the summaries
     are summed per email. A sender's summed estimate undercounts it by at most N / (counters+1),
     so every sender at ``share`` or above is found, and senders are reported when the estimate
-    reaches ``share`` minus that bound. Only summaries are shuffled, never every distinct email.
+    reaches ``share`` minus that bound. Only summaries are shuffled, never every distinct email;
+    they are kept while the total is read from them.
     """
     slack = 1.0 / (counters + 1)
-    total = archived.count()
-    summaries = heavy_hitter_candidates(archived, "email", counters)
+    summaries = heavy_hitter_candidates(archived, "email", counters).persist()
+    total = summaries.agg(F.sum("rows")).first()[0] or 0
     merged = summaries.groupBy("email").agg(F.sum("count").alias("approx_count"))
     return merged.where(F.col("approx_count") >= F.lit((share - slack) * total)) \
         .select("email", F.col("approx_count").cast("long").alias("approx_count"))
