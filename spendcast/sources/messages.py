@@ -105,7 +105,9 @@ def distinct_messages(df: DataFrame) -> DataFrame:
     keys seen, so a copy that arrives in any later micro-batch, or after a restart, is dropped.
     """
     if df.isStreaming:
-        return df.dropDuplicates(list(MESSAGE_KEY))
+        # The state store needs the rows hashed by key anyway; doing it first lets the decode
+        # that follows run on every shuffle partition, not on one task per source file.
+        return df.repartition(*MESSAGE_KEY).dropDuplicates(list(MESSAGE_KEY))
     return df.distinct()
 
 
