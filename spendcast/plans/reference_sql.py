@@ -1,7 +1,9 @@
 """Reference SQL, one file per report in ``sql/``, stating in plain SQL what the report returns.
 
 The statements read the tables as views named after them. They serve as independent checks of
-the Spark jobs on an embedded SQL engine.
+the Spark jobs on an embedded SQL engine. A file whose first line is ``-- uses: NAME`` continues
+the common table expressions of ``sql/fragments/NAME.sql``: it starts either with ``SELECT`` or
+with ``, more AS (...)``.
 """
 
 from __future__ import annotations
@@ -9,8 +11,17 @@ from __future__ import annotations
 from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
+USES = "-- uses: "
+
+
+def _compose(text: str) -> str:
+    first = text.splitlines()[0] if text else ""
+    if not first.startswith(USES):
+        return text
+    fragment = (SQL_DIR / "fragments" / f"{first[len(USES):].strip()}.sql").read_text()
+    return fragment + "\n" + text
 
 
 def reference_sql() -> dict[str, str]:
     """Report name to SQL text, for every report that has a reference statement."""
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    return {p.stem: _compose(p.read_text()) for p in sorted(SQL_DIR.glob("*.sql"))}

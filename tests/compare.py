@@ -11,12 +11,14 @@ TABLES = ("activity_records", "activity_export_lines", "web_messages", "ingest_c
           "saved_models")
 
 
-def duckdb_result(folder: str, sql: str) -> pd.DataFrame:
+def duckdb_result(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
+    """(column names, rows) of ``sql`` over the tables of ``folder`` registered as views."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return con.execute(sql).fetchdf()
+    cur = con.execute(sql)
+    return [d[0] for d in cur.description], cur.fetchall()
 
 
 def _norm(v):
