@@ -114,7 +114,9 @@ def decode_records(df: DataFrame, value_col: str = "value") -> DataFrame:
     Every input row is kept; filter on ``outcome`` to split valid from invalid messages.
 
     The value is read once as hex text; each varint is found with an anchored pattern and
-    positions are counted in hex digits (two per byte).
+    positions are counted in hex digits (two per byte). The outputs are fenced projections, so
+    apply filters on envelope columns (topic, partition, offset, time) before decoding to have
+    them reach the scan.
     """
     v = F.col(value_col)
     c = F.col
@@ -172,13 +174,14 @@ def decode_records(df: DataFrame, value_col: str = "value") -> DataFrame:
         "__d0": bits(0), "__d1": bits(1), "__d2": bits(2),
         "__m": F.when(good, _unzigzag(_varint_value(c("__v3"), 5).bitwiseAND(0xFFFFFFFF))),
     })
+    # Fenced as well, so filters and scores over the fields read them as plain columns.
     df = df.withColumns({
-        "email": F.when(good, c("__e").cast("string")),
-        "address": F.when(good, c("__a").cast("string")),
-        "avg_session_length": _bits_to_double(c("__d0")),
-        "time_on_app": _bits_to_double(c("__d1")),
-        "time_on_website": _bits_to_double(c("__d2")),
-        "length_of_membership": c("__m").cast("int"),
+        "email": _fence(F.when(good, c("__e").cast("string"))),
+        "address": _fence(F.when(good, c("__a").cast("string"))),
+        "avg_session_length": _fence(_bits_to_double(c("__d0"))),
+        "time_on_app": _fence(_bits_to_double(c("__d1"))),
+        "time_on_website": _fence(_bits_to_double(c("__d2"))),
+        "length_of_membership": _fence(c("__m").cast("int")),
     })
     return df.drop(*tmp)
 
