@@ -10,8 +10,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendcast.operators.features import RegressionSpec, category_labels, feature_stages
-from spendcast.operators.linear_model import LinearModel
+from spendcast.operators.features import RegressionSpec, category_labels, feature_stages, is_number
+from spendcast.operators.linear_model import INVALID_FEATURE, UNSEEN_CATEGORY, LinearModel
 
 
 def regressor(**params) -> LinearRegression:
@@ -92,3 +92,41 @@ def fit_regression(train: DataFrame, spec: RegressionSpec, labels: list[str] | N
 def load_pipeline(path: str) -> PipelineModel:
     """Restore a saved pipeline once, for scoring."""
     return PipelineModel.load(path)
+
+
+@dataclass
+class PipelineScorer:
+    """Scores rows with a fitted (or saved and reloaded) MLlib pipeline, on batches or streams.
+
+    Rows the pipeline would fail on are set aside first, with the same reasons a registry model
+    gives: a category it was not fitted on, or a null or NaN numeric feature.
+    """
+
+    pipeline: PipelineModel
+    categorical_col: str
+    category_labels: tuple[str, ...]
+    numeric_cols: tuple[str, ...]
+
+    @classmethod
+    def load(cls, path: str, spec: RegressionSpec) -> "PipelineScorer":
+        pipeline = load_pipeline(path)
+        indexer = pipeline.stages[0]
+        return cls(pipeline, spec.categorical, tuple(indexer.labels), tuple(spec.numeric))
+
+    def reject_reason(self):
+        known = F.coalesce(F.col(self.categorical_col).isin(*self.category_labels), F.lit(False))
+        numbers = F.lit(True)
+        for c in self.numeric_cols:
+            numbers = numbers & is_number(F.col(c))
+        return (F.when(~known, F.lit(UNSEEN_CATEGORY))
+                .when(~numbers, F.lit(INVALID_FEATURE)))
+
+    def score(self, df: DataFrame, prediction: str = "prediction") -> tuple[DataFrame, DataFrame]:
+        """(scored rows with ``prediction``, rejected rows with ``reason``)."""
+        tagged = df.withColumn("__reason", self.reject_reason())
+        ok = tagged.where(F.col("__reason").isNull()).drop("__reason")
+        out = self.pipeline.transform(ok)
+        added = [c for c in out.columns if c not in ok.columns and c != "prediction"]
+        scored = out.drop(*added).withColumnRenamed("prediction", prediction)
+        rejected = tagged.where(F.col("__reason").isNotNull()).withColumnRenamed("__reason", "reason")
+        return scored, rejected

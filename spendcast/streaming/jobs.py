@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from spendcast.functions.avro_binary import VALID_OUTCOMES, decode_records
 from spendcast.operators.linear_model import LinearModel
 from spendcast.operators.offsets import uncommitted
+from spendcast.operators.regression import PipelineScorer
 from spendcast.schema import MESSAGE_KEY, RECORD_COLUMNS
 from spendcast.sources.messages import Topic, distinct_messages, read_messages
 from spendcast.streaming import sinks
@@ -93,13 +94,14 @@ def start_ingest(spark: SparkSession, topic: Topic, paths: IngestPaths,
     ]
 
 
-def start_ingest_and_score(spark: SparkSession, topic: Topic, model: LinearModel,
+def start_ingest_and_score(spark: SparkSession, topic: Topic, model: LinearModel | PipelineScorer,
                            paths: IngestPaths, options: StreamOptions = StreamOptions(),
                            committed_ranges: DataFrame | None = None) -> list[StreamingQuery]:
     """The ingest sinks plus a prediction sink and a sink for messages the model cannot score.
 
-    The model's parameters were read once, before the stream starts, and live in the scoring
-    expression; every micro-batch scores with the same model.
+    The model was loaded once, before the stream starts: a registry model's parameters live in
+    the scoring expression, and a saved MLlib pipeline transforms the stream directly. Every
+    micro-batch scores with the same model.
     """
     queries = start_ingest(spark, topic, paths, options, committed_ranges=committed_ranges)
     decoded = valid(decoded_stream(spark, topic, options, committed_ranges))

@@ -146,3 +146,28 @@ def test_supervise_stops_other_sinks_when_one_fails(spark, tmp_dir):
     with pytest.raises(Exception):
         sinks.supervise([healthy, failing])
     assert not healthy.isActive and not failing.isActive
+
+
+def test_stream_scored_with_saved_pipeline_equals_batch(spark, tmp_dir):
+    from spendcast.operators.features import RegressionSpec, with_label
+    from spendcast.operators.regression import PipelineScorer, fit_regression
+
+    spec = RegressionSpec()
+    # Made-up training rows for a small model over the test topic's countries.
+    rows = [(f"u{i}", ("USA", "UK", "INDIA")[i % 3], 20.0 + i % 7, 10.0 + i % 5, 30.0 + i % 4,
+             100 + 13 * i, 500.0 + 3 * i + (i % 3) * 20) for i in range(60)]
+    train = with_label(spark.createDataFrame(
+        rows, "email string, address string, avg_session_length double, time_on_app double, "
+              "time_on_website double, length_of_membership int, yearly_amount_spent double"),
+        spec.label)
+    fit_regression(train, spec).save(f"{tmp_dir}/model")
+    scorer = PipelineScorer.load(f"{tmp_dir}/model", spec)
+    topic = Topic.files(f"{tmp_dir}/topic")
+    write_topic(spark, topic.path, SEGMENTS)
+    paths = jobs.IngestPaths.under(f"{tmp_dir}/run")
+    sinks.supervise(jobs.start_ingest_and_score(spark, topic, scorer, paths, OPTS))
+    scored, rejected = scorer.score(M.archive_rows(read_messages(spark, topic)))
+    got = spark.read.parquet(paths.predictions)
+    assert got.count() > 0
+    assert sorted(got.collect()) == sorted(scored.select(*got.columns).collect())
+    assert spark.read.parquet(paths.unscorable).count() == rejected.count()
