@@ -10,9 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spendcast.operators.features import RegressionSpec
 from spendcast.operators.linear_model import load_model
 from spendcast.operators.offsets import covered_ranges
+from spendcast.operators.regression import PipelineScorer
 from spendcast.plans.message_reports import message_topic
+from spendcast.plans.training import train_and_evaluate
 from spendcast.session import new_work_dir
 from spendcast.sources.tables import read_table
 from spendcast.streaming import jobs, sinks
@@ -151,3 +154,16 @@ def preview_scored_messages(spark: SparkSession, folder: str, rows: int = 20) ->
                       f"{root}/scored", f"{root}/checkpoint_scored")
     sinks.supervise([q])
     return spark.read.parquet(f"{root}/scored").select(*shown.columns)
+
+
+def stream_pipeline_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """topic, partition, offset, email, address, prediction: the message stream scored with the
+    spend pipeline trained on the training table, saved, and loaded once before the stream."""
+    root = new_work_dir(spark, "pipeline_scores")
+    spec = RegressionSpec()
+    train_and_evaluate(read_table(spark, folder, "activity_records"), spec, F.col("record_id"),
+                       f"{root}/model", 42)
+    scorer = PipelineScorer.load(f"{root}/model", spec)
+    paths = jobs.IngestPaths.under(f"{root}/run")
+    sinks.supervise(jobs.start_ingest_and_score(spark, message_topic(folder), scorer, paths))
+    return spark.read.parquet(paths.predictions)

@@ -41,12 +41,26 @@ def read_table(spark: SparkSession, folder: str, name: str,
     return reader.parquet(table_path(folder, name))
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType = CSV_SCHEMA,
-             header: bool = True) -> DataFrame:
-    """CSV files with a header, typed by a declared schema rather than an inference pass.
+CORRUPT_COLUMN = "_corrupt_record"
 
-    Lines that do not fit the schema fail the read (ANSI parsing); use
-    ``spendcast.sources.csv_export`` to quarantine them instead.
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = CSV_SCHEMA,
+             header: bool = True, quarantine: bool = False) -> DataFrame:
+    """CSV files with a header, typed by a declared schema (or inferred when ``schema`` is None).
+
+    Fields are trimmed and parsed with ANSI rules. By default a line that does not fit the schema
+    fails the read; with ``quarantine`` such lines are kept, with null fields and the raw text in
+    ``_corrupt_record``, so they can be split off instead. For line-level rules and positions see
+    ``spendcast.sources.csv_export``.
     """
-    return (spark.read.schema(schema).option("header", header).option("mode", "FAILFAST")
-            .option("enforceSchema", False).csv(path))
+    reader = (spark.read.option("header", header)
+              .option("ignoreLeadingWhiteSpace", True).option("ignoreTrailingWhiteSpace", True))
+    if schema is None:
+        reader = reader.option("inferSchema", True)
+    elif quarantine:
+        schema = T.StructType(schema.fields + [T.StructField(CORRUPT_COLUMN, T.StringType())])
+        reader = reader.schema(schema).option("mode", "PERMISSIVE") \
+            .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
+    else:
+        reader = reader.schema(schema).option("mode", "FAILFAST")
+    return reader.csv(path)

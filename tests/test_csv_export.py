@@ -1,3 +1,5 @@
+import pytest
+
 from spendcast.sources.csv_export import accepted_rows, parse_lines, read_export_files
 from spendcast.schema import CSV_HEADER
 
@@ -55,3 +57,22 @@ def test_read_export_files_numbers_lines(spark, tmp_dir):
     got = sorted((r.line_no, r.line) for r in lines.collect())
     assert got == [(1, CSV_HEADER + "\r"), (2, "x@y.z,USA,1,2,3,4,5\r"), (3, "\r"), (4, "")]
     assert [r.email for r in accepted_rows(lines).collect()] == ["x@y.z"]
+
+
+def test_read_csv_with_declared_schema_sets_bad_lines_aside(spark, tmp_dir):
+    from spendcast.sources.tables import read_csv
+
+    # Made-up export file for the test: a padded line, a scientific number, a bad number.
+    with open(f"{tmp_dir}/a.csv", "w", newline="") as f:
+        f.write(CSV_HEADER + "\r\n" + " a@x.com , USA , 35.5 , 15.0 , 38.0 , 120 , 400.0 \r\n"
+                "b@x.com,UK,3.5497e+01,1,2,90,200\r\n" "c@x.com,UK,n/a,1,2,90,200\r\n\r\n")
+    rows = read_csv(spark, tmp_dir, quarantine=True).collect()
+    assert len(rows) == 3
+    by_email = {r.email: r for r in rows if r._corrupt_record is None}
+    assert by_email["a@x.com"].address == "USA" and by_email["a@x.com"].length_of_membership == 120
+    assert by_email["b@x.com"].avg_session_length == 35.497
+    assert [r._corrupt_record for r in rows if r._corrupt_record] == ["c@x.com,UK,n/a,1,2,90,200"]
+    with pytest.raises(Exception):
+        read_csv(spark, tmp_dir).collect()
+    inferred = read_csv(spark, f"{tmp_dir}/a.csv", schema=None)
+    assert "Email" in inferred.columns
