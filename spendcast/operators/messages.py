@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendcast.functions.avro_binary import VALID_OUTCOMES, decode_records, encode_columns
+from spendcast.functions.event_time import utc_date
 from spendcast.operators.ordered import DEFAULT_BUCKET_WIDTH, greatest_before, offset_bucket
 from spendcast.schema import MESSAGE_KEY, RECORD_COLUMNS
 from spendcast.sources.messages import distinct_messages
@@ -121,7 +122,7 @@ def activity_per_email(archived: DataFrame) -> DataFrame:
 
 def approx_distinct_emails_per_day(archived: DataFrame, rsd: float = 0.01) -> DataFrame:
     """topic, day, n_messages, approx_emails (HyperLogLog++ with relative error ``rsd``)."""
-    return archived.groupBy("topic", F.to_date("timestamp").alias("day")).agg(
+    return archived.groupBy("topic", utc_date(F.col("timestamp")).alias("day")).agg(
         F.count(F.lit(1)).alias("n_messages"),
         F.approx_count_distinct("email", rsd).alias("approx_emails"))
 

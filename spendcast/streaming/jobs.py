@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spendcast.functions.avro_binary import VALID_OUTCOMES, decode_records
+from spendcast.functions.event_time import utc_date, utc_hour
 from spendcast.operators.linear_model import LinearModel
 from spendcast.operators.offsets import uncommitted
 from spendcast.operators.regression import PipelineScorer
@@ -84,7 +85,7 @@ def start_ingest(spark: SparkSession, topic: Topic, paths: IngestPaths,
     cols = [*KEY, *RECORD_COLUMNS]
     partition_by: tuple[str, ...] = ()
     if partition_by_day:
-        cols = [*KEY, "timestamp", F.to_date("timestamp").alias("event_date"), *RECORD_COLUMNS]
+        cols = [*KEY, "timestamp", utc_date(F.col("timestamp")).alias("event_date"), *RECORD_COLUMNS]
         partition_by = ("event_date",)
     run = dict(available_now=options.available_now, processing_time=options.processing_time)
     return [
@@ -143,7 +144,7 @@ def start_hourly_counts(spark: SparkSession, topic: Topic, path: str, checkpoint
     """
     decoded = decoded_stream(spark, topic, options)
     ok = F.col("outcome").isin(*VALID_OUTCOMES)
-    grouped = decoded.groupBy("topic", F.date_trunc("hour", "timestamp").alias("window_start"),
+    grouped = decoded.groupBy("topic", utc_hour(F.col("timestamp")).alias("window_start"),
                               "email")
     agg = grouped.agg(F.count(F.lit(1)).alias("n_messages"), F.count_if(ok).alias("n_valid"))
     return sinks.changelog(agg, path, checkpoint, options.available_now, options.processing_time)
@@ -181,7 +182,7 @@ def start_spend_by_country_hourly(spark: SparkSession, topic: Topic, model: Line
                                   options: StreamOptions = StreamOptions()) -> StreamingQuery:
     """Scored messages per country and event-time hour: count, mean and max prediction."""
     scored, _ = model.score(valid(decoded_stream(spark, topic, options)))
-    agg = scored.groupBy("address", F.date_trunc("hour", "timestamp").alias("window_start")).agg(
+    agg = scored.groupBy("address", utc_hour(F.col("timestamp")).alias("window_start")).agg(
         F.count(F.lit(1)).alias("n_scored"), F.avg("prediction").alias("mean_prediction"),
         F.max("prediction").alias("max_prediction"))
     return sinks.changelog(agg, path, checkpoint, options.available_now, options.processing_time)

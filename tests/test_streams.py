@@ -3,6 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from spendcast.functions.event_time import utc_hour
 from spendcast.operators import messages as M
 from spendcast.operators.linear_model import LinearModel
 from spendcast.schema import ENVELOPE_SCHEMA, RECORD_COLUMNS
@@ -105,7 +106,7 @@ def test_hourly_counts_stream_equals_batch(spark, tmp_dir):
     decoded = M.decode_records(read_messages(spark, topic).dropDuplicates(
         ["topic", "partition", "offset"]))
     ok = F.col("outcome").isin("ok", "trailing_bytes")
-    want = decoded.groupBy("topic", F.date_trunc("hour", "timestamp").alias("window_start")).agg(
+    want = decoded.groupBy("topic", utc_hour(F.col("timestamp")).alias("window_start")).agg(
         F.count(F.lit(1)).alias("n_messages"), F.count_if(ok).alias("n_valid"),
         F.count_distinct(F.when(ok, F.col("email"))).alias("n_emails"))
     assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
