@@ -188,8 +188,9 @@ def publish_activity(spark: SparkSession, folder: str) -> DataFrame:
     Rows are conformed to the record schema; rows with a null field are set aside with a
     reason. The messages are written to a new topic folder and read back.
     """
-    topic = Topic.files(new_work_dir(spark, "published_topic") + "/messages")
-    publish_records(read_table(spark, folder, "activity_records"), topic)
+    work = new_work_dir(spark, "published_topic")
+    topic = Topic.files(f"{work}/messages")
+    publish_records(read_table(spark, folder, "activity_records"), topic, f"{work}/rejected")
     return read_messages(spark, topic).select("key", "value")
 
 

@@ -164,7 +164,9 @@ def start_watermarked_hourly_counts(spark: SparkSession, topic: Topic, path: str
     """Hourly message counts per topic, appended once the watermark passes each hour.
 
     Messages more than ``lateness`` behind the latest event time seen are dropped, and so is
-    the deduplication state for keys older than the watermark, so state stays bounded.
+    the deduplication state for keys older than the watermark, so state stays bounded. With the
+    deduplication chained in front of the aggregate, Spark judges a row's lateness against the
+    watermark of the previous micro-batch, so lateness takes effect one micro-batch later.
     """
     stream = read_messages(spark, topic, stream=True, starting_offsets=options.starting_offsets,
                            max_per_trigger=options.max_per_trigger)

@@ -172,3 +172,51 @@ def test_stream_scored_with_saved_pipeline_equals_batch(spark, tmp_dir):
     assert got.count() > 0
     assert sorted(got.collect()) == sorted(scored.select(*got.columns).collect())
     assert spark.read.parquet(paths.unscorable).count() == rejected.count()
+
+
+def test_watermarked_counts_drop_messages_later_than_the_watermark(spark, tmp_dir):
+    topic = Topic.files(f"{tmp_dir}/topic")
+    early = [envelope(o, 60 * o + 5, record(o)) for o in range(6)]      # hours 0 to 5
+    later = [envelope(6, 60 * 6 + 5, record(6))]                          # hour 6
+    # Made-up late arrival: an hour-0 message two micro-batches after hour 5 was seen.
+    late = [envelope(7, 10, record(7)), envelope(8, 60 * 8 + 5, record(8))]
+    write_topic(spark, topic.path, [early, later, late])
+    q = jobs.start_watermarked_hourly_counts(spark, topic, f"{tmp_dir}/out", f"{tmp_dir}/cp",
+                                             options=OPTS)
+    sinks.supervise([q])
+    dropped = sum(op.get("numRowsDroppedByWatermark", 0)
+                  for p in q.recentProgress for op in p["stateOperators"])
+    got = {r.window_start.hour: r.n_messages for r in spark.read.parquet(f"{tmp_dir}/out").collect()}
+    assert dropped >= 1
+    assert got[0] == 1                 # the late hour-0 message was dropped
+    assert all(got[h] == 1 for h in range(1, 7))
+    assert 8 not in got                # its hour is not closed by the watermark yet
+
+
+def test_hourly_counts_survive_a_restart(spark, tmp_dir):
+    topic = Topic.files(f"{tmp_dir}/topic")
+    write_topic(spark, topic.path, SEGMENTS[:2])
+    args = (spark, topic, f"{tmp_dir}/changes", f"{tmp_dir}/cp", OPTS)
+    sinks.supervise([jobs.start_hourly_counts(*args)])
+    write_topic(spark, topic.path, SEGMENTS[2:])
+    sinks.supervise([jobs.start_hourly_counts(*args)])
+    got = jobs.hourly_counts(spark, f"{tmp_dir}/changes")
+    once = f"{tmp_dir}/once"
+    sinks.supervise([jobs.start_hourly_counts(spark, topic, f"{once}/changes", f"{once}/cp", OPTS)])
+    assert sorted(got.collect()) == sorted(jobs.hourly_counts(spark, f"{once}/changes").collect())
+
+
+def test_foreach_delivers_every_scored_row_once(spark, tmp_dir):
+    from spendcast.plans.stream_reports import DELIVERED_SCHEMA
+
+    topic = Topic.files(f"{tmp_dir}/topic")
+    write_topic(spark, topic.path, SEGMENTS)
+    model = LinearModel("yearly_amount_spent", "address", ("USA", "UK"),
+                        ("avg_session_length", "time_on_app", "time_on_website",
+                         "length_of_membership"), (1.0, 2.0, 3.0, 4.0, 5.0), 6.0)
+    scored, _ = model.score(jobs.valid(jobs.decoded_stream(spark, topic, OPTS)))
+    writer = sinks.JsonLinesWriter(f"{tmp_dir}/delivered", DELIVERED_SCHEMA.fieldNames())
+    sinks.supervise([sinks.for_each(scored, writer, f"{tmp_dir}/cp")])
+    got = spark.read.schema(DELIVERED_SCHEMA).json(f"{tmp_dir}/delivered/*.json")
+    want, _ = model.score(M.archive_rows(read_messages(spark, topic)))
+    assert sorted(got.collect()) == sorted(want.select(*DELIVERED_SCHEMA.fieldNames()).collect())
