@@ -1,4 +1,4 @@
--- uses: spend_model
+-- uses: spend_rows, least_squares
 -- Held-out error of the spend model per country.
 SELECT address, COUNT(*) AS n_test,
        sqrt(avg((label - prediction) * (label - prediction))) AS test_rmse,

@@ -1,4 +1,4 @@
--- uses: spend_model
+-- uses: spend_rows, least_squares
 -- Held-out error over distinct test records.
 , distinct_test AS (
   SELECT DISTINCT ON (record_id) record_id, idx, label, f FROM design WHERE part = 'test')

@@ -1,4 +1,4 @@
--- uses: spend_model
+-- uses: spend_rows, least_squares
 -- Fitted weight of every model term: category slots, the four numbers, the intercept.
 , names AS (
   SELECT coalesce(list('address=' || address ORDER BY idx) FILTER (WHERE idx < (SELECT k FROM n_cats)), [])

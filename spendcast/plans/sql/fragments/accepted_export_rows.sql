@@ -1,6 +1,6 @@
 -- Accepted export lines as typed rows: carriage return and first-line byte-order mark
 -- dropped, header and empty lines skipped, seven trimmed fields, numbers parsed.
-WITH cleaned AS (
+WITH RECURSIVE cleaned AS (
   SELECT file_name, line_no,
          CASE WHEN line_no = 1 AND starts_with(t, chr(65279)) THEN substr(t, 2) ELSE t END AS text
   FROM (SELECT file_name, line_no,

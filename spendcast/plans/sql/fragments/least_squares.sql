@@ -1,20 +1,9 @@
--- The spend regression fitted in SQL: usable records split by the seeded record_id hash,
--- categories ranked on the training part, one design vector per row (one-hot slots for all
--- but the last category, the four numbers, then 1 for the intercept), the normal equations,
--- and their solution by Gauss-Jordan elimination (the matrix is symmetric positive definite).
-WITH RECURSIVE usable AS (
-  SELECT record_id, address, avg_session_length, time_on_app, time_on_website,
-         length_of_membership, yearly_amount_spent AS label,
-         CASE WHEN substr(md5('42:' || CAST(record_id AS VARCHAR)), 1, 8) < 'cccccccd'
-              THEN 'train' ELSE 'test' END AS part
-  FROM activity_records
-  WHERE yearly_amount_spent IS NOT NULL AND NOT isnan(yearly_amount_spent)
-    AND address IS NOT NULL
-    AND avg_session_length IS NOT NULL AND NOT isnan(avg_session_length)
-    AND time_on_app IS NOT NULL AND NOT isnan(time_on_app)
-    AND time_on_website IS NOT NULL AND NOT isnan(time_on_website)
-    AND length_of_membership IS NOT NULL
-), cats AS (
+-- Ordinary least squares with an intercept over the rows of ``usable`` (address, nums,
+-- label, part): categories ranked on the training part, one design vector per row
+-- (one-hot slots for all but the last category, the numbers, then 1 for the
+-- intercept), the normal equations, and their solution by Gauss-Jordan elimination
+-- (the matrix is symmetric positive definite).
+, cats AS (
   SELECT address, row_number() OVER (ORDER BY COUNT(*) DESC, address) AS idx
   FROM usable WHERE part = 'train' GROUP BY address
 ), n_cats AS (
@@ -22,8 +11,7 @@ WITH RECURSIVE usable AS (
 ), design AS (
   SELECT u.*, c.idx,
          [CASE WHEN c.idx = s THEN 1.0 ELSE 0.0 END FOR s IN range(1, n_cats.k)]
-         || [u.avg_session_length, u.time_on_app, u.time_on_website,
-             CAST(u.length_of_membership AS DOUBLE), 1.0] AS f
+         || u.nums || [1.0] AS f
   FROM usable u LEFT JOIN cats c ON u.address = c.address, n_cats
 ), by_row AS (
   SELECT f, label, unnest(range(1, len(f) + 1)) AS i FROM design WHERE part = 'train'

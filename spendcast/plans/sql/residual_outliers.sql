@@ -1,4 +1,4 @@
--- uses: spend_model
+-- uses: spend_rows, least_squares
 -- Test rows the spend model misses by more than three times its test RMSE.
 , rmse AS (SELECT sqrt(avg((label - prediction) * (label - prediction))) AS r FROM scored)
 SELECT record_id, address, label, prediction, label - prediction AS residual

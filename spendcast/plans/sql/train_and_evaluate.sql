@@ -1,4 +1,4 @@
--- uses: spend_model
+-- uses: spend_rows, least_squares
 -- Held-out error of the spend model fitted on the training part.
 SELECT (SELECT COUNT(*) FROM usable WHERE part = 'train') AS n_train,
        (SELECT COUNT(*) FROM scored) AS n_test,
