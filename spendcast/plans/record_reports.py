@@ -104,7 +104,7 @@ def fit_regression_weights(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fit_with_constant_column(spark: SparkSession, folder: str) -> DataFrame:
-    """feature, weight when website time is 38.0 in every row, as in the original sample."""
+    """feature, weight when website time is 38.0 in every row, so one feature is constant."""
     df = _records(spark, folder).withColumn("time_on_website", F.lit(38.0))
     return _terms(spark, _spend_run(spark, folder, df))
 
