@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,8 +13,9 @@ PARTITION_KEY = ["topic", "partition"]
 
 
 def distinct_entries(commits: DataFrame) -> DataFrame:
-    """Commit entries with repeats removed (entries with one batch_id are whole copies)."""
-    return commits.dropDuplicates(["batch_id"])
+    """Commit entries with repeats removed (entries with one batch_id are whole copies, so a hash
+    distinct over the row removes them without a first-value aggregate)."""
+    return commits.distinct()
 
 
 def audit_commits(commits: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
@@ -108,8 +111,6 @@ def starting_offsets_json(ranges: DataFrame, log: DataFrame) -> str:
     Collects one small row per topic partition. Messages after that offset that a later range
     covers are removed by ``uncommitted``.
     """
-    import json
-
     first = log.groupBy(*PARTITION_KEY).agg(F.min("offset").alias("first_offset"))
     head = ranges.join(first, PARTITION_KEY).where(
         (F.col("start_offset") <= F.col("first_offset")) & (F.col("end_offset") > F.col("first_offset")))

@@ -1,7 +1,7 @@
 -- Every envelope row of web_messages with its decoding outcome and six fields
 -- (decoded_rows), and the same for distinct (topic, partition, offset) (decoded_messages).
 -- Positions count hex digits, two per byte; each varint is an anchored pattern.
-WITH hexed AS (
+WITH RECURSIVE hexed AS (
   SELECT *, hex(value) AS h, octet_length(value) AS n FROM web_messages
 ), s1 AS (
   SELECT *, regexp_extract(h, '^((?:[89A-F][0-9A-F]){0,9}[0-7][0-9A-F])', 1) AS v1 FROM hexed

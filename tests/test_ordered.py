@@ -83,3 +83,20 @@ def test_uncommitted_matches_brute_force(spark):
         for o in range(0, 3000):
             done = any(q == p and s <= o < e for _, _, q, s, e in rows)
             assert ((p, o) in left) == (not done)
+
+
+def test_starting_offsets_follow_the_committed_head(spark):
+    import json
+
+    from spendcast.operators.offsets import starting_offsets_json
+
+    # Made-up commit log: partition 0 committed [100, 150) and [150, 170), partition 1 only a
+    # later range that does not start at its first offset, partition 2 nothing.
+    commits = spark.createDataFrame(
+        [(1, "t", 0, 100, 150, None), (2, "t", 0, 150, 170, None), (3, "t", 1, 60, 80, None)],
+        "batch_id long, topic string, partition int, start_offset long, end_offset long, "
+        "committed_at timestamp")
+    log = spark.createDataFrame([("t", 0, 100), ("t", 0, 199), ("t", 1, 50), ("t", 2, 7)],
+                                "topic string, partition int, offset long")
+    got = json.loads(starting_offsets_json(covered_ranges(commits, bucket_width=8), log))
+    assert got == {"t": {"0": 170, "1": 50, "2": 7}}
