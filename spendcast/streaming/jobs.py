@@ -29,10 +29,20 @@ KEY = list(MESSAGE_KEY)
 
 @dataclass
 class StreamOptions:
+    """How a stream job reads the topic and drops replayed envelope rows.
+
+    ``dedupe`` is ``"state"`` (exact: every key seen is kept in the state store), ``"horizon"``
+    (keys are kept only until the event-time watermark passes them by ``dedupe_horizon``, so
+    state stays bounded; a replay older than that is archived again), or ``"none"`` (for a
+    source whose offsets are unique by construction, such as Kafka read through checkpoints).
+    """
+
     available_now: bool = True
     processing_time: str | None = None
     max_per_trigger: int | None = None
     starting_offsets: str = "earliest"
+    dedupe: str = "state"
+    dedupe_horizon: str = "7 days"
 
 
 def decoded_stream(spark: SparkSession, topic: Topic, options: StreamOptions,
@@ -46,7 +56,14 @@ def decoded_stream(spark: SparkSession, topic: Topic, options: StreamOptions,
                            max_per_trigger=options.max_per_trigger)
     if committed_ranges is not None:
         stream = uncommitted(stream, committed_ranges)
-    return decode_records(distinct_messages(stream))
+    if options.dedupe == "state":
+        stream = distinct_messages(stream)
+    elif options.dedupe == "horizon":
+        stream = stream.withWatermark("timestamp", options.dedupe_horizon) \
+            .repartition(*KEY).dropDuplicatesWithinWatermark(KEY)
+    elif options.dedupe != "none":
+        raise ValueError(f"unknown dedupe mode {options.dedupe!r}")
+    return decode_records(stream)
 
 
 def valid(decoded: DataFrame) -> DataFrame:

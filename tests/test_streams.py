@@ -220,3 +220,19 @@ def test_foreach_delivers_every_scored_row_once(spark, tmp_dir):
     got = spark.read.schema(DELIVERED_SCHEMA).json(f"{tmp_dir}/delivered/*.json")
     want, _ = model.score(M.archive_rows(read_messages(spark, topic)))
     assert sorted(got.collect()) == sorted(want.select(*DELIVERED_SCHEMA.fieldNames()).collect())
+
+
+@pytest.mark.parametrize("mode", ["horizon", "none"])
+def test_dedupe_modes(spark, tmp_dir, mode):
+    topic = Topic.files(f"{tmp_dir}/topic")
+    write_topic(spark, topic.path, SEGMENTS)
+    opts = jobs.StreamOptions(max_per_trigger=1, dedupe=mode, dedupe_horizon="30 days")
+    paths = jobs.IngestPaths.under(f"{tmp_dir}/run")
+    sinks.supervise(jobs.start_ingest(spark, topic, paths, opts))
+    archived = spark.read.parquet(paths.archive)
+    batch = M.archive_rows(read_messages(spark, topic))
+    if mode == "horizon":           # the replayed row is within the horizon, so it is dropped
+        assert sorted(archived.collect()) == sorted(batch.select(*archived.columns).collect())
+    else:                           # every envelope row is archived as it arrives
+        valid_rows = M.decode_messages(read_messages(spark, topic), keep=("offset",))
+        assert archived.count() == valid_rows.count() == batch.count() + 1
