@@ -11,9 +11,11 @@ from spendcast.schema import RECORD_COLUMNS, RECORD_SCHEMA
 from spendcast.sources.messages import Topic, write_messages
 
 
-def conform(df: DataFrame, schema: T.StructType = RECORD_SCHEMA) -> DataFrame:
-    """The declared columns, in declared order and types, as one projection over the table."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+def conform(df: DataFrame, schema: T.StructType = RECORD_SCHEMA,
+            keep: tuple[str, ...] = ()) -> DataFrame:
+    """``keep`` columns, then the declared columns in declared order and types, as one
+    projection over the table."""
+    return df.select(*keep, *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def null_field_reason(columns=RECORD_COLUMNS) -> F.Column:
@@ -27,9 +29,7 @@ def null_field_reason(columns=RECORD_COLUMNS) -> F.Column:
 def to_messages(df: DataFrame, provenance: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """(messages, rejects): keyless ``key``/``value`` rows for rows with all six fields, and the
     rows with a null field, with ``reason``. ``provenance`` columns travel with both."""
-    tagged = df.select(*provenance, *[F.col(f.name).cast(f.dataType).alias(f.name)
-                                      for f in RECORD_SCHEMA.fields])
-    tagged = tagged.withColumn("reason", null_field_reason())
+    tagged = conform(df, RECORD_SCHEMA, keep=provenance).withColumn("reason", null_field_reason())
     messages = tagged.where(F.col("reason").isNull()).select(
         *provenance, F.lit(None).cast("binary").alias("key"), encode_columns().alias("value"))
     rejects = tagged.where(F.col("reason").isNotNull())
