@@ -11,9 +11,9 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes hashed in one step; bounds the memory of the working arrays.
-STEP_BYTES = 1 << 21
+STEP_BYTES = 1 << 19
 # Bytes of text worked on together by callers that go through a batch in slices.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 # ASCII A-Z become a-z; every other byte stays as it is.
 LOWER = np.arange(256, dtype=np.uint8)
