@@ -89,6 +89,8 @@ def feature_stages(labels: list[str], spec: RegressionSpec,
                    numeric: tuple[str, ...] | None = None) -> list[Transformer]:
     """Indexer, one-hot encoder (last category without a slot) and assembler for ``spec``.
 
+    A single category has no slot at all, so there is no encoder then.
+
     The indexer is built from ``labels`` so its order is exactly the training frequency order;
     unseen or null categories and null or NaN numbers raise, as in a default fitted pipeline.
     """
@@ -98,6 +100,7 @@ def feature_stages(labels: list[str], spec: RegressionSpec,
         labels, inputCol=spec.categorical, outputCol=index_col, handleInvalid="error")
     encoder = OneHotEncoder(inputCols=[index_col], outputCols=[vec_col], dropLast=True,
                             handleInvalid="error")
-    assembler = VectorAssembler(inputCols=[vec_col, *(numeric or spec.numeric)],
+    slots = [vec_col] if len(labels) > 1 else []
+    assembler = VectorAssembler(inputCols=[*slots, *(numeric or spec.numeric)],
                                 outputCol="features", handleInvalid="error")
-    return [indexer, encoder, assembler]
+    return [indexer, *([encoder] if slots else []), assembler]

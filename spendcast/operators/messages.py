@@ -140,8 +140,8 @@ def heavy_hitter_candidates(values: DataFrame, column: str, counters: int) -> Da
     """Per input partition, a Misra-Gries summary of ``column``: at most ``counters`` values with
     counts that undercount by at most (partition rows) / (counters + 1).
 
-    Each partition also reports its row count once, in ``rows``, so the total needs no second
-    pass over the input.
+    Each partition also reports its row count, in ``rows`` of a row without a value, so the total
+    needs no second pass over the input.
     """
     import pandas as pd
 
@@ -151,15 +151,13 @@ def heavy_hitter_candidates(values: DataFrame, column: str, counters: int) -> Da
             n += len(batch)
             vc = batch[column].value_counts(dropna=False)
             counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None or counts.empty:
-            return
-        counts = counts.sort_values(ascending=False)
-        cut = counts.iloc[counters] if len(counts) > counters else 0
-        kept = counts[counts > cut] - cut
-        rows = [0] * len(kept)
-        rows[0] = n
-        yield pd.DataFrame({column: kept.index.astype(object),
-                            "count": kept.values.astype("int64"), "rows": rows})
+            if len(counts) > counters:
+                cut = counts.nlargest(counters + 1).iloc[-1]
+                counts = counts[counts > cut] - cut
+        yield pd.DataFrame({column: [None], "count": [0], "rows": [n]})
+        if counts is not None and len(counts):
+            yield pd.DataFrame({column: counts.index.astype(object),
+                                "count": counts.values.astype("int64"), "rows": 0})
 
     return values.select(column).mapInPandas(summarize, f"{column} string, count long, rows long")
 
@@ -178,7 +176,8 @@ def approx_heavy_senders(archived: DataFrame, share: float = 0.01, counters: int
     summaries = heavy_hitter_candidates(archived, "email", counters).persist()
     total = summaries.agg(F.sum("rows")).first()[0] or 0
     merged = summaries.groupBy("email").agg(F.sum("count").alias("approx_count"))
-    return merged.where(F.col("approx_count") >= F.lit((share - slack) * total)) \
+    least = F.lit(max((share - slack) * total, 1.0))
+    return merged.where(F.col("approx_count") >= least) \
         .select("email", F.col("approx_count").cast("long").alias("approx_count"))
 
 

@@ -35,16 +35,14 @@ def ingest_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The Parquet archive after ingesting the whole topic: key columns and six typed fields."""
     paths = _ingest_paths(spark, "ingest")
     sinks.supervise(jobs.start_ingest(spark, message_topic(folder), paths))
-    return spark.read.parquet(paths.archive)
+    return sinks.read_archive(spark, paths.archive, jobs.ARCHIVE_SCHEMA)
 
 
 def ingest_partitioned_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """The archive partitioned by the UTC date of each message's timestamp."""
     paths = _ingest_paths(spark, "ingest_by_day")
     sinks.supervise(jobs.start_ingest(spark, message_topic(folder), paths, partition_by_day=True))
-    return spark.read.parquet(paths.archive).select(
-        "topic", "partition", "offset", "timestamp", "event_date", "email", "address",
-        "avg_session_length", "time_on_app", "time_on_website", "length_of_membership")
+    return sinks.read_archive(spark, paths.archive, jobs.DAY_ARCHIVE_SCHEMA)
 
 
 def _resumed(spark: SparkSession, folder: str, name: str, score: bool) -> jobs.IngestPaths:
@@ -62,12 +60,14 @@ def _resumed(spark: SparkSession, folder: str, name: str, score: bool) -> jobs.I
 
 def resume_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Rows a restart appends: valid messages at offsets the stopped run did not commit."""
-    return spark.read.parquet(_resumed(spark, folder, "resume_ingest", score=False).archive)
+    paths = _resumed(spark, folder, "resume_ingest", score=False)
+    return sinks.read_archive(spark, paths.archive, jobs.ARCHIVE_SCHEMA)
 
 
 def resume_ingest_and_score(spark: SparkSession, folder: str) -> DataFrame:
     """Predictions a restarted archive-and-score job appends for uncommitted messages."""
-    return spark.read.parquet(_resumed(spark, folder, "resume_score", score=True).predictions)
+    paths = _resumed(spark, folder, "resume_score", score=True)
+    return sinks.read_archive(spark, paths.predictions, jobs.PREDICTIONS_SCHEMA)
 
 
 def _ingest_and_score(spark: SparkSession, folder: str, name: str) -> jobs.IngestPaths:
@@ -79,12 +79,14 @@ def _ingest_and_score(spark: SparkSession, folder: str, name: str) -> jobs.Inges
 
 def ingest_and_score(spark: SparkSession, folder: str) -> DataFrame:
     """topic, partition, offset, email, address, prediction from the prediction sink."""
-    return spark.read.parquet(_ingest_and_score(spark, folder, "ingest_score").predictions)
+    paths = _ingest_and_score(spark, folder, "ingest_score")
+    return sinks.read_archive(spark, paths.predictions, jobs.PREDICTIONS_SCHEMA)
 
 
 def unscorable_messages(spark: SparkSession, folder: str) -> DataFrame:
     """topic, partition, offset, address, reason from the scoring stream's reject sink."""
-    return spark.read.parquet(_ingest_and_score(spark, folder, "ingest_score").unscorable)
+    paths = _ingest_and_score(spark, folder, "ingest_score")
+    return sinks.read_archive(spark, paths.unscorable, jobs.UNSCORABLE_SCHEMA)
 
 
 def latest_activity_per_email(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,7 +113,7 @@ def hourly_counts_with_watermark(spark: SparkSession, folder: str) -> DataFrame:
     q = jobs.start_watermarked_hourly_counts(spark, message_topic(folder), f"{root}/counts",
                                              f"{root}/checkpoint")
     sinks.supervise([q])
-    return spark.read.parquet(f"{root}/counts")
+    return sinks.read_archive(spark, f"{root}/counts", jobs.WINDOW_COUNTS_SCHEMA)
 
 
 def predicted_spend_by_country_hourly(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,7 +155,7 @@ def preview_scored_messages(spark: SparkSession, folder: str, rows: int = 20) ->
     q = sinks.archive(scored.select("topic", "partition", "offset", *shown.columns),
                       f"{root}/scored", f"{root}/checkpoint_scored")
     sinks.supervise([q])
-    return spark.read.parquet(f"{root}/scored").select(*shown.columns)
+    return sinks.read_archive(spark, f"{root}/scored", shown.schema)
 
 
 def stream_pipeline_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,4 +168,4 @@ def stream_pipeline_scores(spark: SparkSession, folder: str) -> DataFrame:
     scorer = PipelineScorer.load(f"{root}/model", spec)
     paths = jobs.IngestPaths.under(f"{root}/run")
     sinks.supervise(jobs.start_ingest_and_score(spark, message_topic(folder), scorer, paths))
-    return spark.read.parquet(paths.predictions)
+    return sinks.read_archive(spark, paths.predictions, jobs.PREDICTIONS_SCHEMA)

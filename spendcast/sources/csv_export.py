@@ -14,8 +14,8 @@ from spendcast.schema import CSV_COLUMNS, CSV_HEADER
 
 BOM = "\ufeff"
 # A decimal number, optionally signed, with an optional exponent ("35.50", "3.5497e+01").
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 DOUBLE_FIELDS = (2, 3, 4, 6)
 INTEGER_FIELD = 5
 

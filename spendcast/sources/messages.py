@@ -119,11 +119,11 @@ def write_messages(df: DataFrame, topic: Topic, mode: str = "append") -> None:
     """
     if topic.is_kafka:
         cols = ["key", "value"] + (["headers"] if "headers" in df.columns else [])
+        connection = {k: v for k, v in topic.options.items() if k.startswith("kafka.")}
         (df.select(*cols).write.format("kafka")
+         .options(**{"kafka.acks": "all", "kafka.retries": "5", **connection})
          .option("kafka.bootstrap.servers", topic.bootstrap_servers)
          .option("topic", topic.kafka_topic)
-         .option("kafka.acks", "all")
-         .option("kafka.retries", "5")
          .save())
         return
     df.write.mode(mode).parquet(topic.path)

@@ -14,18 +14,34 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from spendcast.functions.avro_binary import VALID_OUTCOMES, decode_records
 from spendcast.functions.event_time import utc_date, utc_hour
 from spendcast.operators.linear_model import LinearModel
 from spendcast.operators.offsets import uncommitted
 from spendcast.operators.regression import PipelineScorer
-from spendcast.schema import MESSAGE_KEY, RECORD_COLUMNS
+from spendcast.schema import ENVELOPE_SCHEMA, MESSAGE_KEY, RECORD_COLUMNS, RECORD_SCHEMA
 from spendcast.sources.messages import Topic, distinct_messages, read_messages
 from spendcast.streaming import sinks
 
 KEY = list(MESSAGE_KEY)
 
+# Columns of each output folder, to read it with sinks.read_archive.
+KEY_SCHEMA = StructType([ENVELOPE_SCHEMA[name] for name in KEY])
+ARCHIVE_SCHEMA = StructType(KEY_SCHEMA.fields + RECORD_SCHEMA.fields)
+DAY_ARCHIVE_SCHEMA = StructType(
+    KEY_SCHEMA.fields + StructType().add("timestamp", "timestamp").add("event_date", "date").fields
+    + RECORD_SCHEMA.fields)
+QUARANTINE_SCHEMA = StructType(KEY_SCHEMA.fields + StructType().add("reason", "string")
+                               .add("value_length", "integer").add("value", "binary").fields)
+PREDICTIONS_SCHEMA = StructType(KEY_SCHEMA.fields + StructType().add("email", "string")
+                                .add("address", "string").add("prediction", "double").fields)
+UNSCORABLE_SCHEMA = StructType(KEY_SCHEMA.fields + StructType().add("address", "string")
+                               .add("reason", "string").fields)
+WINDOW_COUNTS_SCHEMA = StructType().add("topic", "string").add("window_start", "timestamp") \
+    .add("window_end", "timestamp").add("n_messages", "long")
+
 
 @dataclass
 class StreamOptions:

@@ -1,23 +1,26 @@
 """Stream sinks: Parquet archives, update-mode changelogs, custom row writers, and supervision.
 
-Every query gets its own checkpoint folder. File sinks are exactly-once through the checkpoint
-and the sink's metadata log; changelog batches are written to a folder named by batch id and
-overwritten if the batch is re-run, so a retried batch never adds rows twice.
+Every query gets its own checkpoint folder. Each micro-batch is written to a folder of its own and
+overwritten if the batch is re-run, so a retried batch never adds rows twice. Archives also keep
+runs with different checkpoints apart, so a new run adds to what earlier ones archived.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
-import os
 import sys
 from collections.abc import Callable
 
+from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 BATCH_COLUMN = "batch"
+RUN_COLUMN = "run"
 
 
 def _trigger(writer, available_now: bool, processing_time: str | None):
@@ -31,16 +34,31 @@ def _trigger(writer, available_now: bool, processing_time: str | None):
 def archive(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
             partition_by: tuple[str, ...] = (), available_now: bool = True,
             processing_time: str | None = None, name: str | None = None) -> StreamingQuery:
-    """Append each micro-batch to a file archive (Parquet by default; ORC, JSON or CSV too)."""
-    writer = (stream.writeStream.outputMode("append").format(fmt)
-              .option("path", path).option("checkpointLocation", checkpoint))
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
+    """Append each micro-batch to a file archive (Parquet by default; ORC, JSON or CSV too).
+
+    A batch goes to a folder named by the run (its checkpoint) and the batch id. A run resumed with
+    a new checkpoint numbers its batches from 0 again, in a run folder of its own. Read the archive
+    with ``read_archive``.
+    """
+    run = f"r{hashlib.md5(checkpoint.encode()).hexdigest()[:12]}"
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.format(fmt).mode("overwrite").partitionBy(*partition_by) \
+            .save(f"{path}/{RUN_COLUMN}={run}/{BATCH_COLUMN}={batch_id}")
+
+    writer = (stream.writeStream.outputMode("append").foreachBatch(write_batch)
+              .option("checkpointLocation", checkpoint))
     if name:
         writer = writer.queryName(name)
     return _trigger(writer, available_now, processing_time).start()
 
 
+def read_archive(spark: SparkSession, path: str, schema: StructType,
+                 fmt: str = "parquet") -> DataFrame:
+    """The rows of all runs in an archive, with the declared columns; none if none was archived."""
+    return spark.read.format(fmt).schema(schema).load(path).select(*schema.fieldNames())
+
+
 def changelog(stream: DataFrame, path: str, checkpoint: str, available_now: bool = True,
               processing_time: str | None = None) -> StreamingQuery:
     """Write the rows an update-mode aggregation changes, one folder per micro-batch.
@@ -68,8 +86,8 @@ class JsonLinesWriter:
     """A row sink that hands each row to user code, one row at a time.
 
     Rows of one partition of one micro-batch go to one file named by both, so a re-run of
-    that partition replaces the file rather than adding to it. ``path`` must be a folder every
-    executor can write to.
+    that partition replaces the file rather than adding to it. ``path`` is a folder that every
+    executor can write to, or a URI such as ``hdfs://`` or ``file://``.
     """
 
     def __init__(self, path: str, columns: list[str]):
@@ -77,23 +95,28 @@ class JsonLinesWriter:
         self.columns = columns
         self._file = None
         self._tmp = None
+        self._files = None
 
     def open(self, partition_id: int, epoch_id: int) -> bool:
-        os.makedirs(self.path, exist_ok=True)
-        self._final = os.path.join(self.path, f"epoch-{epoch_id}-part-{partition_id}.json")
+        # "file:/folder" and "file:///folder" name the same folder; only the latter is a full URI.
+        path = self.path.replace("file:/", "file:///", 1) \
+            if self.path.startswith("file:/") and "://" not in self.path else self.path
+        self._files, folder = fs.FileSystem.from_uri(path)
+        self._files.create_dir(folder)
+        self._final = f"{folder}/epoch-{epoch_id}-part-{partition_id}.json"
         self._tmp = self._final + ".inprogress"
-        self._file = open(self._tmp, "w", encoding="utf-8")
+        self._file = self._files.open_output_stream(self._tmp)
         return True
 
     def process(self, row) -> None:
         record = {c: row[c] for c in self.columns}
-        self._file.write(json.dumps(record, default=str) + "\n")
+        self._file.write((json.dumps(record, default=str) + "\n").encode("utf-8"))
 
     def close(self, error) -> None:
         if self._file is not None:
             self._file.close()
             if error is None:
-                os.replace(self._tmp, self._final)
+                self._files.move(self._tmp, self._final)
 
 
 def for_each(stream: DataFrame, writer, checkpoint: str, available_now: bool = True
@@ -110,9 +133,12 @@ def for_each(stream: DataFrame, writer, checkpoint: str, available_now: bool = T
 
 def preview(stream: DataFrame, checkpoint: str, rows: int = 20, available_now: bool = True
             ) -> StreamingQuery:
-    """Print up to ``rows`` rows of every micro-batch to the console."""
-    w = (stream.writeStream.format("console").option("numRows", rows).option("truncate", False)
-         .option("checkpointLocation", checkpoint))
+    """Print how many rows every micro-batch has, and up to ``rows`` of them, to the console."""
+    def show_batch(batch: DataFrame, batch_id: int) -> None:
+        print(f"Batch {batch_id}: {batch.count()} rows")
+        batch.show(rows, truncate=False)
+
+    w = stream.writeStream.foreachBatch(show_batch).option("checkpointLocation", checkpoint)
     return _trigger(w, available_now, None).start()
 
 

@@ -6,21 +6,22 @@ from spendcast.schema import CSV_HEADER
 # Made-up export lines for the test, with the usual defects of real exports.
 LINES = [
     ("f1.csv", 1, "﻿" + CSV_HEADER),
-    ("f1.csv", 2, "a@x.com,USA,35.50,15.0,38.0,120,400.00"),
-    ("f1.csv", 3, "b@x.com,INDIA,3.5497e+01,1.0E1,38,90,200\r"),
-    ("f1.csv", 4, " c@x.com , uk , 25.5 , 16.0 , 38.0 , 240 , 600.00 "),
+    ("f1.csv", 2, "ana@x.com,USA,31.25,12.4,36.9,415,512.40"),
+    ("f1.csv", 3, "ben@x.com,INDIA,2.9125e+01,1.1E1,41,77,318\r"),
+    ("f1.csv", 4, " cem@x.com , uk , 27.3 , 13.1 , 35.2 , 655 , 471.90 "),
     ("f1.csv", 5, CSV_HEADER),
-    ("f1.csv", 6, "d@x.com,UK,n/a,23.0,38.0,340,800.00"),
-    ("f1.csv", 7, "e@x.com,UK,45.5,NULL,38.0,340,800.00"),
-    ("f1.csv", 8, "f@x.com,UK,45.5,1,5,38.0,340,800.00"),
-    ("f1.csv", 9, "g@x.com,UK,45.5,-,38.0,340"),
-    ("f1.csv", 10, "h@x.com,UK,45.5,2.0,38.0,340.5,800.00"),
-    ("f1.csv", 11, "i@x.com,UK,45.5,2.0,38.0,99999999999,800.00"),
+    ("f1.csv", 6, "dee@x.com,UK,n/a,11.7,36.4,502,433.10"),
+    ("f1.csv", 7, "eva@x.com,UK,33.8,NULL,37.7,288,690.20"),
+    ("f1.csv", 8, "fay@x.com,UK,30.1,1,5,36.6,731,555.00"),
+    ("f1.csv", 9, "gus@x.com,UK,32.9,-,39.3,164"),
+    ("f1.csv", 10, "hal@x.com,UK,34.4,9.6,38.8,290.5,612.70"),
+    ("f1.csv", 11, "ida@x.com,UK,28.7,8.2,37.1,99999999999,587.30"),
     ("f1.csv", 12, ""),
+    ("f1.csv", 14, "kim@x.com,UK,30.5,9.9,38.1,212,499.50\r\r"),
     ("f1.csv", 13, "j@x.com,,+1.5,.5,7.,-3,0"),
     ("f2.csv", 1, CSV_HEADER + "\r"),
     ("f2.csv", 2, "﻿k@x.com,USA,1,2,3,4,5"),
-    ("f2.csv", 3, "a@x.com,USA,35.50,15.0,38.0,120,400.00"),
+    ("f2.csv", 3, "ana@x.com,USA,31.25,12.4,36.9,415,512.40"),
 ]
 
 
@@ -39,15 +40,17 @@ def test_parse_accepts_and_rejects_lines(spark):
     assert status[("f1.csv", 9)] == ("rejected", "field_count")
     assert status[("f1.csv", 10)] == ("rejected", "bad_integer")
     assert status[("f1.csv", 11)] == ("rejected", "bad_integer")
+    # Only one carriage return belongs to the line end.
+    assert status[("f1.csv", 14)] == ("rejected", "bad_number")
     # A byte-order mark only counts on the first line of a file.
     assert status[("f2.csv", 2)] == ("accepted", None)
     rows = {(r.file_name, r.line_no): r for r in accepted_rows(df).collect()}
-    assert rows[("f1.csv", 3)].avg_session_length == 35.497
-    assert rows[("f1.csv", 3)].time_on_app == 10.0
-    assert rows[("f1.csv", 4)].email == "c@x.com" and rows[("f1.csv", 4)].address == "uk"
+    assert rows[("f1.csv", 3)].avg_session_length == 29.125
+    assert rows[("f1.csv", 3)].time_on_app == 11.0
+    assert rows[("f1.csv", 4)].email == "cem@x.com" and rows[("f1.csv", 4)].address == "uk"
     assert rows[("f1.csv", 13)].address == "" and rows[("f1.csv", 13)].length_of_membership == -3
     assert rows[("f2.csv", 2)].email == "﻿k@x.com"
-    assert rows[("f2.csv", 3)].email == "a@x.com"
+    assert rows[("f2.csv", 3)].email == "ana@x.com"
 
 
 def test_read_export_files_numbers_lines(spark, tmp_dir):
@@ -64,14 +67,14 @@ def test_read_csv_with_declared_schema_sets_bad_lines_aside(spark, tmp_dir):
 
     # Made-up export file for the test: a padded line, a scientific number, a bad number.
     with open(f"{tmp_dir}/a.csv", "w", newline="") as f:
-        f.write(CSV_HEADER + "\r\n" + " a@x.com , USA , 35.5 , 15.0 , 38.0 , 120 , 400.0 \r\n"
-                "b@x.com,UK,3.5497e+01,1,2,90,200\r\n" "c@x.com,UK,n/a,1,2,90,200\r\n\r\n")
+        f.write(CSV_HEADER + "\r\n" + " a@x.com , USA , 31.2 , 12.4 , 36.9 , 415 , 512.4 \r\n"
+                "b@x.com,UK,2.9125e+01,1,2,77,318\r\n" "c@x.com,UK,n/a,1,2,77,318\r\n\r\n")
     rows = read_csv(spark, tmp_dir, quarantine=True).collect()
     assert len(rows) == 3
     by_email = {r.email: r for r in rows if r._corrupt_record is None}
-    assert by_email["a@x.com"].address == "USA" and by_email["a@x.com"].length_of_membership == 120
-    assert by_email["b@x.com"].avg_session_length == 35.497
-    assert [r._corrupt_record for r in rows if r._corrupt_record] == ["c@x.com,UK,n/a,1,2,90,200"]
+    assert by_email["a@x.com"].address == "USA" and by_email["a@x.com"].length_of_membership == 415
+    assert by_email["b@x.com"].avg_session_length == 29.125
+    assert [r._corrupt_record for r in rows if r._corrupt_record] == ["c@x.com,UK,n/a,1,2,77,318"]
     with pytest.raises(Exception):
         read_csv(spark, tmp_dir).collect()
     inferred = read_csv(spark, f"{tmp_dir}/a.csv", schema=None)

@@ -216,3 +216,10 @@ def test_profile_merge_is_idempotent(spark):
 def test_parity_model_predicts_its_label(spark):
     rows = record_reports.train_reference_parity(spark, FOLDER).collect()
     assert rows and all(abs(r.label - r.prediction) <= 1e-6 * max(1.0, abs(r.label)) for r in rows)
+
+
+def test_no_heavy_sender_gives_no_rows(spark):
+    # Made-up senders with one message each.
+    senders = spark.range(5000).selectExpr("concat('user', id, '@example.com') AS email")
+    assert M.approx_heavy_senders(senders.coalesce(2)).count() == 0
+    assert M.approx_heavy_senders(senders.limit(0)).count() == 0

@@ -141,3 +141,11 @@ def test_registry_model_rejects_with_reasons(spark):
         {1: 5.0 + 1.0 + 0.1 + 0.2 + 0.3 + 0.4, 2: 5.0 + 0.1 + 0.2 + 0.3 + 0.4})
     assert dict(rejected.select("id", "reason").collect()) == {
         3: "unseen_category", 4: "unseen_category", 5: "invalid_feature", 6: "invalid_feature"}
+
+
+def test_single_country_fits_without_slots(spark, tmp_dir):
+    df = with_label(spark.createDataFrame(known_rows(None), COLUMNS), SPEC.label) \
+        .where("address = 'NORTH'")
+    fitted = fit_regression(df, SPEC)
+    assert fitted.labels == ["NORTH"] and len(fitted.linear_model().weights) == 4
+    assert error_metrics(fitted.transform(df), SPEC.label).first()[0] is not None

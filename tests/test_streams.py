@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from spendcast.functions.event_time import utc_hour
 from spendcast.operators import messages as M
 from spendcast.operators.linear_model import LinearModel
+from spendcast.operators.offsets import covered_ranges
 from spendcast.schema import ENVELOPE_SCHEMA, RECORD_COLUMNS
 from spendcast.sources.messages import Topic, read_messages
 from spendcast.streaming import jobs, sinks
@@ -55,12 +56,12 @@ def test_ingest_equals_batch_archive_and_quarantine_covers_the_rest(spark, tmp_d
     queries = jobs.start_ingest(spark, topic, paths, OPTS)
     sinks.supervise(queries)
     assert queries[0].lastProgress["batchId"] >= 2
-    archived = spark.read.parquet(paths.archive)
+    archived = sinks.read_archive(spark, paths.archive, jobs.ARCHIVE_SCHEMA)
     batch = M.archive_rows(read_messages(spark, topic))
     assert sorted(archived.collect()) == sorted(batch.select(*archived.columns).collect())
     keys = {(r.topic, r.partition, r.offset) for r in archived.collect()}
     bad = {(r.topic, r.partition, r.offset): r.reason
-           for r in spark.read.parquet(paths.quarantine).collect()}
+           for r in sinks.read_archive(spark, paths.quarantine, jobs.QUARANTINE_SCHEMA).collect()}
     every = {(r[0], r[1], r[2]) for r in all_rows(SEGMENTS)}
     assert keys.isdisjoint(bad) and keys | set(bad) == every
     assert bad[("web-activity", 0, 8)] == "null_value"
@@ -73,13 +74,13 @@ def test_restart_adds_only_new_messages(spark, tmp_dir):
     write_topic(spark, topic.path, SEGMENTS[:2])
     paths = jobs.IngestPaths.under(f"{tmp_dir}/run")
     sinks.supervise(jobs.start_ingest(spark, topic, paths, OPTS))
-    first = spark.read.parquet(paths.archive).count()
+    first = sinks.read_archive(spark, paths.archive, jobs.ARCHIVE_SCHEMA).count()
     sinks.supervise(jobs.start_ingest(spark, topic, paths, OPTS))
-    assert spark.read.parquet(paths.archive).count() == first
+    assert sinks.read_archive(spark, paths.archive, jobs.ARCHIVE_SCHEMA).count() == first
     # The new segment also replays an envelope row the first run archived.
     write_topic(spark, topic.path, [SEGMENTS[2] + [envelope(1, 10, record(1))]])
     sinks.supervise(jobs.start_ingest(spark, topic, paths, OPTS))
-    archived = spark.read.parquet(paths.archive)
+    archived = sinks.read_archive(spark, paths.archive, jobs.ARCHIVE_SCHEMA)
     batch = M.archive_rows(read_messages(spark, topic))
     assert archived.count() == batch.count()
     assert archived.select("topic", "partition", "offset").distinct().count() == archived.count()
@@ -121,9 +122,9 @@ def test_ingest_and_score_equals_batch_scoring(spark, tmp_dir):
     paths = jobs.IngestPaths.under(f"{tmp_dir}/run")
     sinks.supervise(jobs.start_ingest_and_score(spark, topic, model, paths, OPTS))
     scored, rejected = model.score(M.archive_rows(read_messages(spark, topic)))
-    got = spark.read.parquet(paths.predictions)
+    got = sinks.read_archive(spark, paths.predictions, jobs.PREDICTIONS_SCHEMA)
     assert sorted(got.collect()) == sorted(scored.select(*got.columns).collect())
-    assert spark.read.parquet(paths.unscorable).count() == rejected.count()
+    assert sinks.read_archive(spark, paths.unscorable, jobs.UNSCORABLE_SCHEMA).count() == rejected.count()
 
 
 class FailingWriter:
@@ -168,10 +169,10 @@ def test_stream_scored_with_saved_pipeline_equals_batch(spark, tmp_dir):
     paths = jobs.IngestPaths.under(f"{tmp_dir}/run")
     sinks.supervise(jobs.start_ingest_and_score(spark, topic, scorer, paths, OPTS))
     scored, rejected = scorer.score(M.archive_rows(read_messages(spark, topic)))
-    got = spark.read.parquet(paths.predictions)
+    got = sinks.read_archive(spark, paths.predictions, jobs.PREDICTIONS_SCHEMA)
     assert got.count() > 0
     assert sorted(got.collect()) == sorted(scored.select(*got.columns).collect())
-    assert spark.read.parquet(paths.unscorable).count() == rejected.count()
+    assert sinks.read_archive(spark, paths.unscorable, jobs.UNSCORABLE_SCHEMA).count() == rejected.count()
 
 
 def test_watermarked_counts_drop_messages_later_than_the_watermark(spark, tmp_dir):
@@ -229,10 +230,51 @@ def test_dedupe_modes(spark, tmp_dir, mode):
     opts = jobs.StreamOptions(max_per_trigger=1, dedupe=mode, dedupe_horizon="30 days")
     paths = jobs.IngestPaths.under(f"{tmp_dir}/run")
     sinks.supervise(jobs.start_ingest(spark, topic, paths, opts))
-    archived = spark.read.parquet(paths.archive)
+    archived = sinks.read_archive(spark, paths.archive, jobs.ARCHIVE_SCHEMA)
     batch = M.archive_rows(read_messages(spark, topic))
     if mode == "horizon":           # the replayed row is within the horizon, so it is dropped
         assert sorted(archived.collect()) == sorted(batch.select(*archived.columns).collect())
     else:                           # every envelope row is archived as it arrives
         valid_rows = M.decode_messages(read_messages(spark, topic), keep=("offset",))
         assert archived.count() == valid_rows.count() == batch.count() + 1
+
+
+def test_new_checkpoint_appends_to_the_same_archive(spark, tmp_dir):
+    topic = Topic.files(f"{tmp_dir}/topic")
+    write_topic(spark, topic.path, SEGMENTS[:1])
+    paths = jobs.IngestPaths.under(f"{tmp_dir}/run")
+    model = LinearModel("yearly_amount_spent", "address", ("USA", "UK"), ("time_on_app",),
+                        (10.0, 2.0), 40.0)
+    sinks.supervise(jobs.start_ingest_and_score(spark, topic, model, paths, OPTS))
+    # The first run committed offsets 0 to 8 of partition 0; the next one knows only that.
+    committed = covered_ranges(spark.createDataFrame(
+        [(0, "web-activity", 0, 0, 9, T0)], "batch_id long, topic string, partition int, "
+        "start_offset long, end_offset long, committed_at timestamp"))
+    write_topic(spark, topic.path, SEGMENTS[1:])
+    paths.checkpoints = f"{tmp_dir}/new-checkpoints"
+    sinks.supervise(jobs.start_ingest_and_score(spark, topic, model, paths, OPTS,
+                                                committed_ranges=committed))
+    rows = M.archive_rows(read_messages(spark, topic))
+    archived = sinks.read_archive(spark, paths.archive, jobs.ARCHIVE_SCHEMA)
+    assert sorted(archived.collect()) == sorted(rows.select(*archived.columns).collect())
+    scored, _ = model.score(rows)
+    got = sinks.read_archive(spark, paths.predictions, jobs.PREDICTIONS_SCHEMA)
+    assert sorted(got.collect()) == sorted(scored.select(*got.columns).collect())
+
+
+def test_day_archive_of_a_topic_without_valid_messages_is_empty(spark, tmp_dir):
+    topic = Topic.files(f"{tmp_dir}/topic")
+    write_topic(spark, topic.path, [[envelope(0, 0, b""), envelope(1, 1, None)]])
+    paths = jobs.IngestPaths.under(f"{tmp_dir}/run")
+    sinks.supervise(jobs.start_ingest(spark, topic, paths, OPTS, partition_by_day=True))
+    assert sinks.read_archive(spark, paths.archive, jobs.DAY_ARCHIVE_SCHEMA).count() == 0
+
+
+def test_row_writer_takes_a_uri(tmp_dir):
+    for folder in (f"file://{tmp_dir}/a", f"file:{tmp_dir}/b", f"{tmp_dir}/c"):
+        writer = sinks.JsonLinesWriter(folder, ["x"])
+        assert writer.open(3, 1)
+        writer.process({"x": "é"})
+        writer.close(None)
+        with open(f"{tmp_dir}/{folder[-1]}/epoch-1-part-3.json", encoding="utf-8") as f:
+            assert f.read() == '{"x": "\\u00e9"}\n'
