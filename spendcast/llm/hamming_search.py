@@ -16,8 +16,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SEGMENTS, SEGMENT_BITS = 8, 8
-# Codes that one task searches, and queries that it looks up in them.
-BLOCK_CODES, BLOCK_QUERIES = 1 << 20, 1 << 16
+# Codes that one task searches at most, and queries that it looks up in them.
+BLOCK_CODES, BLOCK_QUERIES = 1 << 18, 1 << 14
+# Blocks of codes at least. Each gives k candidates for every query, so more cost more.
+LEAST_BLOCKS = 8
 MASKS = [np.array([sum(1 << bit for bit in bits)
                    for bits in combinations(range(SEGMENT_BITS), radius)])
          for radius in range(SEGMENT_BITS + 1)]
@@ -88,7 +90,6 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10, step: int =
     null id or code take no part; with fewer than ``k`` codes each query gets all of them; empty
     tables give no rows. Equal codes are searched once, whatever their number.
     """
-    spark = codes.sparkSession
     codes = codes.where("vec_id is not null and code is not null").select("vec_id", "code")
     queries = queries.where("vec_id is not null and code is not null") \
         .select(F.col("vec_id").alias("query_id"), F.col("code").alias("query"))
@@ -99,7 +100,7 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10, step: int =
     asked = queries.select("query").distinct()
     # Every block of codes meets every block of queries in one task.
     n_codes, n_queries = known.count(), asked.count()
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-n_codes // block_codes))
+    parts = max(LEAST_BLOCKS, -(-n_codes // block_codes))
     tiles = max(-(-n_queries // block_queries), 1)
     spread = known.select(F.pmod(F.xxhash64("code"), F.lit(parts)).alias("part"),
                           F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))).alias("tile"),
