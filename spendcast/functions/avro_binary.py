@@ -1,4 +1,4 @@
-"""Bare Avro records of the activity schema, encoded and decoded with Spark column expressions.
+"""Bare Avro records, encoded and decoded a batch of messages at a time.
 
 A message value is one Avro datum with no container header, fingerprint or registry prefix:
 
@@ -6,18 +6,22 @@ A message value is one Avro datum with no container header, fingerprint or regis
 * a double is 8 bytes holding its IEEE-754 bits, least significant byte first,
 * an int is a zig-zag varint of at most 5 bytes.
 
-Everything here is built from Spark's own SQL functions, so it runs inside whole-stage code
-generation on the executors, works unchanged on streaming DataFrames, and needs neither the
-spark-avro package nor a Python UDF. Doubles are rebuilt from their bits with exact power-of-two
-arithmetic, so decoding and encoding are bit-exact (NaN, infinities, -0.0 and subnormals included).
+The schema is an argument: the text of an Avro schema of a flat record with such fields. Each field
+is read or written for all messages of an Arrow batch in a few array operations, on batches and
+streams alike, and without the spark-avro package.
 """
 
 from __future__ import annotations
 
+import json
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendcast.schema import RECORD_COLUMNS
+from spendcast.schema import RECORD_AVRO_SCHEMA
 
 # Outcomes of reading one value.
 OK = "ok"
@@ -27,85 +31,117 @@ EMPTY = "empty"
 MALFORMED = "malformed"
 VALID_OUTCOMES = (OK, TRAILING_BYTES)
 
-_MANTISSA_MASK = (1 << 52) - 1
-_IMPLICIT_ONE = 1 << 52
-# IEEE-754 bit patterns written for the special doubles (Java's canonical NaN).
-_NAN_BITS = 0x7FF8000000000000
-_POS_INF_BITS = 0x7FF0000000000000
-_NEG_INF_BITS = -0x0010000000000000  # 0xFFF0000000000000 as a signed long
-
-
-# ---------------------------------------------------------------------------------------------
-# Reading
-# ---------------------------------------------------------------------------------------------
-
-# A base-128 varint in hex text: bytes with the high bit set, then one byte without it.
-_LONG_VARINT = "^((?:[89A-F][0-9A-F]){0,9}[0-7][0-9A-F])"
-_INT_VARINT = "^((?:[89A-F][0-9A-F]){0,4}[0-7][0-9A-F])"
-
-
-def _hex_to_long(hex16: Column) -> Column:
-    """The 64-bit value of up to 16 hex digits, padded on the right (big-endian, signed)."""
-    return F.conv(F.rpad(hex16, 16, "0"), 16, -10).cast("long")
-
-
-def _varint_value(hex_varint: Column, max_bytes: int) -> Column:
-    """Unsigned accumulation of the 7-bit groups of a varint given as hex text.
-
-    The first eight bytes are read as one number and their groups taken out with shifts;
-    a ninth and tenth byte, possible only for 64-bit varints, come from a second read.
-    """
-    head = _hex_to_long(F.substring(hex_varint, 1, 16))
-    acc = F.lit(0).cast("long")
-    for k in range(min(max_bytes, 8)):
-        group = F.shiftrightunsigned(head, 56 - 8 * k).bitwiseAND(127)
-        acc = acc.bitwiseOR(F.shiftleft(group, 7 * k))
-    if max_bytes > 8:
-        tail = _hex_to_long(F.substring(hex_varint, 17, 4))
-        for k in (8, 9):
-            group = F.shiftrightunsigned(tail, 56 - 8 * (k - 8)).bitwiseAND(127)
-            acc = acc.bitwiseOR(F.shiftleft(group, 7 * k))
-    return acc
-
-
-def _byte_swap(x: Column) -> Column:
-    """The long with the byte order of ``x`` reversed."""
-    out = F.lit(0).cast("long")
-    for k in range(8):
-        byte = F.shiftrightunsigned(x, 8 * k).bitwiseAND(255)
-        out = out.bitwiseOR(F.shiftleft(byte, 56 - 8 * k))
-    return out
-
-
-def _unzigzag(raw: Column) -> Column:
-    return F.shiftrightunsigned(raw, 1).bitwiseXOR(-raw.bitwiseAND(1))
-
-
-def _bits_to_double(bits: Column) -> Column:
-    """The double whose IEEE-754 bit pattern is the long ``bits``."""
-    exponent = F.shiftright(bits, 52).bitwiseAND(2047)
-    mantissa = bits.bitwiseAND(_MANTISSA_MASK)
-    magnitude = (
-        F.when(exponent == 2047,
-               F.when(mantissa == 0, F.lit(float("inf"))).otherwise(F.lit(float("nan"))))
-        .when(exponent == 0, mantissa.cast("double") * F.pow(F.lit(2.0), F.lit(-1074.0)))
-        .otherwise((mantissa + _IMPLICIT_ONE).cast("double")
-                   * F.pow(F.lit(2.0), (exponent - 1075).cast("double")))
-    )
-    return F.when(bits < 0, -magnitude).otherwise(magnitude)
-
-
-def _fence(c: Column) -> Column:
-    """``c`` unchanged, computed by an expression the optimizer treats as non-deterministic.
-
-    A projection holding it is kept as a boundary: filters are not pushed below it and its
-    expressions are not copied into the projections above.
-    """
-    return F.when(F.spark_partition_id() >= 0, c)
-
-
-def decode_records(df: DataFrame, value_col: str = "value") -> DataFrame:
-    """Append ``outcome`` and the six record fields decoded from the binary column ``value_col``.
+ARROW_TYPES = {"string": pa.string(), "double": pa.float64(), "int": pa.int32()}
+INT_BYTES, LONG_BYTES = 5, 10  # of a varint at most
+
+
+def record_fields(schema: str) -> dict[str, str]:
+    """Name and type of each field of a flat Avro record schema, in wire order."""
+    fields = {x["name"]: x["type"] for x in json.loads(schema)["fields"]}
+    unknown = {str(kind) for kind in fields.values() if str(kind) not in ARROW_TYPES}
+    if unknown:
+        raise ValueError(f"only string, double and int fields can be read, not {sorted(unknown)}")
+    return fields
+
+
+def _bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All bytes of a string or binary array, and where each value begins, with the end last."""
+    if not len(values):
+        return np.zeros(0, dtype=np.uint8), np.zeros(1, dtype=np.int64)
+    values = values.cast(pa.large_binary()).fill_null(b"")
+    bounds = np.frombuffer(values.buffers()[1], dtype=np.int64)[values.offset:][:len(values) + 1]
+    data = values.buffers()[2]
+    return np.frombuffer(data, dtype=np.uint8) if data else np.zeros(0, dtype=np.uint8), bounds
+
+
+def _positions(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The positions start, start + 1 and so on of each range, one range after the other."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
+
+class _Reader:
+    """Reads one field after the other from every message of a batch."""
+
+    def __init__(self, values: pa.Array, rows: np.ndarray) -> None:
+        data, bounds = _bytes_of(values)
+        self.data = np.concatenate([data, np.zeros(8, dtype=np.uint8)])
+        self.at, self.ends = bounds[:-1].copy(), bounds[1:]
+        self.complete = rows & (self.at < self.ends)  # messages that hold all fields so far
+
+    def varint(self, most_bytes: int) -> np.ndarray:
+        """Signed values; a varint that is cut short or too long makes its message incomplete."""
+        value = np.zeros(len(self.at), dtype=np.uint64)
+        unfinished = np.flatnonzero(self.complete)
+        for k in range(most_bytes):
+            inside = self.at[unfinished] < self.ends[unfinished]
+            self.complete[unfinished[~inside]] = False
+            unfinished = unfinished[inside]
+            byte = self.data[self.at[unfinished]]
+            value[unfinished] |= (byte & 127).astype(np.uint64) << np.uint64(7 * k)
+            self.at[unfinished] += 1
+            unfinished = unfinished[byte > 127]
+            if not len(unfinished):
+                break
+        self.complete[unfinished] = False
+        if most_bytes == INT_BYTES:
+            value &= np.uint64(0xFFFFFFFF)
+        return (value >> np.uint64(1)).astype(np.int64) ^ -(value & np.uint64(1)).astype(np.int64)
+
+    def string(self) -> pa.Array:
+        sizes = self.varint(LONG_BYTES)
+        self.complete &= (sizes >= 0) & (sizes <= self.ends - self.at)
+        sizes = np.where(self.complete, sizes, 0)
+        text = self.data[_positions(self.at, sizes)]
+        bounds = np.concatenate([[0], np.cumsum(sizes)])
+        self.at += sizes
+        beyond_ascii = np.concatenate([[0], np.cumsum(text > 127)])[bounds]
+        for row in np.flatnonzero(np.diff(beyond_ascii)):
+            try:
+                text[bounds[row]:bounds[row + 1]].tobytes().decode("utf-8")
+            except UnicodeDecodeError:
+                self.complete[row] = False
+                text[bounds[row]:bounds[row + 1]] = 0
+        return pa.Array.from_buffers(pa.large_string(), len(sizes), [
+            None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(text)]).cast(pa.string())
+
+    def double(self) -> pa.Array:
+        self.complete &= self.at + 8 <= self.ends
+        starts = np.where(self.complete, self.at, 0)
+        self.at = np.where(self.complete, self.at + 8, self.at)
+        found = self.data[starts[:, None] + np.arange(8)]
+        return pa.array(np.ascontiguousarray(found).view("<f8").ravel())
+
+    def int(self) -> pa.Array:
+        return pa.array(self.varint(INT_BYTES).astype(np.int32))
+
+
+def decode_batch(values: pa.Array, schemas: list[dict[str, str]]) -> pa.StructArray:
+    """``outcome`` and the fields of all schemas, each value read by the first schema it fits."""
+    present = values.is_valid().to_numpy(zero_copy_only=False)
+    unread, whole = present, np.zeros(len(values), dtype=bool)
+    found: dict[str, pa.Array] = {}
+    for fields in schemas:
+        reader = _Reader(values, unread)
+        columns = {name: getattr(reader, kind)() for name, kind in fields.items()}
+        fits = pa.array(reader.complete)
+        for name, column in columns.items():
+            earlier = found.get(name, pa.nulls(len(values), column.type))
+            found[name] = pc.if_else(fits, column, earlier)
+        whole |= reader.complete & (reader.at == reader.ends)
+        unread = unread & ~reader.complete
+    sizes = pc.binary_length(values).fill_null(0).to_numpy(zero_copy_only=False)
+    outcome = np.select([~present, sizes == 0, whole, ~unread],
+                        [NULL_VALUE, EMPTY, OK, TRAILING_BYTES], MALFORMED)
+    return pa.StructArray.from_arrays([pa.array(outcome.astype(object), pa.string()),
+                                       *found.values()], names=["outcome", *found])
+
+
+def decode_records(df: DataFrame, value_col: str = "value",
+                   schemas: tuple[str, ...] = (RECORD_AVRO_SCHEMA,)) -> DataFrame:
+    """Append ``outcome`` and the record fields decoded from the binary column ``value_col``.
+
+    ``schemas`` are Avro schema texts, newest first. A value is read by the first one of which it
+    begins with a complete record; fields that this schema lacks are null.
 
     ``outcome`` is one of ``ok`` (exactly one record), ``trailing_bytes`` (a complete record
     followed by more bytes, which are ignored), ``null_value``, ``empty`` or ``malformed``
@@ -113,162 +149,69 @@ def decode_records(df: DataFrame, value_col: str = "value") -> DataFrame:
     not valid UTF-8). The fields are null unless the outcome is ``ok`` or ``trailing_bytes``.
     Every input row is kept; filter on ``outcome`` to split valid from invalid messages.
 
-    The value is read once as hex text; each varint is found with an anchored pattern and
-    positions are counted in hex digits (two per byte). The outputs are fenced projections, so
-    apply filters on envelope columns (topic, partition, offset, time) before decoding to have
-    them reach the scan.
+    Only the value is sent to Python. Apply filters on envelope columns (topic, partition, offset,
+    time) before decoding to have them reach the scan.
     """
-    v = F.col(value_col)
-    c = F.col
-    tmp = ["__h", "__n", "__v1", "__l1", "__ok1", "__o2", "__v2", "__l2", "__ok2", "__o3",
-           "__v3", "__end", "__e", "__a", "__d0", "__d1", "__d2", "__m"]
-
-    def length_ok(varint: str, length: str, consumed: Column, prefix_ok: Column) -> Column:
-        return F.coalesce(prefix_ok & (c(varint) != "") & (c(length) >= 0)
-                          & (c(length) <= c("__n") - consumed / 2), F.lit(False))
-
-    df = df.withColumns({"__h": F.hex(v), "__n": F.octet_length(v)})
-    df = df.withColumn("__v1", F.regexp_extract("__h", _LONG_VARINT, 1))
-    df = df.withColumn("__l1", _unzigzag(_varint_value(c("__v1"), 10)))
-    df = df.withColumn("__ok1", length_ok("__v1", "__l1", F.length("__v1"), F.lit(True)))
-    df = df.withColumn("__o2", F.when(c("__ok1"), F.length("__v1") + c("__l1").cast("int") * 2))
-    df = df.withColumn("__v2", F.regexp_extract(F.substring(c("__h"), c("__o2") + 1, 20),
-                                                _LONG_VARINT, 1))
-    df = df.withColumn("__l2", _unzigzag(_varint_value(c("__v2"), 10)))
-    df = df.withColumn("__ok2", length_ok("__v2", "__l2", c("__o2") + F.length("__v2"),
-                                          c("__ok1")))
-    df = df.withColumn("__o3", F.when(c("__ok2"),
-                                      c("__o2") + F.length("__v2") + c("__l2").cast("int") * 2))
-    df = df.withColumn("__v3", F.when(c("__o3") + 48 <= c("__n") * 2, F.regexp_extract(
-        F.substring(c("__h"), c("__o3") + 49, 10), _INT_VARINT, 1)))
-    df = df.withColumns({
-        "__end": c("__o3") + 48 + F.length("__v3"),
-        "__e": F.when(c("__ok1"), F.unhex(F.substring(
-            c("__h"), F.length("__v1") + 1, c("__l1").cast("int") * 2))),
-        "__a": F.when(c("__ok2"), F.unhex(F.substring(
-            c("__h"), c("__o2") + F.length("__v2") + 1, c("__l2").cast("int") * 2))),
-    })
-    complete = F.coalesce(
-        (c("__v3") != "") & (c("__end") <= c("__n") * 2)
-        & F.call_function("is_valid_utf8", c("__e"))
-        & F.call_function("is_valid_utf8", c("__a")),
-        F.lit(False))
-    outcome = (
-        F.when(v.isNull(), F.lit(NULL_VALUE))
-        .when(c("__n") == 0, F.lit(EMPTY))
-        .when(complete & (c("__end") == c("__n") * 2), F.lit(OK))
-        .when(complete, F.lit(TRAILING_BYTES))
-        .otherwise(F.lit(MALFORMED))
-    )
-    # The fence stops later filters and projections from inlining the position arithmetic
-    # above: pushing a filter through the aliases would copy it once per reference.
-    df = df.withColumn("outcome", _fence(outcome))
-    good = c("outcome").isin(*VALID_OUTCOMES)
-
-    def bits(i: int) -> Column:
-        stored = _hex_to_long(F.substring(c("__h"), c("__o3") + 16 * i + 1, 16))
-        return F.when(good, _byte_swap(stored))
-
-    # Bit patterns first, in their own projection, so each is computed once per row.
-    df = df.withColumns({
-        "__d0": bits(0), "__d1": bits(1), "__d2": bits(2),
-        "__m": F.when(good, _unzigzag(_varint_value(c("__v3"), 5).bitwiseAND(0xFFFFFFFF))),
-    })
-    # Fenced as well, so filters and scores over the fields read them as plain columns.
-    df = df.withColumns({
-        "email": _fence(F.when(good, c("__e").cast("string"))),
-        "address": _fence(F.when(good, c("__a").cast("string"))),
-        "avg_session_length": _fence(_bits_to_double(c("__d0"))),
-        "time_on_app": _fence(_bits_to_double(c("__d1"))),
-        "time_on_website": _fence(_bits_to_double(c("__d2"))),
-        "length_of_membership": _fence(c("__m").cast("int")),
-    })
-    return df.drop(*tmp)
-
-
-# ---------------------------------------------------------------------------------------------
-# Writing
-# ---------------------------------------------------------------------------------------------
-
-def _hex_byte(b: Column) -> Column:
-    return F.lpad(F.hex(b), 2, "0")
-
-
-def _varint_hex(z: Column, max_bytes: int) -> Column:
-    """Hex text of the base-128 varint of the non-negative long ``z``."""
-    parts = []
-    for k in range(max_bytes):
-        group = F.shiftrightunsigned(z, 7 * k).bitwiseAND(127)
-        more = F.shiftrightunsigned(z, 7 * (k + 1)) != 0
-        piece = _hex_byte(F.when(more, group + 128).otherwise(group))
-        if k > 0:
-            piece = F.when(F.shiftrightunsigned(z, 7 * k) != 0, piece).otherwise(F.lit(""))
-        parts.append(piece)
-    return F.concat(*parts)
-
-
-def _double_to_bits(x: Column) -> Column:
-    """IEEE-754 bit pattern of the double ``x`` as a long (NaN written as Java's canonical NaN)."""
-    a = F.abs(x)
-    # Comparisons treat -0.0 as 0.0; its text form keeps the sign.
-    negative = F.when(x < 0, F.lit(True)).when(
-        x == 0, x.cast("string").startswith("-")).otherwise(F.lit(False))
-    sign = F.when(negative, F.lit(-(1 << 63))).otherwise(F.lit(0)).cast("long")
-    e0 = F.floor(F.log2(a))
-    exponent = (
-        e0
-        - F.when(a < F.pow(F.lit(2.0), e0.cast("double")), 1).otherwise(0)
-        + F.when(a >= F.pow(F.lit(2.0), (e0 + 1).cast("double")), 1).otherwise(0)
-    )
-    normal_mantissa = (
-        (a / F.pow(F.lit(2.0), exponent.cast("double")) - 1.0) * float(1 << 52)
-    ).cast("long")
-    normal = F.shiftleft((exponent + 1023).cast("long"), 52).bitwiseOR(normal_mantissa)
-    subnormal = (a * float(2.0 ** 1022) * float(1 << 52)).cast("long")
-    magnitude_bits = (
-        F.when(a == 0, F.lit(0).cast("long"))
-        .when(a < F.lit(2.0 ** -1022), subnormal)
-        .otherwise(normal)
-    )
-    return (
-        F.when(F.isnan(x), F.lit(_NAN_BITS))
-        .when(x == float("inf"), F.lit(_POS_INF_BITS))
-        .when(x == float("-inf"), F.lit(_NEG_INF_BITS))
-        .otherwise(sign.bitwiseOR(magnitude_bits))
-    )
-
-
-def _double_hex(x: Column) -> Column:
-    bits = _double_to_bits(x)
-    return F.concat(*[_hex_byte(F.shiftrightunsigned(bits, 8 * k).bitwiseAND(255))
-                      for k in range(8)])
-
-
-def _string_hex(s: Column) -> Column:
-    raw = s.cast("binary")
-    return F.concat(_varint_hex(F.octet_length(raw).cast("long") * 2, 10), F.hex(raw))
-
-
-def _int_hex(i: Column) -> Column:
-    wide = i.cast("long")
-    zigzag = F.shiftleft(wide, 1).bitwiseXOR(F.shiftright(wide, 63))
-    return _varint_hex(zigzag, 5)
-
-
-def encode_record(email: Column, address: Column, avg_session_length: Column,
-                  time_on_app: Column, time_on_website: Column,
-                  length_of_membership: Column) -> Column:
-    """Binary bare-Avro encoding of the six activity fields; null when any field is null."""
-    return F.unhex(F.concat(
-        _string_hex(email),
-        _string_hex(address),
-        _double_hex(avg_session_length.cast("double")),
-        _double_hex(time_on_app.cast("double")),
-        _double_hex(time_on_website.cast("double")),
-        _int_hex(length_of_membership.cast("int")),
-    ))
-
-
-def encode_columns(prefix: str = "") -> Column:
-    """``encode_record`` over the six record columns of a DataFrame (optionally prefixed)."""
-    return encode_record(*[F.col(prefix + c) for c in RECORD_COLUMNS])
+    fields = [record_fields(schema) for schema in schemas]
+    kinds = {name: kind for found in fields for name, kind in found.items()}
+
+    def decode(values: pa.Array) -> pa.Array:
+        return decode_batch(values, fields)
+
+    columns = ", ".join(f"`{name}` {kind}" for name, kind in {"outcome": "string", **kinds}.items())
+    # Not deterministic for the optimizer, so that no filter above makes it decode a second time.
+    decoded = F.arrow_udf(decode, f"struct<{columns}>").asNondeterministic()
+    return df.withColumn("__record", decoded(F.col(value_col))) \
+        .select(*[F.col(f"`{name}`") for name in df.columns], "__record.*")
+
+
+def _varint_bytes(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes of the zig-zag varints of signed values, and how many each takes."""
+    coded = ((values << 1) ^ (values >> 63)).view(np.uint64)
+    shifts = np.arange(0, 7 * LONG_BYTES, 7, dtype=np.uint64)
+    groups = coded[:, None] >> shifts
+    sizes = np.maximum((groups != 0).sum(axis=1), 1)
+    more = np.arange(LONG_BYTES) < sizes[:, None] - 1
+    groups = (groups & np.uint64(127)).astype(np.uint8) | (more * np.uint8(128))
+    return groups[np.arange(LONG_BYTES) < sizes[:, None]], sizes
+
+
+def encode_batch(records: pa.StructArray, fields: dict[str, str]) -> pa.Array:
+    """The bare record of each row; null where a field is null."""
+    parts: list[tuple[np.ndarray, np.ndarray]] = []  # bytes of all rows, and bytes per row
+    complete = np.ones(len(records), dtype=bool)
+    for column, kind in zip(records.flatten(), fields.values()):
+        complete &= column.is_valid().to_numpy(zero_copy_only=False)
+        if kind == "string":
+            data, bounds = _bytes_of(column)
+            parts.append(_varint_bytes(np.diff(bounds)))
+            parts.append((data[bounds[0]:bounds[-1]], np.diff(bounds)))
+        elif kind == "double":
+            numbers = column.fill_null(0.0).to_numpy(zero_copy_only=False)
+            numbers = np.where(np.isnan(numbers), np.nan, numbers).astype("<f8")  # one form of NaN
+            parts.append((numbers.view(np.uint8), np.full(len(numbers), 8)))
+        else:
+            parts.append(_varint_bytes(column.fill_null(0).to_numpy(zero_copy_only=False)
+                                       .astype(np.int64)))
+    sizes = np.sum([size for _, size in parts], axis=0, dtype=np.int64)
+    bounds = np.concatenate([[0], np.cumsum(sizes)])
+    out, at = np.empty(bounds[-1], dtype=np.uint8), bounds[:-1].copy()
+    for data, size in parts:
+        out[_positions(at, size)] = data
+        at += size
+    values = pa.Array.from_buffers(pa.large_binary(), len(records), [
+        None, pa.py_buffer(bounds), pa.py_buffer(out)]).cast(pa.binary())
+    return pc.if_else(pa.array(complete), values, pa.scalar(None, pa.binary()))
+
+
+def encode_columns(prefix: str = "", schema: str = RECORD_AVRO_SCHEMA) -> Column:
+    """Bare Avro encoding of the schema's fields, from the columns of the same names (optionally
+    prefixed); null when any field is null."""
+    fields = record_fields(schema)
+
+    def encode(records: pa.Array) -> pa.Array:
+        return encode_batch(records, fields)
+
+    record = F.struct(*[F.col(prefix + name).cast(kind).alias(name)
+                        for name, kind in fields.items()])
+    return F.arrow_udf(encode, "binary")(record)

@@ -31,14 +31,14 @@ def decode_messages(envelopes: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
 def archive_rows(envelopes: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """The archived form of a topic: one row per distinct (topic, partition, offset) with a
     valid value, its key columns, any ``extra`` envelope columns, then the six fields."""
-    decoded = decode_records(distinct_messages(envelopes))
+    decoded = decode_records(distinct_messages(envelopes.select(*KEY, *extra, "value")))
     return decoded.where(F.col("outcome").isin(*VALID_OUTCOMES)).select(
         *KEY, *extra, *RECORD_COLUMNS)
 
 
 def quarantine_rows(envelopes: DataFrame) -> DataFrame:
     """topic, partition, offset, reason, value_length, value of every undecodable message."""
-    decoded = decode_records(distinct_messages(envelopes))
+    decoded = decode_records(distinct_messages(envelopes.select(*KEY, "value")))
     return decoded.where(~F.col("outcome").isin(*VALID_OUTCOMES)).select(
         *KEY, F.col("outcome").alias("reason"), F.octet_length("value").alias("value_length"),
         "value")
@@ -60,25 +60,22 @@ def resent_groups(envelopes: DataFrame) -> DataFrame:
 
     Messages are copies when topic, partition, key bytes and value bytes are equal (null keys
     match). The group keeps its lowest offset. A group is aggregated map-side before the
-    shuffle, so even a huge group moves only one partial row per task.
+    shuffle, so even a huge group moves only one partial row per task, and is decoded once.
     """
-    archived = decode_records(distinct_messages(envelopes)).where(
-        F.col("outcome").isin(*VALID_OUTCOMES))
-    return (archived.groupBy("topic", "partition", "key", "value")
-            .agg(F.min(F.struct("offset", "email")).alias("first"),
-                 F.count(F.lit(1)).alias("n_copies"))
-            .select("topic", "partition", F.col("first.offset").alias("offset"),
-                    F.col("first.email").alias("email"), "n_copies"))
+    groups = distinct_messages(envelopes.select(*KEY, "key", "value")) \
+        .groupBy("topic", "partition", "key", "value") \
+        .agg(F.min("offset").alias("offset"), F.count(F.lit(1)).alias("n_copies"))
+    return decode_records(groups).where(F.col("outcome").isin(*VALID_OUTCOMES)) \
+        .select(*KEY, "email", "n_copies")
 
 
 def duplicate_payload_report(envelopes: DataFrame) -> DataFrame:
     """topic, partition, n_rows, n_messages, n_null_values, n_distinct_values.
 
-    Two aggregation levels instead of several distinct counts: rows collapse to one per offset
-    first, then per partition; the distinct payload count is the only distinct aggregate left.
+    Two aggregation levels instead of several distinct counts: rows, whose repeats are whole
+    copies, collapse to one per offset first, then per partition; the distinct payload count is the only distinct aggregate left.
     """
-    per_offset = envelopes.groupBy(*KEY).agg(
-        F.count(F.lit(1)).alias("n_rows"), F.any_value("value").alias("value"))
+    per_offset = envelopes.groupBy(*KEY, "value").agg(F.count(F.lit(1)).alias("n_rows"))
     return per_offset.groupBy("topic", "partition").agg(
         F.sum("n_rows").alias("n_rows"),
         F.count(F.lit(1)).alias("n_messages"),

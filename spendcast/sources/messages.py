@@ -21,17 +21,18 @@ class Topic:
     """Where messages are read from or published to.
 
     ``kafka_topic`` with ``bootstrap_servers`` names a Kafka topic; otherwise ``path`` is a
-    folder (or glob) of Parquet files holding envelope rows.
+    folder (or glob) of Parquet files holding envelope rows, of which ``name`` picks one topic.
     """
 
     path: str | None = None
     kafka_topic: str | None = None
     bootstrap_servers: str | None = None
     options: dict[str, str] = field(default_factory=dict)
+    name: str | None = None
 
     @classmethod
-    def files(cls, path: str) -> "Topic":
-        return cls(path=path)
+    def files(cls, path: str, name: str | None = None) -> "Topic":
+        return cls(path=path, name=name)
 
     @classmethod
     def kafka(cls, bootstrap_servers: str, topic: str, **options: str) -> "Topic":
@@ -69,23 +70,9 @@ def read_messages(spark: SparkSession, topic: Topic, stream: bool = False,
     reader = reader.schema(ENVELOPE_SCHEMA)
     if stream and max_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_per_trigger)
-    if stream:
-        return reader.parquet(_stream_path(topic.path)).select(*ENVELOPE_SCHEMA.fieldNames())
-    df = reader.parquet(topic.path).select(*ENVELOPE_SCHEMA.fieldNames())
-    return spread(df, list(MESSAGE_KEY))
-
-
-def spread(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Hash-partition a batch input by ``keys`` when its scan yields fewer tasks than the
-    cluster has cores (a few large files); larger inputs are left as scanned.
-
-    Partitioning by the message key also serves the deduplication that usually follows, so it
-    adds no second shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, *keys)
-    return df
+    df = reader.parquet(_stream_path(topic.path) if stream else topic.path) \
+        .select(*ENVELOPE_SCHEMA.fieldNames())
+    return df if topic.name is None else df.where(F.col("topic") == topic.name)
 
 
 def _stream_path(path: str) -> str:
@@ -101,7 +88,7 @@ def distinct_messages(df: DataFrame) -> DataFrame:
 
     In batch this is a plain ``distinct``, a hash aggregate that combines copies map-side
     (deduplicating on the key alone would keep a first-value buffer of the binary payload and
-    fall back to a sort-based aggregate). On a stream the state store (RocksDB) keeps only the
+    fall back to a sort-based aggregate); select only the columns in use before. On a stream the state store (RocksDB) keeps only the
     keys seen, so a copy that arrives in any later micro-batch, or after a restart, is dropped.
     """
     if df.isStreaming:

@@ -1,8 +1,7 @@
 """Stream jobs: ingest a topic into an archive, score it, and keep per-key state.
 
 Each job reads the topic as a stream (Kafka or message files), drops replayed envelope rows
-with the state store, decodes values with column expressions, and fans out to one sink per
-output, each with its own checkpoint under ``checkpoint_root``. With ``available_now`` a run
+with the state store, decodes values, and writes to its outputs with its own checkpoint. With ``available_now`` a run
 processes everything currently on the topic in micro-batches and stops; a later run with the
 same checkpoints resumes where it stopped and adds only new messages.
 """
@@ -16,16 +15,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from spendcast.functions.avro_binary import VALID_OUTCOMES, decode_records
+from spendcast.functions.avro_binary import VALID_OUTCOMES, decode_records, record_fields
 from spendcast.functions.event_time import utc_date, utc_hour
 from spendcast.operators.linear_model import LinearModel
 from spendcast.operators.offsets import uncommitted
 from spendcast.operators.regression import PipelineScorer
-from spendcast.schema import ENVELOPE_SCHEMA, MESSAGE_KEY, RECORD_COLUMNS, RECORD_SCHEMA
+from spendcast.schema import (
+    ENVELOPE_SCHEMA,
+    MESSAGE_KEY,
+    RECORD_AVRO_SCHEMA,
+    RECORD_COLUMNS,
+    RECORD_SCHEMA,
+)
 from spendcast.sources.messages import Topic, distinct_messages, read_messages
 from spendcast.streaming import sinks
 
 KEY = list(MESSAGE_KEY)
+UNDECODABLE = "message that cannot be decoded"
 
 # Columns of each output folder, to read it with sinks.read_archive.
 KEY_SCHEMA = StructType([ENVELOPE_SCHEMA[name] for name in KEY])
@@ -50,15 +56,29 @@ class StreamOptions:
     ``dedupe`` is ``"state"`` (exact: every key seen is kept in the state store), ``"horizon"``
     (keys are kept only until the event-time watermark passes them by ``dedupe_horizon``, so
     state stays bounded; a replay older than that is archived again), or ``"none"`` (for a
-    source whose offsets are unique by construction, such as Kafka read through checkpoints).
+    source whose offsets are unique by construction, such as Kafka read through checkpoints). By
+    default it is ``"none"`` for Kafka and ``"state"`` for message files.
+
+    ``schemas`` are the Avro schemas of the messages, newest first. ``on_invalid`` says what becomes
+    of a message that fits none: ``"reject"`` sets it aside with a reason, ``"fail"`` fails the job.
     """
 
     available_now: bool = True
     processing_time: str | None = None
     max_per_trigger: int | None = None
     starting_offsets: str = "earliest"
-    dedupe: str = "state"
+    dedupe: str | None = None
     dedupe_horizon: str = "7 days"
+    schemas: tuple[str, ...] = (RECORD_AVRO_SCHEMA,)
+    on_invalid: str = "reject"
+
+    @property
+    def archive_schema(self) -> StructType:
+        """Key columns and the fields of all schemas."""
+        found = StructType(list(KEY_SCHEMA.fields))
+        for name, kind in {k: v for x in self.schemas for k, v in record_fields(x).items()}.items():
+            found = found.add(name, "integer" if kind == "int" else kind)
+        return found
 
 
 def decoded_stream(spark: SparkSession, topic: Topic, options: StreamOptions,
@@ -72,14 +92,23 @@ def decoded_stream(spark: SparkSession, topic: Topic, options: StreamOptions,
                            max_per_trigger=options.max_per_trigger)
     if committed_ranges is not None:
         stream = uncommitted(stream, committed_ranges)
-    if options.dedupe == "state":
+    dedupe = options.dedupe or ("none" if topic.is_kafka else "state")
+    if dedupe == "state":
         stream = distinct_messages(stream)
-    elif options.dedupe == "horizon":
+    elif dedupe == "horizon":
         stream = stream.withWatermark("timestamp", options.dedupe_horizon) \
             .repartition(*KEY).dropDuplicatesWithinWatermark(KEY)
-    elif options.dedupe != "none":
-        raise ValueError(f"unknown dedupe mode {options.dedupe!r}")
-    return decode_records(stream)
+    elif dedupe != "none":
+        raise ValueError(f"unknown dedupe mode {dedupe!r}")
+    decoded = decode_records(stream, schemas=options.schemas)
+    if options.on_invalid == "fail":
+        place = F.concat_ws(" ", *KEY)
+        error = F.raise_error(F.concat(F.lit(f"{UNDECODABLE}: "), place, F.lit(" "), "outcome"))
+        return decoded.where(F.when(F.col("outcome").isin(*VALID_OUTCOMES), F.lit(True))
+                             .otherwise(error.cast("boolean")))
+    if options.on_invalid != "reject":
+        raise ValueError(f"unknown way to handle invalid messages {options.on_invalid!r}")
+    return decoded
 
 
 def valid(decoded: DataFrame) -> DataFrame:
@@ -111,27 +140,26 @@ def start_ingest(spark: SparkSession, topic: Topic, paths: IngestPaths,
                  committed_ranges: DataFrame | None = None) -> list[StreamingQuery]:
     """Archive valid messages (six typed fields) and quarantine the rest, with a reason.
 
-    With ``partition_by_day`` the archive adds the message timestamp and its UTC date and is
+    Both come from one pass over the topic. With ``partition_by_day`` the archive adds the message timestamp and its UTC date and is
     partitioned by that date, so readers of a day range only list and scan those folders.
     """
     decoded = decoded_stream(spark, topic, options, committed_ranges)
-    cols = [*KEY, *RECORD_COLUMNS]
+    cols = options.archive_schema.fieldNames()
     partition_by: tuple[str, ...] = ()
     if partition_by_day:
-        cols = [*KEY, "timestamp", utc_date(F.col("timestamp")).alias("event_date"), *RECORD_COLUMNS]
+        cols += ["timestamp", utc_date(F.col("timestamp")).alias("event_date")]
         partition_by = ("event_date",)
-    run = dict(available_now=options.available_now, processing_time=options.processing_time)
-    return [
-        sinks.archive(valid(decoded).select(*cols), paths.archive,
-                      f"{paths.checkpoints}/archive", partition_by=partition_by, **run),
-        sinks.archive(invalid(decoded), paths.quarantine, f"{paths.checkpoints}/quarantine", **run),
-    ]
+    outputs = [sinks.Output(paths.archive, lambda batch: valid(batch).select(*cols), partition_by),
+               sinks.Output(paths.quarantine, invalid)]
+    return [sinks.archive_all(decoded, outputs, f"{paths.checkpoints}/ingest",
+                              available_now=options.available_now,
+                              processing_time=options.processing_time)]
 
 
 def start_ingest_and_score(spark: SparkSession, topic: Topic, model: LinearModel | PipelineScorer,
                            paths: IngestPaths, options: StreamOptions = StreamOptions(),
                            committed_ranges: DataFrame | None = None) -> list[StreamingQuery]:
-    """The ingest sinks plus a prediction sink and a sink for messages the model cannot score.
+    """The ingest job, and a second one for predictions and for messages the model cannot score.
 
     The model was loaded once, before the stream starts: a registry model's parameters live in
     the scoring expression, and a saved MLlib pipeline transforms the stream directly. Every
@@ -139,14 +167,14 @@ def start_ingest_and_score(spark: SparkSession, topic: Topic, model: LinearModel
     """
     queries = start_ingest(spark, topic, paths, options, committed_ranges=committed_ranges)
     decoded = valid(decoded_stream(spark, topic, options, committed_ranges))
-    scored, rejected = model.score(decoded)
-    run = dict(available_now=options.available_now, processing_time=options.processing_time)
-    queries.append(sinks.archive(
-        scored.select(*KEY, "email", "address", "prediction"), paths.predictions,
-        f"{paths.checkpoints}/predictions", **run))
-    queries.append(sinks.archive(
-        rejected.select(*KEY, "address", "reason"), paths.unscorable,
-        f"{paths.checkpoints}/unscorable", **run))
+    outputs = [
+        sinks.Output(paths.predictions, lambda batch: model.score(batch)[0].select(
+            *KEY, "email", "address", "prediction")),
+        sinks.Output(paths.unscorable, lambda batch: model.score(batch)[1].select(
+            *KEY, "address", "reason"))]
+    queries.append(sinks.archive_all(decoded, outputs, f"{paths.checkpoints}/scores",
+                                     available_now=options.available_now,
+                                     processing_time=options.processing_time))
     return queries
 
 

@@ -11,6 +11,7 @@ import hashlib
 import json
 import sys
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyarrow import fs
 from pyspark import cloudpickle
@@ -31,20 +32,46 @@ def _trigger(writer, available_now: bool, processing_time: str | None):
     return writer
 
 
+@dataclass
+class Output:
+    """An archive folder and the rows of each micro-batch that it gets."""
+
+    path: str
+    rows: Callable[[DataFrame], DataFrame] = lambda batch: batch
+    partition_by: tuple[str, ...] = ()
+
+
 def archive(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
             partition_by: tuple[str, ...] = (), available_now: bool = True,
             processing_time: str | None = None, name: str | None = None) -> StreamingQuery:
-    """Append each micro-batch to a file archive (Parquet by default; ORC, JSON or CSV too).
+    """Append each micro-batch to a file archive; see ``archive_all``."""
+    return archive_all(stream, [Output(path, partition_by=partition_by)], checkpoint, fmt,
+                       available_now, processing_time, name)
+
+
+def archive_all(stream: DataFrame, outputs: list[Output], checkpoint: str, fmt: str = "parquet",
+                available_now: bool = True, processing_time: str | None = None,
+                name: str | None = None) -> StreamingQuery:
+    """Append each micro-batch to file archives (Parquet by default; ORC, JSON or CSV too).
 
     A batch goes to a folder named by the run (its checkpoint) and the batch id. A run resumed with
-    a new checkpoint numbers its batches from 0 again, in a run folder of its own. Read the archive
-    with ``read_archive``.
+    a new checkpoint numbers its batches from 0 again, in a run folder of its own. Read an archive
+    with ``read_archive``. With several outputs, a batch is computed once and kept until all are
+    written.
     """
     run = f"r{hashlib.md5(checkpoint.encode()).hexdigest()[:12]}"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.format(fmt).mode("overwrite").partitionBy(*partition_by) \
-            .save(f"{path}/{RUN_COLUMN}={run}/{BATCH_COLUMN}={batch_id}")
+        if len(outputs) > 1:
+            batch.persist()
+        try:
+            for output in outputs:
+                output.rows(batch).write.format(fmt).mode("overwrite") \
+                    .partitionBy(*output.partition_by) \
+                    .save(f"{output.path}/{RUN_COLUMN}={run}/{BATCH_COLUMN}={batch_id}")
+        finally:
+            if len(outputs) > 1:
+                batch.unpersist()
 
     writer = (stream.writeStream.outputMode("append").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))

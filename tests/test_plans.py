@@ -74,3 +74,14 @@ def test_resume_join_is_an_equi_join_on_the_bucket(spark):
     plan = plan_of(uncommitted(msgs, ranges))
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
     assert re.search(r"(BroadcastHashJoin|SortMergeJoin|ShuffledHashJoin) \[[^\]]*__bucket", plan)
+
+
+def test_decoding_moves_no_rows_and_decodes_once(spark):
+    plan = plan_of(message_reports.decode_messages(spark, FOLDER))
+    assert "Exchange" not in plan
+    assert plan.count("ArrowEvalPython") == 1
+
+
+def test_payload_reports_use_hash_aggregates(spark):
+    for report in (message_reports.dedupe_resent_messages, message_reports.duplicate_payload_report):
+        assert "SortAggregate" not in plan_of(report(spark, FOLDER))
