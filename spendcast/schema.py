@@ -35,6 +35,22 @@ RECORD_AVRO_SCHEMA = """{
   ]
 }"""
 
+# Newer producers add the device that an activity was recorded on.
+DEVICE_RECORD_AVRO_SCHEMA = """{
+  "namespace": "spendcast.activity",
+  "type": "record",
+  "name": "web_activity",
+  "fields": [
+    {"name": "email", "type": "string"},
+    {"name": "address", "type": "string"},
+    {"name": "avg_session_length", "type": "double"},
+    {"name": "time_on_app", "type": "double"},
+    {"name": "time_on_website", "type": "double"},
+    {"name": "length_of_membership", "type": "int"},
+    {"name": "device", "type": "string"}
+  ]
+}"""
+
 # Training table as declared, not inferred.
 ACTIVITY_RECORDS_SCHEMA = T.StructType(
     [T.StructField("record_id", T.LongType(), False)]
