@@ -60,7 +60,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = CSV_S
     elif quarantine:
         schema = T.StructType(schema.fields + [T.StructField(CORRUPT_COLUMN, T.StringType())])
         reader = reader.schema(schema).option("mode", "PERMISSIVE") \
-            .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
+            .option("columnNameOfCorruptRecord", CORRUPT_COLUMN) \
+            .option("columnPruning", False)  # else a query that uses few columns misses bad lines
     else:
         reader = reader.schema(schema).option("mode", "FAILFAST")
     return reader.csv(path)
