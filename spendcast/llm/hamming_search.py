@@ -126,7 +126,11 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10, step: int =
         return pd.concat(found) if found else pd.DataFrame(
             {"query": [], "code": [], "distance": []}, dtype="int64")
 
-    near = spread.groupBy("part", "tile").cogroup(sent.groupBy("part", "tile")) \
+    # A fixed number of tasks: blocks are small in bytes but costly to search, so they must not be
+    # merged by their size.
+    tasks = 2 * parts * tiles
+    near = spread.repartition(tasks, "part", "tile").groupBy("part", "tile") \
+        .cogroup(sent.repartition(tasks, "part", "tile").groupBy("part", "tile")) \
         .applyInPandas(search, "query long, code long, distance long")
     rank = F.row_number().over(Window.partitionBy("query").orderBy("distance", "vec_id"))
     best = near.join(first_ids.select("code", "vec_id"), "code").withColumn("rank", rank) \
