@@ -1,14 +1,17 @@
-"""Ingest jobs for special cases: several message schemas, no tolerance for bad messages, and the
-replay of exported files.
+"""Ingest jobs for special cases: several message schemas, no tolerance for bad messages, the replay
+of exported files, and a restart in the middle of a topic.
 
 Each function takes a session and the folder holding the tables and returns a DataFrame.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spendcast.plans.message_reports import message_topic
 from spendcast.plans.publishing import to_messages
@@ -91,3 +94,45 @@ def replay_exports_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         .unionAll(archived.select(*RECORD_COLUMNS, F.lit(0), F.lit(1)))
     return sides.groupBy(*RECORD_COLUMNS).agg(F.sum("sent").alias("n_exported"),
                                               F.sum("kept").alias("n_archived"))
+
+
+def stream_restart_equivalence(spark: SparkSession, folder: str, batches: int = 2) -> DataFrame:
+    """topic, partition, n_uninterrupted, n_restarted, n_before_stop, n_differing: the archive of an
+    ingest that stopped after ``batches`` micro-batches and was restarted, next to that of one
+    that ran through. ``n_differing`` counts rows that one archive holds more often.
+
+    The messages are first copied to a topic of several files, so that there are more batches than
+    that.
+    """
+    root = new_work_dir(spark, "ingest_restart")
+    topic = Topic.files(f"{root}/messages")
+    per_batch = max(2, int(spark.conf.get("spark.sql.shuffle.partitions")) // (batches + 2))
+    write_messages(read_table(spark, folder, "web_messages").repartition(per_batch * (batches + 2)),
+                   topic)
+    through, restarted = (jobs.IngestPaths.under(f"{root}/{x}") for x in ("through", "restarted"))
+    options = jobs.StreamOptions(max_per_trigger=per_batch)
+    sinks.supervise(jobs.start_ingest(spark, topic, through, options))
+    try:
+        sinks.supervise(jobs.start_ingest(spark, topic, restarted,
+                                          replace(options, stop_before=batches)))
+    except StreamingQueryException as error:
+        if sinks.STOPPED not in str(error):
+            raise
+    sinks.supervise(jobs.start_ingest(spark, topic, restarted, options))
+
+    schema = StructType(jobs.ARCHIVE_SCHEMA.fields).add(sinks.BATCH_COLUMN, "long")
+    # As text, 0.0 and -0.0 differ and every NaN is the same.
+    row = ["topic", "partition", "offset", *[F.col(x).cast("string").alias(x) for x in RECORD_COLUMNS]]
+    early = (F.col(sinks.BATCH_COLUMN) < batches).cast("int")
+    sides = sinks.read_archive(spark, through.archive, schema) \
+        .select(*row, F.lit(1).alias("through"), F.lit(0).alias("again"), F.lit(0).alias("early")) \
+        .unionAll(sinks.read_archive(spark, restarted.archive, schema)
+                  .select(*row, F.lit(0), F.lit(1), early))
+    rows = sides.groupBy("topic", "partition", "offset", *RECORD_COLUMNS) \
+        .agg(*[F.sum(x).alias(x) for x in ("through", "again", "early")])
+    found = rows.groupBy("topic", "partition").agg(
+        F.sum("through").alias("n_uninterrupted"), F.sum("again").alias("n_restarted"),
+        F.sum("early").alias("n_before_stop"),
+        F.sum(F.abs(F.col("through") - F.col("again"))).alias("n_differing"))
+    return read_table(spark, folder, "web_messages").select("topic", "partition").distinct() \
+        .join(found, ["topic", "partition"], "left").fillna(0, found.columns[2:])

@@ -61,6 +61,8 @@ class StreamOptions:
 
     ``schemas`` are the Avro schemas of the messages, newest first. ``on_invalid`` says what becomes
     of a message that fits none: ``"reject"`` sets it aside with a reason, ``"fail"`` fails the job.
+
+    ``stop_before`` is a micro-batch id at which an ingest job stops, for a restart to go on with.
     """
 
     available_now: bool = True
@@ -71,6 +73,7 @@ class StreamOptions:
     dedupe_horizon: str = "7 days"
     schemas: tuple[str, ...] = (RECORD_AVRO_SCHEMA,)
     on_invalid: str = "reject"
+    stop_before: int | None = None
 
     @property
     def archive_schema(self) -> StructType:
@@ -153,7 +156,8 @@ def start_ingest(spark: SparkSession, topic: Topic, paths: IngestPaths,
                sinks.Output(paths.quarantine, invalid)]
     return [sinks.archive_all(decoded, outputs, f"{paths.checkpoints}/ingest",
                               available_now=options.available_now,
-                              processing_time=options.processing_time)]
+                              processing_time=options.processing_time,
+                              stop_before=options.stop_before)]
 
 
 def start_ingest_and_score(spark: SparkSession, topic: Topic, model: LinearModel | PipelineScorer,

@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 
 BATCH_COLUMN = "batch"
 RUN_COLUMN = "run"
+STOPPED = "stopped before micro-batch"
 
 
 def _trigger(writer, available_now: bool, processing_time: str | None):
@@ -51,17 +52,20 @@ def archive(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
 
 def archive_all(stream: DataFrame, outputs: list[Output], checkpoint: str, fmt: str = "parquet",
                 available_now: bool = True, processing_time: str | None = None,
-                name: str | None = None) -> StreamingQuery:
+                name: str | None = None, stop_before: int | None = None) -> StreamingQuery:
     """Append each micro-batch to file archives (Parquet by default; ORC, JSON or CSV too).
 
     A batch goes to a folder named by the run (its checkpoint) and the batch id. A run resumed with
     a new checkpoint numbers its batches from 0 again, in a run folder of its own. Read an archive
     with ``read_archive``. With several outputs, a batch is computed once and kept until all are
-    written.
+    written. The query fails with ``STOPPED`` when it comes to the batch ``stop_before``; a restart
+    on the same checkpoint goes on with that batch.
     """
     run = f"r{hashlib.md5(checkpoint.encode()).hexdigest()[:12]}"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        if batch_id == stop_before:
+            raise RuntimeError(f"{STOPPED} {batch_id}")
         if len(outputs) > 1:
             batch.persist()
         try:

@@ -54,3 +54,14 @@ def test_strict_ingest_of_each_topic(spark, tmp_dir):
     write_topic(spark, f"{tmp_dir}/web_messages.parquet", [rows])
     found = ingest_reports.ingest_fail_on_invalid(spark, tmp_dir).collect()
     assert {tuple(x) for x in found} == {("other", True, 0), ("web-activity", False, 1)}
+
+
+def test_restarted_ingest_archives_what_an_uninterrupted_one_does(spark):
+    folder = sf_dir("sf0.001")
+    found = ingest_reports.stream_restart_equivalence(spark, folder).collect()
+    archived = {(x.topic, x.partition): x["count"] for x in
+                stream_reports.ingest_messages(spark, folder).groupBy("topic", "partition").count()
+                .collect()}
+    assert {(x.topic, x.partition): x.n_restarted for x in found if x.n_restarted} == archived
+    assert all(x.n_uninterrupted == x.n_restarted and x.n_differing == 0 for x in found)
+    assert 0 < sum(x.n_before_stop for x in found) < sum(archived.values())
