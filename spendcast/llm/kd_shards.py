@@ -68,24 +68,24 @@ def _medians(rows: DataFrame, nodes: dict[int, tuple[int, float]], close: float)
     return cuts
 
 
-def kd_shards(documents: DataFrame, shards: int | None = None,
-              target_bytes: int | None = None) -> DataFrame:
+def assigned_shards(documents: DataFrame, shards: int | None = None,
+                    target_bytes: int | None = None, carried: tuple[str, ...] = ()) -> DataFrame:
     """Assign every text to one of ``shards`` shards, or to as many as ``target_bytes`` asks for.
 
     A text's size is its UTF-8 bytes plus 1 (null: 1). The dimensions are the size (as a
     logarithm) and the bytes per character, which tells scripts apart. Copies of a text go to the
     same shard unless they fill more than a tenth of one; then they are spread by doc_id.
 
-    Returns one row per row of ``documents``: doc_id, size, text_crc32 (0 for null), shard and
-    slot, the row's place in its shard, without gaps from 0. Repeated rows are kept; a null
-    doc_id is allowed. An empty table gives no rows. Other columns are ignored.
+    Returns one row per row of ``documents``: doc_id, size, text_crc32 (0 for null), shard and the
+    columns named in ``carried``. Repeated rows are kept; a null doc_id is allowed. An empty table
+    gives no rows. Other columns are ignored.
     """
     text = F.coalesce("text", F.lit(""))
     size = F.octet_length(text) + F.lit(1)
     table = written(documents.select(
         F.col("doc_id").cast("long").alias("doc_id"), size.cast("long").alias("size"),
         F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"),
-        F.log2(size).alias("v0"), (size / (F.char_length(text) + 1)).alias("v1")), "sizes")
+        F.log2(size).alias("v0"), (size / (F.char_length(text) + 1)).alias("v1"), *carried), "sizes")
     total, *ranges = table.agg(F.sum("size"), F.min("v0"), F.max("v0"), F.min("v1"),
                                F.max("v1")).first()
     shards = shards or max(-(-(total or 0) // target_bytes), 1)
@@ -98,7 +98,7 @@ def kd_shards(documents: DataFrame, shards: int | None = None,
     keys = [(F.shiftleft(_scaled(F.col(f"v{k}"), *(ranges[2 * k:2 * k + 2] if total else (0, 1))),
                          TIE_BITS) + F.shiftrightunsigned(tie, 64 - TIE_BITS)).alias(f"d{k}")
             for k in range(2)]
-    rows = written(table.select("doc_id", "size", "text_crc32", *keys)
+    rows = written(table.select("doc_id", "size", "text_crc32", *carried, *keys)
                    .withColumn("node", F.lit(0)), "dimensions")
 
     # Nodes by the first shard they hold, with how many; each cut gives the later ones to a new node.
@@ -123,5 +123,13 @@ def kd_shards(documents: DataFrame, shards: int | None = None,
             if count > first:
                 split[at + first] = count - first
         held = split
-    return numbered(rows.withColumn("shard", F.col("node").cast("int")), "shard", [F.col("doc_id"), F.col("text_crc32")], "slot") \
+    return rows.select("doc_id", "size", "text_crc32", F.col("node").cast("int").alias("shard"),
+                       *carried)
+
+
+def kd_shards(documents: DataFrame, shards: int | None = None,
+              target_bytes: int | None = None) -> DataFrame:
+    """``assigned_shards`` with slot, the row's place in its shard, without gaps from 0."""
+    order = [F.col("doc_id"), F.col("text_crc32")]
+    return numbered(assigned_shards(documents, shards, target_bytes), "shard", order, "slot") \
         .select("doc_id", "size", "text_crc32", "shard", "slot")
