@@ -27,8 +27,10 @@ SHARDS = 16
 GOOD = 0.3  # least quality score of a text that is kept
 HOST_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block",
               "org/fr/": "allow"}
-# Words in a host name that mark advertising and spam, as labels for the URL model.
-SPAM_HOST_WORDS = ["ads", "bets", "casino", "pills"]
+# Words in a host name that mark advertising, spam and adult pages, as labels for the URL model.
+SPAM_HOST_WORDS = ["ads", "adult", "bets", "casino", "pills", "poker", "porn", "sex", "spam", "xxx"]
+# Words that both spam and honest shops use. Hosts with no clearer word teach the model nothing.
+UNSURE_HOST_WORDS = ["bonus", "cheap", "click", "deals", "free", "promo", "track", "win"]
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,14 +106,20 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
         .select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score")
 
 
+def _has_word(host: Column, words: list[str]) -> Column:
+    return host.rlike(rf"(^|[.-])({'|'.join(words)})([.-]|$)")
+
+
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page by host rules, and by a learned model where no rule fits.
 
-    The model learns from the pages themselves: hosts with a known spam word are the bad examples.
+    The model learns from the pages themselves: hosts with a known spam word are the bad examples,
+    and those without a doubtful word the good ones.
     """
     url = F.col("url")
     pages = read_table(spark, folder, "pages").select("page_id", "url")
-    spam = host_of(url).rlike(rf"(^|[.-])({'|'.join(SPAM_HOST_WORDS)})([.-]|$)")
+    unsure = (host_of(url) == "") | _has_word(host_of(url), UNSURE_HOST_WORDS)
+    spam = F.when(_has_word(host_of(url), SPAM_HOST_WORDS), True).when(~unsure, False)
     model = fit_url_model(pages.select("url", spam.alias("blocked")))
     hosts = model.blocks(pages).withColumns({"host": host_of(url), "path": path_of(url)}) \
         .withColumn("rule", matching_rule(F.col("host"), F.col("path"), list(HOST_RULES)))
