@@ -106,7 +106,7 @@ def run_hashes_of_rows(rows: np.ndarray) -> np.ndarray:
 FOUND = "n_words long, spans array<struct<start:long,end:long>>, items array<string>"
 
 
-def _find_block(rows: DataFrame, ids: list[str], index: PassageIndex) -> DataFrame:
+def _find_block(rows: DataFrame, ids: list[str | None], index: PassageIndex) -> DataFrame:
     """``rows`` (with a last column ``text``) with the passages of one benchmark block."""
     shared = rows.sparkSession.sparkContext.broadcast((ids, index))
     kept = [f for f in rows.schema.fields if f.name != "text"]
@@ -127,7 +127,8 @@ def _find_block(rows: DataFrame, ids: list[str], index: PassageIndex) -> DataFra
                     spans[text] = [{"start": a, "end": b}
                                    for a, b in zip(edges[::2], edges[1::2])]
                 for text, item in zip(texts.tolist(), items.tolist()):
-                    names[text].append(ids[item])
+                    if ids[item] is not None:
+                        names[text].append(ids[item])
                 yield pa.RecordBatch.from_arrays(
                     [*(column[first:last] for column in batch.columns[:-1]),
                      pa.array(np.diff(firsts), pa.int64()), pa.array(spans, span_type),
@@ -163,10 +164,11 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window:
 
     Returns one row per row of ``documents``: doc_id, n_words, spans (found word ranges, numbered
     from 0, end exclusive, disjoint and in order) and items (ids of the items found, as distinct
-    strings in order). Null texts have no words; items without words or without an id are not
-    searched for. With an empty benchmark nothing is found. Other columns are ignored.
+    strings in order). Null texts have no words; items without words are not searched for. Items
+    without an id count for spans, and are left out of items. With an empty benchmark nothing is
+    found. Other columns are ignored.
     """
-    items = benchmark.where("item_id is not null and length(text) > 0") \
+    items = benchmark.where("length(text) > 0") \
         .select(F.col("item_id").cast("string").alias("item_id"), "text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-size // block_bytes) or 1
