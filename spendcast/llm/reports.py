@@ -46,13 +46,15 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Write all pages to a WARC archive that stores equal payloads once, and list what it holds."""
+    """Write all pages to a WARC archive that stores equal payloads once, and list its restored
+    records."""
     pages = read_table(spark, folder, "pages")
     archive = new_folder(pages, "archive")
     write_archive(pages, archive)
     refers_to = F.regexp_extract(header_field("WARC-Refers-To"), "^<urn:page:(-?[0-9]+)>$", 1)
     return read_archive(spark, archive).select(
-        "page_id", "payload_bytes", F.col("payload_sha1").alias("payload_digest"),
+        "page_id", F.octet_length("payload").cast("long").alias("payload_bytes"),
+        F.sha1("payload").alias("payload_digest"),
         header_field("WARC-Type").alias("record_type"), refers_to.cast("long").alias("refers_to"))
 
 
