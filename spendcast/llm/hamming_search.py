@@ -1,6 +1,6 @@
 """Exact nearest binary codes by multi-index hashing with growing radii.
 
-A 64-bit code is cut into segments. Two codes that differ in at most m * (r + 1) - 1 bits differ in
+A code of one or more 64-bit words is cut into segments. Two codes that differ in at most m * (r + 1) - 1 bits differ in
 at most r bits in one of their m segments, so looking up all segment values within radius r finds
 every code up to that distance. The radius grows until this covers the k-th nearest code found
 (Norouzi et al., "Fast Search in Hamming Space with Multi-Index Hashing", 2012).
@@ -15,8 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SEGMENTS, SEGMENT_BITS = 8, 8
-# Codes that one task searches at most, and queries that it looks up in them.
+WORD_BITS, SEGMENT_BITS = 64, 8
+# Words of codes that one task searches at most, and queries that it looks up in them.
 BLOCK_CODES, BLOCK_QUERIES = 1 << 18, 1 << 14
 # Blocks of codes at least. Each gives k candidates for every query, so more cost more.
 LEAST_BLOCKS = 8
@@ -26,11 +26,22 @@ MASKS = [np.array([sum(1 << bit for bit in bits)
 
 
 def sign_code(vector: Column) -> Column:
-    """The signs of a vector's first 64 values as a 64-bit code; null for a null or empty vector."""
-    code = F.aggregate(F.slice(vector, 1, SEGMENTS * SEGMENT_BITS), F.lit(0).cast("long"),
-                       lambda code, x: F.shiftleft(code, 1).bitwiseOR(
-                           F.when(x > 0, 1).otherwise(0).cast("long")))
-    return F.when(F.size(vector) > 0, code)
+    """The signs of a vector's values as an array of 64-bit words; null for a null or empty vector."""
+    def word(start: Column) -> Column:
+        return F.aggregate(F.slice(vector, start, WORD_BITS), F.lit(0).cast("long"),
+                           lambda code, x: F.shiftleft(code, 1).bitwiseOR(
+                               F.when(x > 0, 1).otherwise(0).cast("long")))
+
+    starts = F.sequence(F.lit(1), F.greatest(F.size(vector), F.lit(1)), F.lit(WORD_BITS))
+    return F.when(F.size(vector) > 0, F.transform(starts, word))
+
+
+def _matrix(codes: pd.Series, width: int) -> np.ndarray:
+    """Codes as rows of ``width`` words; shorter ones end in zeros."""
+    sizes = codes.map(len).to_numpy()
+    found = np.zeros((len(codes), width), dtype=np.int64)
+    found[np.arange(width) < sizes[:, None]] = np.concatenate(codes.to_list())
+    return found.view(np.uint64)
 
 
 class SegmentIndex:
@@ -45,7 +56,7 @@ class SegmentIndex:
 
     @staticmethod
     def segments(codes: np.ndarray) -> np.ndarray:
-        return codes.view(np.uint8).reshape(-1, SEGMENTS).T.astype(np.int64)
+        return codes.view(np.uint8).T.astype(np.int64)
 
     def nearest(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(query number, code number, distance) of the k nearest codes, ties by least id."""
@@ -64,13 +75,13 @@ class SegmentIndex:
                                        order[at]], axis=1))
             keys = np.unique(np.concatenate(pairs) @ np.array([len(self.codes), 1]))
             query, code = np.divmod(keys, len(self.codes))
-            distance = np.bitwise_count(queries[query] ^ self.codes[code]).astype(np.int64)
+            distance = np.bitwise_count(queries[query] ^ self.codes[code]).sum(axis=1, dtype=np.int64)
             order = np.lexsort((self.least_ids[code], distance, query))
             query, code, distance = query[order], code[order], distance[order]
             rank = np.arange(len(query)) - np.searchsorted(query, query)
             best = rank < k
             query, code, distance, rank = query[best], code[best], distance[best], rank[best]
-            covered = SEGMENTS * (radius + 1) - 1
+            covered = len(segments) * (radius + 1) - 1
             done = query[(rank == k - 1) & (distance <= covered)]
             ends = np.isin(query, done) if radius < SEGMENT_BITS else np.ones(len(query), bool)
             results.append(np.stack([query[ends], code[ends], distance[ends]], axis=1))
@@ -85,7 +96,7 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10, step: int =
                   block_codes: int = BLOCK_CODES, block_queries: int = BLOCK_QUERIES) -> DataFrame:
     """The ``k`` rows of ``codes`` nearest to each row of ``queries`` in Hamming distance.
 
-    Both tables have vec_id and code (long). Returns query_id, vec_id, distance and rank (from 1),
+    Both tables have vec_id and code (array of long; missing words count as zeros). Returns query_id, vec_id, distance and rank (from 1),
     nearest first and ties by vec_id. A query that is itself among ``codes`` finds itself. Rows with a
     null id or code take no part; with fewer than ``k`` codes each query gets all of them; empty
     tables give no rows. Equal codes are searched once, whatever their number.
@@ -99,8 +110,11 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10, step: int =
     known = first_ids.where("place = 1").select("code", F.col("vec_id").alias("least_id"))
     asked = queries.select("query").distinct()
     # Every block of codes meets every block of queries in one task.
-    n_codes, n_queries = known.count(), asked.count()
-    parts = max(LEAST_BLOCKS, -(-n_codes // block_codes))
+    (n_codes, longest), (n_queries, longest_query) = (
+        rows.agg(F.count("*"), F.max(F.size(name))).first()
+        for rows, name in ((known, "code"), (asked, "query")))
+    width = max(longest or 1, longest_query or 1)
+    parts = max(LEAST_BLOCKS, -(-n_codes * width // block_codes))
     tiles = max(-(-n_queries // block_queries), 1)
     spread = known.select(F.pmod(F.xxhash64("code"), F.lit(parts)).alias("part"),
                           F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))).alias("tile"),
@@ -113,25 +127,22 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10, step: int =
     def search(block: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(block) and len(asked):
-            block = block.sort_values("code")
-            index = SegmentIndex(block["code"].to_numpy(np.int64).view(np.uint64),
-                                 block["least_id"].to_numpy())
-            values = np.sort(asked["query"].to_numpy(np.int64))
+            index = SegmentIndex(_matrix(block["code"], width), block["least_id"].to_numpy())
+            values = _matrix(asked["query"], width)
             for start in range(0, len(values), step):
-                part = values[start:start + step]
-                query, code, distance = index.nearest(part.view(np.uint64), k)
-                found.append(pd.DataFrame({"query": part[query],
-                                           "code": index.codes[code].view(np.int64),
+                query, code, distance = index.nearest(values[start:start + step], k)
+                found.append(pd.DataFrame({"query": asked["query"].to_numpy()[start + query],
+                                           "code": block["code"].to_numpy()[code],
                                            "distance": distance}))
         return pd.concat(found) if found else pd.DataFrame(
-            {"query": [], "code": [], "distance": []}, dtype="int64")
+            {"query": [], "code": [], "distance": []}, dtype="object")
 
     # A fixed number of tasks: blocks are small in bytes but costly to search, so they must not be
     # merged by their size.
     tasks = 2 * parts * tiles
     near = spread.repartition(tasks, "part", "tile").groupBy("part", "tile") \
         .cogroup(sent.repartition(tasks, "part", "tile").groupBy("part", "tile")) \
-        .applyInPandas(search, "query long, code long, distance long")
+        .applyInPandas(search, "query array<long>, code array<long>, distance long")
     rank = F.row_number().over(Window.partitionBy("query").orderBy("distance", "vec_id"))
     best = near.join(first_ids.select("code", "vec_id"), "code").withColumn("rank", rank) \
         .where(F.col("rank") <= k)

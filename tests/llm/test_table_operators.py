@@ -99,6 +99,20 @@ def test_nearest_codes_equal_brute_force(spark):
     assert nearest_codes(codes.limit(0), codes, k=7).count() == 0
 
 
+def test_nearest_codes_use_all_values_of_wide_vectors(spark):
+    vectors = np.random.default_rng(2).normal(size=(200, 150))
+    vectors[:, :64] = 1  # alike in the first word
+    codes = spark.createDataFrame([(k, x.tolist()) for k, x in enumerate(vectors)],
+                                  "vec_id long, embedding array<double>") \
+        .select("vec_id", sign_code(F.col("embedding")).alias("code"))
+    found = nearest_codes(codes, codes.where("vec_id % 40 = 0"), k=5).collect()
+    for query in range(0, 200, 40):
+        distance = ((vectors > 0) != (vectors[query] > 0)).sum(axis=1)
+        expected = np.lexsort((np.arange(200), distance))[:5]
+        assert sorted((x.rank, x.vec_id, x.distance) for x in found if x.query_id == query) == [
+            (k + 1, x, distance[x]) for k, x in enumerate(expected)]
+
+
 def test_fair_order_is_always_within_one_block():
     weights = {"a": 7, "b": 3, "c": 3, "d": 1, "e": 11}
     slots, total = fair_order(weights), sum(weights.values())
