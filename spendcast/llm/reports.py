@@ -15,6 +15,7 @@ from spendcast.llm.hamming_search import nearest_codes, sign_code
 from spendcast.llm.kd_shards import kd_shards
 from spendcast.llm.language_id import fit_language_network, identified_language
 from spendcast.llm.ngram_join import ngram_components
+from spendcast.llm.periodic_runs import periodic_runs
 from spendcast.llm.sampling import id_remainder
 from spendcast.llm.secret_scan import secrets_in
 from spendcast.llm.source_mixing import mix_sources
@@ -141,3 +142,27 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Order all documents so that every stretch has its sources in the wanted proportions."""
     return mix_sources(read_table(spark, folder, "documents"))
+
+
+def repeated_phrases(documents: DataFrame) -> DataFrame:
+    """For every document (doc_id, text), its longest stretch that repeats a phrase four times or
+    more, and digests of all such stretches and of the text without the repeats.
+
+    Of stretches equally long the first comes first, then the one with the shortest phrase. Null and
+    empty texts have none, and digests of nothing. Repeated rows are kept.
+    """
+    found = documents.select("doc_id", periodic_runs(F.col("text")).alias("found")) \
+        .select("doc_id", "found.runs", "found.collapsed")
+    longest = F.array_max(F.transform("runs", lambda x: F.struct(
+        x["length"].alias("length"), (-x["start"]).alias("start"), (-x["period"]).alias("period"))))
+    lines = F.array_join(F.transform("runs", lambda x: F.concat(
+        x["start"].cast("string"), F.lit(","), x["length"].cast("string"), F.lit(","),
+        x["period"].cast("string"), F.lit("\n"))), "")
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), longest.alias("longest"),
+        F.sha2(lines.cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256")) \
+        .select("doc_id", "n_runs", (-F.col("longest.start")).alias("start"), "longest.length",
+                (-F.col("longest.period")).alias("period"),
+                F.expr("(1000 * longest.length) div -longest.period").alias("exponent_milli"),
+                "runs_sha256", "collapsed_sha256")
