@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendcast.llm.class_language_model import class_model_scores, fit_class_model
 from spendcast.llm.compression_quality import fit_compression_model, quality_score
 from spendcast.llm.decontamination import find_benchmark_passages
 from spendcast.llm.hamming_search import nearest_codes, sign_code
@@ -144,6 +145,16 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return mix_sources(read_table(spark, folder, "documents"))
 
 
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with a class-based language model learned from six sevenths of them."""
+    documents = read_table(spark, folder, "documents")
+    held_out = F.coalesce(id_remainder(F.col("doc_id"), 7) == 2, F.lit(False))
+    model = fit_class_model(documents.where(~held_out))
+    return class_model_scores(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score", "perplexity")
+
+
 def repeated_phrases(documents: DataFrame) -> DataFrame:
     """For every document (doc_id, text), its longest stretch that repeats a phrase four times or
     more, and digests of all such stretches and of the text without the repeats.

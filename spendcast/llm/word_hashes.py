@@ -81,6 +81,19 @@ def slices(bounds: np.ndarray, limit: int = SLICE_BYTES) -> list[tuple[int, int]
     return found
 
 
+def word_places(data: np.ndarray, bounds: np.ndarray,
+                word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First byte of every word of the lower-cased texts in order, and the byte after its last."""
+    inside = word_bytes[data]
+    begins, ends = inside.copy(), inside.copy()
+    begins[1:] &= ~inside[:-1]
+    ends[:-1] &= ~inside[1:]
+    edges = bounds[(bounds > 0) & (bounds < len(data))]
+    begins[edges] = inside[edges]
+    ends[edges - 1] = inside[edges - 1]
+    return np.flatnonzero(begins), np.flatnonzero(ends) + 1
+
+
 def word_hashes(data: np.ndarray, bounds: np.ndarray,
                 word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word of the texts in order, and the number of the first word of each text.
@@ -90,14 +103,7 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray,
     if not len(data):
         return np.zeros(0, dtype=np.uint64), np.zeros(len(bounds), dtype=np.int64)
     data = LOWER[data]
-    inside = word_bytes[data]
-    begins, ends = inside.copy(), inside.copy()
-    begins[1:] &= ~inside[:-1]
-    ends[:-1] &= ~inside[1:]
-    edges = bounds[(bounds > 0) & (bounds < len(data))]
-    begins[edges] = inside[edges]
-    ends[edges - 1] = inside[edges - 1]
-    starts, stops = np.flatnonzero(begins), np.flatnonzero(ends) + 1
+    starts, stops = word_places(data, bounds, word_bytes)
     hashes = np.empty(len(starts), dtype=np.uint64)
     first = 0
     while first < len(starts):
