@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import json
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendcast.operators.ordered import DEFAULT_BUCKET_WIDTH, greatest_before, offset_bucket
@@ -66,6 +64,40 @@ def covered_ranges(commits: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH)
         .withColumnRenamed("range_start", "start_offset")
 
 
+def received_ranges(messages: DataFrame, earlier: DataFrame,
+                    bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """topic, partition, start_offset, end_offset, n_rows: ``earlier`` ranges of the same columns and
+    the offsets of ``messages``, merged. ``n_rows`` counts messages, repeated ones as often as they
+    come."""
+    bucket = offset_bucket(F.col("offset"), bucket_width)
+    place = F.row_number().over(Window.partitionBy(*PARTITION_KEY, "bucket").orderBy("offset"))
+    found = messages.groupBy(*PARTITION_KEY, "offset").agg(F.count("*").alias("n_rows")) \
+        .withColumn("bucket", bucket).withColumn("run", F.col("offset") - place) \
+        .groupBy(*PARTITION_KEY, "bucket", "run").agg(
+            F.min("offset").alias("start_offset"), (F.max("offset") + 1).alias("end_offset"),
+            F.sum("n_rows").alias("n_rows"))
+    ranges = found.select(earlier.columns).unionAll(earlier)
+    # These windows hold ranges, not messages: one per bucket, and more only where offsets are missing.
+    ordered = Window.partitionBy(*PARTITION_KEY).orderBy("start_offset", "end_offset")
+    reach = F.max("end_offset").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(F.col("start_offset") > F.col("reach"), F.lit(True)).cast("int")
+    return ranges.withColumn("reach", reach) \
+        .withColumn("number", F.sum(opens).over(ordered.rowsBetween(Window.unboundedPreceding, 0))) \
+        .groupBy(*PARTITION_KEY, "number").agg(
+            F.min("start_offset").alias("start_offset"), F.max("end_offset").alias("end_offset"),
+            F.sum("n_rows").alias("n_rows")).drop("number")
+
+
+def unreceived(messages: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Messages at offsets in none of ``ranges``, of which only the parts near the messages are used."""
+    spans = messages.groupBy(*PARTITION_KEY).agg(F.min("offset").alias("low"),
+                                                 (F.max("offset") + 1).alias("high"))
+    near = ranges.join(spans, PARTITION_KEY).select(
+        *PARTITION_KEY, F.greatest("start_offset", "low").alias("start_offset"),
+        F.least("end_offset", "high").alias("end_offset")).where("start_offset < end_offset")
+    return uncommitted(messages, near)
+
+
 def uncommitted(messages: DataFrame, ranges: DataFrame,
                 bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """Messages whose offset lies in no committed range of their topic partition.
@@ -105,18 +137,30 @@ def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
         "last_commit_at")
 
 
-def starting_offsets_json(ranges: DataFrame, log: DataFrame) -> str:
-    """Kafka ``startingOffsets`` JSON: per partition, the first offset not already committed.
+def restart_plan(messages: DataFrame, commits: DataFrame) -> DataFrame:
+    """topic, partition, starting_offset, n_skipped, n_reread, n_new per partition of the log.
 
-    Collects one small row per topic partition. Messages after that offset that a later range
-    covers are removed by ``uncommitted``.
+    A restarted job begins at ``starting_offset``, the first offset that no commit covers, or past the
+    last one. The counts are of distinct offsets: before it, after it but committed nevertheless, and
+    not committed.
     """
-    first = log.groupBy(*PARTITION_KEY).agg(F.min("offset").alias("first_offset"))
-    head = ranges.join(first, PARTITION_KEY).where(
-        (F.col("start_offset") <= F.col("first_offset")) & (F.col("end_offset") > F.col("first_offset")))
-    start = first.join(head.select(*PARTITION_KEY, "end_offset"), PARTITION_KEY, "left").select(
-        *PARTITION_KEY, F.coalesce("end_offset", "first_offset").alias("start"))
-    out: dict[str, dict[str, int]] = {}
-    for r in start.collect():
-        out.setdefault(r["topic"], {})[str(r["partition"])] = int(r["start"])
-    return json.dumps(out)
+    offsets = messages.select(*PARTITION_KEY, "offset").distinct()
+    new = uncommitted(offsets, covered_ranges(commits)).groupBy(*PARTITION_KEY).agg(
+        F.min("offset").alias("first_new"), F.count("*").alias("n_new"))
+    ends = offsets.groupBy(*PARTITION_KEY).agg((F.max("offset") + 1).alias("end_offset"))
+    starts = ends.join(new, PARTITION_KEY, "left").select(
+        *PARTITION_KEY, F.coalesce("first_new", "end_offset").alias("starting_offset"),
+        F.coalesce("n_new", F.lit(0)).alias("n_new"))
+    below = F.col("offset") < F.col("starting_offset")
+    return offsets.join(starts, PARTITION_KEY).groupBy(*PARTITION_KEY, "starting_offset", "n_new") \
+        .agg(F.count_if(below).alias("n_skipped"), F.count_if(~below).alias("n_read")) \
+        .select(*PARTITION_KEY, "starting_offset", "n_skipped",
+                (F.col("n_read") - F.col("n_new")).alias("n_reread"), "n_new")
+
+
+def starting_offsets(plan: DataFrame) -> dict[str, dict[int, int]]:
+    """The first offset to read by topic and partition, from one row per partition."""
+    found: dict[str, dict[int, int]] = {}
+    for x in plan.select(*PARTITION_KEY, "starting_offset").collect():
+        found.setdefault(x["topic"], {})[x["partition"]] = x["starting_offset"]
+    return found

@@ -96,6 +96,34 @@ def replay_exports_round_trip(spark: SparkSession, folder: str) -> DataFrame:
                                               F.sum("kept").alias("n_archived"))
 
 
+def topic_of_files(spark: SparkSession, folder: str, path: str, batches: int) -> tuple[Topic, int]:
+    """The messages as a topic of several files, and the files that make one of ``batches``."""
+    topic = Topic.files(path)
+    per_batch = max(2, int(spark.conf.get("spark.sql.shuffle.partitions")) // batches)
+    write_messages(read_table(spark, folder, "web_messages").repartition(per_batch * batches), topic)
+    return topic, per_batch
+
+
+def received_offset_ranges(spark: SparkSession, folder: str, batches: int = 3) -> DataFrame:
+    """topic, partition, first_offset, end_offset, n_missing_before, n_replayed: what an ingest in
+    several micro-batches has received, as ranges of offsets without a gap.
+
+    The same ranges keep replayed messages out of the archive. ``n_missing_before`` counts the offsets
+    lost between two ranges of a partition.
+    """
+    root = new_work_dir(spark, "received")
+    topic, per_batch = topic_of_files(spark, folder, f"{root}/messages", batches)
+    paths = jobs.IngestPaths.under(root)
+    queries = jobs.start_ingest(spark, topic, paths, jobs.StreamOptions(max_per_trigger=per_batch))
+    sinks.supervise(queries)
+    found = sinks.last_received(spark, queries[0], f"{paths.checkpoints}/ingest")
+    before = F.lag("end_offset").over(Window.partitionBy("topic", "partition").orderBy("start_offset"))
+    return found.select(
+        "topic", "partition", F.col("start_offset").alias("first_offset"), "end_offset",
+        (F.col("start_offset") - before).alias("n_missing_before"),
+        (F.col("n_rows") - (F.col("end_offset") - F.col("start_offset"))).alias("n_replayed"))
+
+
 def stream_restart_equivalence(spark: SparkSession, folder: str, batches: int = 2) -> DataFrame:
     """topic, partition, n_uninterrupted, n_restarted, n_before_stop, n_differing: the archive of an
     ingest that stopped after ``batches`` micro-batches and was restarted, next to that of one
@@ -105,10 +133,7 @@ def stream_restart_equivalence(spark: SparkSession, folder: str, batches: int =
     that.
     """
     root = new_work_dir(spark, "ingest_restart")
-    topic = Topic.files(f"{root}/messages")
-    per_batch = max(2, int(spark.conf.get("spark.sql.shuffle.partitions")) // (batches + 2))
-    write_messages(read_table(spark, folder, "web_messages").repartition(per_batch * (batches + 2)),
-                   topic)
+    topic, per_batch = topic_of_files(spark, folder, f"{root}/messages", batches + 2)
     through, restarted = (jobs.IngestPaths.under(f"{root}/{x}") for x in ("through", "restarted"))
     options = jobs.StreamOptions(max_per_trigger=per_batch)
     sinks.supervise(jobs.start_ingest(spark, topic, through, options))

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from spendcast.operators.features import RegressionSpec
 from spendcast.operators.linear_model import load_model
-from spendcast.operators.offsets import covered_ranges
+from spendcast.operators.offsets import covered_ranges, restart_plan, starting_offsets
 from spendcast.operators.regression import PipelineScorer
 from spendcast.plans.message_reports import message_topic
 from spendcast.plans.training import train_and_evaluate
@@ -47,17 +47,42 @@ def ingest_partitioned_by_day(spark: SparkSession, folder: str) -> DataFrame:
 
 def _resumed(spark: SparkSession, folder: str, name: str, score: bool) -> jobs.IngestPaths:
     paths = _ingest_paths(spark, name)
-    ranges = covered_ranges(read_table(spark, folder, "ingest_commits"))
-    topic = message_topic(folder)
-    if score:
-        queries = jobs.start_ingest_and_score(spark, topic, _model(spark, folder), paths,
-                                              committed_ranges=ranges)
-    else:
-        queries = jobs.start_ingest(spark, topic, paths, committed_ranges=ranges)
-    sinks.supervise(queries)
+    commits = read_table(spark, folder, "ingest_commits")
+    plan = restart_plan(read_table(spark, folder, "web_messages"), commits)
+    _resume(spark, folder, paths, commits, plan, _model(spark, folder) if score else None)
     return paths
 
 
+def _resume(spark: SparkSession, folder: str, paths: jobs.IngestPaths, commits: DataFrame,
+            plan: DataFrame, model=None) -> None:
+    """Append what ``commits`` don't cover, reading the topic from the offsets of ``plan`` on."""
+    topic, ranges = message_topic(folder), covered_ranges(commits).persist()
+    options = jobs.StreamOptions(starting_offsets=starting_offsets(plan))
+    if model is None:
+        queries = jobs.start_ingest(spark, topic, paths, options, committed_ranges=ranges)
+    else:
+        queries = jobs.start_ingest_and_score(spark, topic, model, paths, options,
+                                              committed_ranges=ranges)
+    try:
+        sinks.supervise(queries)
+    finally:
+        ranges.unpersist()
+
+
+def resume_from_stored_offsets(spark: SparkSession, folder: str,
+                               paths: jobs.IngestPaths | None = None) -> DataFrame:
+    """topic, partition, starting_offset, n_skipped, n_reread, n_new: where a restarted ingest begins
+    to read each partition, and how many offsets that saves or reads again.
+
+    The new messages are appended to the archive in ``paths`` (a new one by default).
+    """
+    commits = read_table(spark, folder, "ingest_commits")
+    plan = restart_plan(read_table(spark, folder, "web_messages"), commits)
+    plan = spark.createDataFrame(plan.collect(), plan.schema)  # a row per topic partition
+    _resume(spark, folder, paths or _ingest_paths(spark, "resume_offsets"), commits, plan)
+    return plan
+
+
 def resume_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Rows a restart appends: valid messages at offsets the stopped run did not commit."""
     paths = _resumed(spark, folder, "resume_ingest", score=False)

@@ -7,10 +7,11 @@ replayed without a broker; Kafka needs the spark-sql-kafka package on the classp
 
 from __future__ import annotations
 
+import json
 import os
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendcast.schema import ENVELOPE_SCHEMA, MESSAGE_KEY
@@ -44,15 +45,20 @@ class Topic:
 
 
 def read_messages(spark: SparkSession, topic: Topic, stream: bool = False,
-                  starting_offsets: str = "earliest", max_per_trigger: int | None = None,
+                  starting_offsets: str | dict[str, dict[int, int]] = "earliest",
+                  max_per_trigger: int | None = None,
                   ) -> DataFrame:
     """Envelope rows of ``topic``, as a batch table or an unbounded stream.
 
     Streams start from the earliest offset by default, so a first run does not skip messages
-    already on the topic. ``max_per_trigger`` caps offsets (Kafka) or files (message files) per
+    already on the topic. ``starting_offsets`` can also give the first offset to read by topic and
+    partition; partitions that it doesn't name are read from their beginning (Kafka wants all
+    named). Message files are filtered by it at the scan. ``max_per_trigger`` caps offsets (Kafka) or files (message files) per
     micro-batch; parallelism follows the topic's partitions or files.
     """
     if topic.is_kafka:
+        if isinstance(starting_offsets, dict):
+            starting_offsets = json.dumps(starting_offsets)
         reader = spark.readStream if stream else spark.read
         reader = (reader.format("kafka")
                   .option("kafka.bootstrap.servers", topic.bootstrap_servers)
@@ -72,9 +78,22 @@ def read_messages(spark: SparkSession, topic: Topic, stream: bool = False,
         reader = reader.option("maxFilesPerTrigger", max_per_trigger)
     df = reader.parquet(_stream_path(topic.path) if stream else topic.path) \
         .select(*ENVELOPE_SCHEMA.fieldNames())
+    if isinstance(starting_offsets, dict):
+        df = df.where(_from_offsets(starting_offsets))
     return df if topic.name is None else df.where(F.col("topic") == topic.name)
 
 
+def _from_offsets(first: dict[str, dict[int, int]]) -> Column:
+    """Offsets to read, in a form that reaches the Parquet scan."""
+    wanted = ~F.col("topic").isin(*first)
+    for name, partitions in first.items():
+        for partition, offset in partitions.items():
+            wanted |= (F.col("topic") == name) & (F.col("partition") == partition) \
+                & (F.col("offset") >= offset)
+        wanted |= (F.col("topic") == name) & ~F.col("partition").isin(*partitions)
+    return wanted
+
+
 def _stream_path(path: str) -> str:
     """A file stream source lists a folder or a glob; a single local file becomes a glob
     that matches only itself."""

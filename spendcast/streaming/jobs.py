@@ -8,7 +8,7 @@ same checkpoints resumes where it stopped and adds only new messages.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,11 +53,13 @@ WINDOW_COUNTS_SCHEMA = StructType().add("topic", "string").add("window_start", "
 class StreamOptions:
     """How a stream job reads the topic and drops replayed envelope rows.
 
-    ``dedupe`` is ``"state"`` (exact: every key seen is kept in the state store), ``"horizon"``
+    ``dedupe`` is ``"ranges"`` (exact, for jobs that write archives: the offsets received are kept as
+    merged ranges), ``"state"`` (exact: every key seen is kept in the state store), ``"horizon"``
     (keys are kept only until the event-time watermark passes them by ``dedupe_horizon``, so
     state stays bounded; a replay older than that is archived again), or ``"none"`` (for a
     source whose offsets are unique by construction, such as Kafka read through checkpoints). By
-    default it is ``"none"`` for Kafka and ``"state"`` for message files.
+    default it is ``"none"`` for Kafka; for message files it is ``"ranges"`` in jobs that write
+    archives and ``"state"`` in others.
 
     ``schemas`` are the Avro schemas of the messages, newest first. ``on_invalid`` says what becomes
     of a message that fits none: ``"reject"`` sets it aside with a reason, ``"fail"`` fails the job.
@@ -68,7 +70,7 @@ class StreamOptions:
     available_now: bool = True
     processing_time: str | None = None
     max_per_trigger: int | None = None
-    starting_offsets: str = "earliest"
+    starting_offsets: str | dict[str, dict[int, int]] = "earliest"
     dedupe: str | None = None
     dedupe_horizon: str = "7 days"
     schemas: tuple[str, ...] = (RECORD_AVRO_SCHEMA,)
@@ -103,7 +105,12 @@ def decoded_stream(spark: SparkSession, topic: Topic, options: StreamOptions,
             .repartition(*KEY).dropDuplicatesWithinWatermark(KEY)
     elif dedupe != "none":
         raise ValueError(f"unknown dedupe mode {dedupe!r}")
-    decoded = decode_records(stream, schemas=options.schemas)
+    return decoded_messages(stream, options)
+
+
+def decoded_messages(messages: DataFrame, options: StreamOptions) -> DataFrame:
+    """Messages with ``outcome`` and the decoded fields, or an error if one has to fail the job."""
+    decoded = decode_records(messages, schemas=options.schemas)
     if options.on_invalid == "fail":
         place = F.concat_ws(" ", *KEY)
         error = F.raise_error(F.concat(F.lit(f"{UNDECODABLE}: "), place, F.lit(" "), "outcome"))
@@ -114,6 +121,26 @@ def decoded_stream(spark: SparkSession, topic: Topic, options: StreamOptions,
     return decoded
 
 
+def archived_stream(spark: SparkSession, topic: Topic, outputs: list[sinks.Output], checkpoint: str,
+                    options: StreamOptions, committed_ranges: DataFrame | None = None
+                    ) -> StreamingQuery:
+    """Write the decoded messages of the topic, each once, to ``outputs``.
+
+    ``committed_ranges`` are offsets that an earlier run has done.
+    """
+    sink = dict(available_now=options.available_now, processing_time=options.processing_time,
+                stop_before=options.stop_before)
+    if (options.dedupe or ("none" if topic.is_kafka else "ranges")) != "ranges":
+        decoded = decoded_stream(spark, topic, options, committed_ranges)
+        return sinks.archive_all(decoded, outputs, checkpoint, **sink)
+    done = None if committed_ranges is None else committed_ranges.withColumn(
+        "n_rows", F.col("end_offset") - F.col("start_offset"))
+    stream = read_messages(spark, topic, stream=True, starting_offsets=options.starting_offsets,
+                           max_per_trigger=options.max_per_trigger)
+    return sinks.archive_all(stream, outputs, checkpoint, once=True, received=done,
+                             prepare=lambda batch: decoded_messages(batch, options), **sink)
+
+
 def valid(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("outcome").isin(*VALID_OUTCOMES))
 
@@ -146,7 +173,6 @@ def start_ingest(spark: SparkSession, topic: Topic, paths: IngestPaths,
     Both come from one pass over the topic. With ``partition_by_day`` the archive adds the message timestamp and its UTC date and is
     partitioned by that date, so readers of a day range only list and scan those folders.
     """
-    decoded = decoded_stream(spark, topic, options, committed_ranges)
     cols = options.archive_schema.fieldNames()
     partition_by: tuple[str, ...] = ()
     if partition_by_day:
@@ -154,10 +180,8 @@ def start_ingest(spark: SparkSession, topic: Topic, paths: IngestPaths,
         partition_by = ("event_date",)
     outputs = [sinks.Output(paths.archive, lambda batch: valid(batch).select(*cols), partition_by),
                sinks.Output(paths.quarantine, invalid)]
-    return [sinks.archive_all(decoded, outputs, f"{paths.checkpoints}/ingest",
-                              available_now=options.available_now,
-                              processing_time=options.processing_time,
-                              stop_before=options.stop_before)]
+    return [archived_stream(spark, topic, outputs, f"{paths.checkpoints}/ingest", options,
+                            committed_ranges)]
 
 
 def start_ingest_and_score(spark: SparkSession, topic: Topic, model: LinearModel | PipelineScorer,
@@ -170,15 +194,13 @@ def start_ingest_and_score(spark: SparkSession, topic: Topic, model: LinearModel
     micro-batch scores with the same model.
     """
     queries = start_ingest(spark, topic, paths, options, committed_ranges=committed_ranges)
-    decoded = valid(decoded_stream(spark, topic, options, committed_ranges))
     outputs = [
-        sinks.Output(paths.predictions, lambda batch: model.score(batch)[0].select(
+        sinks.Output(paths.predictions, lambda batch: model.score(valid(batch))[0].select(
             *KEY, "email", "address", "prediction")),
-        sinks.Output(paths.unscorable, lambda batch: model.score(batch)[1].select(
+        sinks.Output(paths.unscorable, lambda batch: model.score(valid(batch))[1].select(
             *KEY, "address", "reason"))]
-    queries.append(sinks.archive_all(decoded, outputs, f"{paths.checkpoints}/scores",
-                                     available_now=options.available_now,
-                                     processing_time=options.processing_time))
+    queries.append(archived_stream(spark, topic, outputs, f"{paths.checkpoints}/scores",
+                                   replace(options, stop_before=None), committed_ranges))
     return queries
 
 

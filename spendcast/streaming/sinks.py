@@ -7,10 +7,10 @@ runs with different checkpoints apart, so a new run adds to what earlier ones ar
 
 from __future__ import annotations
 
-import hashlib
 import json
 import sys
 from collections.abc import Callable
+from concurrent.futures import Future
 from dataclasses import dataclass
 
 from pyarrow import fs
@@ -20,9 +20,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from spendcast.operators.offsets import received_ranges, unreceived
+
 BATCH_COLUMN = "batch"
 RUN_COLUMN = "run"
 STOPPED = "stopped before micro-batch"
+RANGES = StructType().add("topic", "string").add("partition", "integer") \
+    .add("start_offset", "long").add("end_offset", "long").add("n_rows", "long")
 
 
 def _trigger(writer, available_now: bool, processing_time: str | None):
@@ -52,27 +56,46 @@ def archive(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
 
 def archive_all(stream: DataFrame, outputs: list[Output], checkpoint: str, fmt: str = "parquet",
                 available_now: bool = True, processing_time: str | None = None,
-                name: str | None = None, stop_before: int | None = None) -> StreamingQuery:
+                name: str | None = None, stop_before: int | None = None,
+                once: bool = False, received: DataFrame | None = None,
+                prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch) -> StreamingQuery:
     """Append each micro-batch to file archives (Parquet by default; ORC, JSON or CSV too).
 
-    A batch goes to a folder named by the run (its checkpoint) and the batch id. A run resumed with
-    a new checkpoint numbers its batches from 0 again, in a run folder of its own. Read an archive
+    A batch goes to a folder named by the run and the batch id. The run is the id that Spark keeps in
+    the checkpoint, so a restart goes on with its folder, while a job whose checkpoint is new, or was
+    lost, numbers its batches from 0 again in a folder of its own. Read an archive
     with ``read_archive``. With several outputs, a batch is computed once and kept until all are
-    written. The query fails with ``STOPPED`` when it comes to the batch ``stop_before``; a restart
+    written. ``prepare`` is applied to it first. The query fails with ``STOPPED`` when it comes to the batch ``stop_before``; a restart
     on the same checkpoint goes on with that batch.
+
+    With ``once``, each offset of a stream of messages is passed on once, and none that lies in the
+    ranges ``received`` before (see ``offsets.received_ranges``). The ranges grow by every batch and
+    are stored in the checkpoint, so replays are dropped across batches and restarts; without gaps in
+    the topic, that is one row per partition, however many messages came.
     """
-    run = f"r{hashlib.md5(checkpoint.encode()).hexdigest()[:12]}"
+    run: Future[str] = Future()  # known once the query has started
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         if batch_id == stop_before:
             raise RuntimeError(f"{STOPPED} {batch_id}")
+        ranges = None
+        if once:
+            spark, known = batch.sparkSession, received
+            if batch_id:
+                known = spark.read.schema(RANGES).parquet(_ranges(checkpoint, batch_id - 1))
+            ranges = received_ranges(batch, spark.createDataFrame([], RANGES) if known is None
+                                     else known.select(*RANGES.fieldNames()))
+            batch = (batch if known is None else unreceived(batch, known)).distinct()
+        batch = prepare(batch)
         if len(outputs) > 1:
             batch.persist()
         try:
             for output in outputs:
                 output.rows(batch).write.format(fmt).mode("overwrite") \
                     .partitionBy(*output.partition_by) \
-                    .save(f"{output.path}/{RUN_COLUMN}={run}/{BATCH_COLUMN}={batch_id}")
+                    .save(f"{output.path}/{RUN_COLUMN}={run.result()}/{BATCH_COLUMN}={batch_id}")
+            if ranges is not None:
+                ranges.coalesce(1).write.mode("overwrite").parquet(_ranges(checkpoint, batch_id))
         finally:
             if len(outputs) > 1:
                 batch.unpersist()
@@ -81,7 +104,19 @@ def archive_all(stream: DataFrame, outputs: list[Output], checkpoint: str, fmt:
               .option("checkpointLocation", checkpoint))
     if name:
         writer = writer.queryName(name)
-    return _trigger(writer, available_now, processing_time).start()
+    query = _trigger(writer, available_now, processing_time).start()
+    run.set_result(f"r{query.id}")
+    return query
+
+
+def _ranges(checkpoint: str, batch_id: int) -> str:
+    return f"{checkpoint}/received/{batch_id}"
+
+
+def last_received(spark: SparkSession, query: StreamingQuery, checkpoint: str) -> DataFrame:
+    """topic, partition, start_offset, end_offset, n_rows: the offset ranges that a finished query, of
+    which ``checkpoint`` is the folder, has received so far."""
+    return spark.read.schema(RANGES).parquet(_ranges(checkpoint, query.lastProgress["batchId"]))
 
 
 def read_archive(spark: SparkSession, path: str, schema: StructType,

@@ -86,9 +86,7 @@ def test_uncommitted_matches_brute_force(spark):
 
 
 def test_starting_offsets_follow_the_committed_head(spark):
-    import json
-
-    from spendcast.operators.offsets import starting_offsets_json
+    from spendcast.operators.offsets import restart_plan, starting_offsets
 
     # Made-up commit log: partition 0 committed [100, 150) and [150, 170), partition 1 only a
     # later range that does not start at its first offset, partition 2 nothing.
@@ -96,7 +94,31 @@ def test_starting_offsets_follow_the_committed_head(spark):
         [(1, "t", 0, 100, 150, None), (2, "t", 0, 150, 170, None), (3, "t", 1, 60, 80, None)],
         "batch_id long, topic string, partition int, start_offset long, end_offset long, "
         "committed_at timestamp")
-    log = spark.createDataFrame([("t", 0, 100), ("t", 0, 199), ("t", 1, 50), ("t", 2, 7)],
+    log = spark.createDataFrame([("t", 0, 100), ("t", 0, 170), ("t", 0, 199), ("t", 1, 50),
+                                 ("t", 1, 60), ("t", 1, 60), ("t", 2, 7)],
                                 "topic string, partition int, offset long")
-    got = json.loads(starting_offsets_json(covered_ranges(commits, bucket_width=8), log))
-    assert got == {"t": {"0": 170, "1": 50, "2": 7}}
+    plan = restart_plan(log, commits)
+    assert sorted(map(tuple, plan.collect())) == [
+        ("t", 0, 170, 1, 0, 2), ("t", 1, 50, 0, 1, 1), ("t", 2, 7, 0, 0, 1)]
+    assert starting_offsets(plan) == {"t": {0: 170, 1: 50, 2: 7}}
+
+
+def test_received_ranges_merge_and_count_repeats(spark):
+    import random
+
+    from spendcast.operators.offsets import received_ranges, unreceived
+
+    draw = random.Random(8)
+    schema = "topic string, partition int, start_offset long, end_offset long, n_rows long"
+    ranges, seen = spark.createDataFrame([], schema), []
+    for _ in range(4):
+        rows = [("t", draw.randrange(2), draw.randrange(60)) for _ in range(25)]
+        batch = spark.createDataFrame(rows, "topic string, partition int, offset long")
+        left = {tuple(x) for x in unreceived(batch, ranges).collect()}
+        assert left == set(rows) - set(seen)
+        seen += rows
+        merged = received_ranges(batch, ranges, bucket_width=8).select(ranges.columns).collect()
+        ranges = spark.createDataFrame(merged, schema)
+        held = {(t, p, o) for t, p, start, end, _ in merged for o in range(start, end)}
+        assert held == set(seen) and sum(x.n_rows for x in merged) == len(seen)
+        assert all((t, p, end) not in held for t, p, _, end, _ in merged)

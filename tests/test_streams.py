@@ -1,4 +1,6 @@
 import datetime as dt
+import os
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -223,7 +225,7 @@ def test_foreach_delivers_every_scored_row_once(spark, tmp_dir):
     assert sorted(got.collect()) == sorted(want.select(*DELIVERED_SCHEMA.fieldNames()).collect())
 
 
-@pytest.mark.parametrize("mode", ["horizon", "none"])
+@pytest.mark.parametrize("mode", ["horizon", "state", "none"])
 def test_dedupe_modes(spark, tmp_dir, mode):
     topic = Topic.files(f"{tmp_dir}/topic")
     write_topic(spark, topic.path, SEGMENTS)
@@ -232,7 +234,7 @@ def test_dedupe_modes(spark, tmp_dir, mode):
     sinks.supervise(jobs.start_ingest(spark, topic, paths, opts))
     archived = sinks.read_archive(spark, paths.archive, jobs.ARCHIVE_SCHEMA)
     batch = M.archive_rows(read_messages(spark, topic))
-    if mode == "horizon":           # the replayed row is within the horizon, so it is dropped
+    if mode != "none":              # the replayed row is within the horizon, so it is dropped
         assert sorted(archived.collect()) == sorted(batch.select(*archived.columns).collect())
     else:                           # every envelope row is archived as it arrives
         valid_rows = M.decode_messages(read_messages(spark, topic), keep=("offset",))
@@ -262,6 +264,31 @@ def test_new_checkpoint_appends_to_the_same_archive(spark, tmp_dir):
     assert sorted(got.collect()) == sorted(scored.select(*got.columns).collect())
 
 
+def test_lost_checkpoint_does_not_overwrite_the_archive(spark, tmp_dir):
+    topic = Topic.files(f"{tmp_dir}/topic")
+    write_topic(spark, topic.path, SEGMENTS[:1])
+    paths = jobs.IngestPaths.under(f"{tmp_dir}/run")
+    sinks.supervise(jobs.start_ingest(spark, topic, paths, OPTS))
+    os.rename(paths.checkpoints, f"{tmp_dir}/lost")
+    committed = spark.createDataFrame(
+        [("web-activity", 0, 0, 9)], "topic string, partition int, start_offset long, end_offset long")
+    write_topic(spark, topic.path, SEGMENTS[1:])
+    options = replace(OPTS, starting_offsets={"web-activity": {0: 9}})
+    sinks.supervise(jobs.start_ingest(spark, topic, paths, options, committed_ranges=committed))
+    archived = sinks.read_archive(spark, paths.archive, jobs.ARCHIVE_SCHEMA)
+    rows = M.archive_rows(read_messages(spark, topic))
+    assert sorted(archived.collect()) == sorted(rows.select(*archived.columns).collect())
+
+
+def test_starting_offsets_reach_the_scan(spark, tmp_dir):
+    topic = Topic.files(f"{tmp_dir}/topic")
+    write_topic(spark, topic.path, SEGMENTS)
+    read = read_messages(spark, topic, starting_offsets={"web-activity": {0: 12}})
+    assert {(x.partition, x.offset) for x in read.collect()} == {
+        *((0, o) for o in range(12, 21)), *((1, o) for o in range(6))}
+    assert "PushedFilters: [Or(" in read._jdf.queryExecution().executedPlan().toString()
+
+
 def test_day_archive_of_a_topic_without_valid_messages_is_empty(spark, tmp_dir):
     topic = Topic.files(f"{tmp_dir}/topic")
     write_topic(spark, topic.path, [[envelope(0, 0, b""), envelope(1, 1, None)]])
