@@ -26,6 +26,7 @@ from spendcast.sources.csv_export import accepted_rows
 from spendcast.sources.messages import Topic, write_messages
 from spendcast.sources.tables import read_table
 from spendcast.streaming import jobs, sinks
+from spendcast.streaming.compaction import compact_archive, file_counts
 
 
 def ingest_mixed_schemas(spark: SparkSession, folder: str, schemas: tuple[str, ...] = (
@@ -124,6 +125,21 @@ def received_offset_ranges(spark: SparkSession, folder: str, batches: int = 3) -
         (F.col("n_rows") - (F.col("end_offset") - F.col("start_offset"))).alias("n_replayed"))
 
 
+def compacted_archive(spark: SparkSession, folder: str, batches: int = 3) -> DataFrame:
+    """event_date, n_rows, n_files_before, n_files_after: the day-partitioned archive of an ingest in
+    several micro-batches, rewritten into few large files."""
+    root = new_work_dir(spark, "compaction")
+    topic, per_batch = topic_of_files(spark, folder, f"{root}/messages", batches)
+    paths = jobs.IngestPaths.under(root)
+    sinks.supervise(jobs.start_ingest(spark, topic, paths, jobs.StreamOptions(
+        max_per_trigger=per_batch), partition_by_day=True))
+    before = file_counts(spark, paths.archive, jobs.DAY_ARCHIVE_SCHEMA) \
+        .select("event_date", F.col("n_files").alias("n_files_before"))
+    compact_archive(spark, paths.archive, jobs.DAY_ARCHIVE_SCHEMA)
+    return file_counts(spark, paths.archive, jobs.DAY_ARCHIVE_SCHEMA).join(before, "event_date") \
+        .select("event_date", "n_rows", "n_files_before", F.col("n_files").alias("n_files_after"))
+
+
 def stream_restart_equivalence(spark: SparkSession, folder: str, batches: int = 2) -> DataFrame:
     """topic, partition, n_uninterrupted, n_restarted, n_before_stop, n_differing: the archive of an
     ingest that stopped after ``batches`` micro-batches and was restarted, next to that of one
@@ -145,7 +161,7 @@ def stream_restart_equivalence(spark: SparkSession, folder: str, batches: int =
             raise
     sinks.supervise(jobs.start_ingest(spark, topic, restarted, options))
 
-    schema = StructType(jobs.ARCHIVE_SCHEMA.fields).add(sinks.BATCH_COLUMN, "long")
+    schema = StructType(list(jobs.ARCHIVE_SCHEMA.fields)).add(sinks.BATCH_COLUMN, "long")
     # As text, 0.0 and -0.0 differ and every NaN is the same.
     row = ["topic", "partition", "offset", *[F.col(x).cast("string").alias(x) for x in RECORD_COLUMNS]]
     early = (F.col(sinks.BATCH_COLUMN) < batches).cast("int")

@@ -12,6 +12,7 @@ import sys
 from collections.abc import Callable
 from concurrent.futures import Future
 from dataclasses import dataclass
+from functools import reduce
 
 from pyarrow import fs
 from pyspark import cloudpickle
@@ -21,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from spendcast.operators.offsets import received_ranges, unreceived
+from spendcast.versions import VersionLog
 
 BATCH_COLUMN = "batch"
 RUN_COLUMN = "run"
@@ -119,10 +121,39 @@ def last_received(spark: SparkSession, query: StreamingQuery, checkpoint: str) -
     return spark.read.schema(RANGES).parquet(_ranges(checkpoint, query.lastProgress["batchId"]))
 
 
+def compacted_versions(spark: SparkSession, path: str) -> VersionLog:
+    """Rewritten states of an archive: their data folder, and the last batch of each run in them."""
+    return VersionLog(spark, f"{path}/_compacted/versions")
+
+
+def finished_batches(spark: SparkSession, path: str) -> dict[str, int]:
+    """The last micro-batch of each run in an archive."""
+    rows = spark.read.schema(StructType().add(RUN_COLUMN, "string").add(BATCH_COLUMN, "long")) \
+        .parquet(path).groupBy(RUN_COLUMN).agg(F.max(BATCH_COLUMN).alias("last")).collect()
+    return {x[RUN_COLUMN]: x["last"] for x in rows}
+
+
+def archive_parts(spark: SparkSession, path: str, schema: StructType,
+                  fmt: str = "parquet") -> list[DataFrame]:
+    """The batches of an archive, and before them what was rewritten last, if any."""
+    version = compacted_versions(spark, path).latest()
+    if version is None:
+        return [spark.read.format(fmt).schema(schema).load(path)]
+    for name, kind in ((RUN_COLUMN, "string"), (BATCH_COLUMN, "long")):
+        if name not in schema.fieldNames():
+            schema = StructType(list(schema.fields)).add(name, kind)
+    rewritten = F.lit(False)
+    for run, last in version[RUN_COLUMN].items():
+        rewritten |= (F.col(RUN_COLUMN) == run) & (F.col(BATCH_COLUMN) <= last)
+    return [spark.read.schema(schema).parquet(version["data"]),
+            spark.read.format(fmt).schema(schema).load(path).where(~rewritten)]
+
+
 def read_archive(spark: SparkSession, path: str, schema: StructType,
                  fmt: str = "parquet") -> DataFrame:
     """The rows of all runs in an archive, with the declared columns; none if none was archived."""
-    return spark.read.format(fmt).schema(schema).load(path).select(*schema.fieldNames())
+    return reduce(DataFrame.unionAll, [x.select(*schema.fieldNames())
+                                       for x in archive_parts(spark, path, schema, fmt)])
 
 
 def changelog(stream: DataFrame, path: str, checkpoint: str, available_now: bool = True,
