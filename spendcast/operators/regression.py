@@ -89,6 +89,22 @@ def fit_regression(train: DataFrame, spec: RegressionSpec, labels: list[str] | N
     return FittedRegression(pipeline, spec, labels, constant)
 
 
+def fit_penalties(train: DataFrame, spec: RegressionSpec,
+                  penalties: tuple[float, ...]) -> list[FittedRegression]:
+    """Fit one model for each penalty on the squared weights of standardized features.
+
+    The rows are encoded once for all of them. See ``fit_regression`` for the rest.
+    """
+    labels, constant = category_labels(train, spec.categorical), constant_columns(train, spec.numeric)
+    kept = tuple(c for c in spec.numeric if c not in constant)
+    encoding = Pipeline(stages=feature_stages(labels, spec, numeric=kept)).fit(train)
+    rows = encoding.transform(train).select("features", "label").persist()
+    models = [regressor(regParam=x).fit(rows) for x in penalties]
+    rows.unpersist()
+    return [FittedRegression(PipelineModel([*encoding.stages, x]), spec, labels, constant)
+            for x in models]
+
+
 def load_pipeline(path: str) -> PipelineModel:
     """Restore a saved pipeline once, for scoring."""
     return PipelineModel.load(path)

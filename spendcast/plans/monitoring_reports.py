@@ -5,13 +5,24 @@ Each function takes a session and the folder holding the tables and returns a Da
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendcast.functions.event_time import utc_date
 from spendcast.operators.evaluation import squared_error
-from spendcast.operators.features import RegressionSpec, is_number, usable
+from spendcast.operators.features import (
+    TRAIN,
+    RegressionSpec,
+    is_number,
+    split_part,
+    usable,
+    with_label,
+)
 from spendcast.operators.linear_model import load_model
+from spendcast.operators.model_store import ModelStore
+from spendcast.operators.regression import fit_penalties, fit_regression
 from spendcast.plans.message_reports import archived
 from spendcast.plans.training import train_and_evaluate
 from spendcast.schema import SPEND_LABEL
@@ -21,15 +32,17 @@ from spendcast.sources.tables import read_table
 SPEND = RegressionSpec()
 
 
-def retrain_and_promote(spark: SparkSession, folder: str, model_id: int = 1004) -> DataFrame:
+def retrain_and_promote(spark: SparkSession, folder: str, model_id: int = 1004,
+                        store: ModelStore | None = None) -> DataFrame:
     """model_id, n_test, current_rmse, candidate_rmse, promoted: a new spend model against the one
     in service, on held-out rows that both can score.
 
-    A candidate with the lower error takes the place of the model in a new version of the registry
-    table; with a tie, or no row to compare, no version is written.
+    In service is the model of ``store`` (by default a new store), or the registered model while the
+    store is empty. A candidate with the lower error takes its place there; with a tie, or no row to
+    compare, nothing changes.
     """
-    registry = read_table(spark, folder, "saved_models")
-    current = load_model(registry, model_id)
+    store = store or ModelStore(spark, new_work_dir(spark, "models"))
+    current = store.in_service() or load_model(read_table(spark, folder, "saved_models"), model_id)
     run = train_and_evaluate(read_table(spark, folder, "activity_records"), SPEND,
                              F.col("record_id"), seed=42)
     errors = run.test_scored.where(current.known_category()).select(
@@ -39,22 +52,42 @@ def retrain_and_promote(spark: SparkSession, folder: str, model_id: int = 1004)
         F.count(F.lit(1)), F.sqrt(F.avg("current")), F.sqrt(F.avg("candidate"))).first()
     promoted = n_test > 0 and candidate_rmse < current_rmse
     if promoted:
-        fitted = run.fitted.linear_model()
-        new = {"version": F.col("version") + 1, "saved_at": F.current_timestamp(),
-               "category_labels": F.lit(list(fitted.category_labels)),
-               "numeric_cols": F.lit(list(fitted.numeric_cols)),
-               "weights": F.lit(list(fitted.weights)), "intercept": F.lit(fitted.intercept),
-               "train_rows": F.lit(run.train.count())}
-        registry.select(*[
-            F.when(F.col("model_id") == model_id, new[name]).otherwise(F.col(name)).alias(name)
-            if name in new else F.col(name) for name in registry.columns
-        ]).write.parquet(new_work_dir(spark, "registry") + "/saved_models.parquet")
+        store.promote(replace(run.fitted.linear_model(), model_id=model_id))
     run.release()
     return spark.createDataFrame(
         [(model_id, n_test, current_rmse, candidate_rmse, promoted)],
         "model_id long, n_test long, current_rmse double, candidate_rmse double, promoted boolean")
 
 
+def tune_spend_regression(spark: SparkSession, folder: str,
+                          penalties: tuple[float, ...] = (0.0, 1.0, 10.0, 100.0),
+                          store: ModelStore | None = None) -> DataFrame:
+    """reg_param, n_validation, validation_rmse, best: the spend model fitted with each penalty on its
+    weights, and how well it predicts a fifth of the training part that was held out.
+
+    The model is then fitted on the whole training part with the best penalty (the smallest of equal
+    ones) and put in service in ``store`` (by default a new one).
+    """
+    train = with_label(usable(read_table(spark, folder, "activity_records"), SPEND), SPEND.label) \
+        .where(split_part(F.col("record_id"), 42) == TRAIN) \
+        .withColumn("part", split_part(F.col("record_id"), 43)).persist()
+    penalties = tuple(sorted(penalties))
+    models = [x.linear_model() for x in fit_penalties(train.where(F.col("part") == TRAIN), SPEND,
+                                                      penalties)]
+    errors = train.where((F.col("part") != TRAIN) & models[0].known_category()).agg(
+        F.count(F.lit(1)), *[F.sqrt(F.avg(squared_error(F.col("label"), x.prediction())))
+                             for x in models]).first()
+    best = min(range(len(penalties)), key=lambda k: errors[k + 1]) if errors[0] else None
+    fitted = fit_regression(train, SPEND, regParam=penalties[best or 0])
+    path = new_work_dir(spark, "tuned_model")
+    fitted.save(path)
+    (store or ModelStore(spark, new_work_dir(spark, "models"))).promote(fitted.linear_model(), path)
+    train.unpersist()
+    return spark.createDataFrame(
+        [(x, errors[0], errors[k + 1], k == best) for k, x in enumerate(penalties)],
+        "reg_param double, n_validation long, validation_rmse double, best boolean")
+
+
 def live_prediction_error(spark: SparkSession, folder: str, model_id: int = 1002) -> DataFrame:
     """day, n_scored, n_matched, rmse, mean_error of the predictions on the message stream, against
     the spend on each sender's newest training record.

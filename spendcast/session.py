@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from pathlib import Path
+from zipfile import ZipFile
 
 from pyspark.sql import SparkSession
 
@@ -28,7 +30,10 @@ DEFAULT_CONF = {
 
 def build_session(master: str | None = None, app_name: str = "spendcast",
                   conf: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with ``DEFAULT_CONF`` plus ``conf``."""
+    """Create (or reuse) a session with ``DEFAULT_CONF`` plus ``conf``.
+
+    The session gives this package to its executors, so they need only its dependencies.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -36,9 +41,23 @@ def build_session(master: str | None = None, app_name: str = "spendcast",
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("WARN")
+    ship_package(spark)
     return spark
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Let Python functions of this package run on the executors of ``spark``. Call it once for a
+    session that ``build_session`` did not make, unless the package is installed everywhere."""
+    if any("/spendcast-package-" in x for x in spark.sparkContext.listFiles):
+        return
+    package = Path(__file__).parent
+    archive = Path(tempfile.mkdtemp()) / f"spendcast-package-{uuid.uuid4().hex[:12]}.zip"
+    with ZipFile(archive, "w") as out:
+        for file in sorted(package.rglob("*.py")):
+            out.write(file, file.relative_to(package.parent))
+    spark.sparkContext.addPyFile(str(archive))
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
 
