@@ -10,13 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spendcast.functions.event_time import utc_date
 from spendcast.operators.features import RegressionSpec
 from spendcast.operators.linear_model import load_model
+from spendcast.operators.model_store import ModelStore
 from spendcast.operators.offsets import covered_ranges, restart_plan, starting_offsets
 from spendcast.operators.regression import PipelineScorer
 from spendcast.plans.message_reports import message_topic
 from spendcast.plans.training import train_and_evaluate
 from spendcast.session import new_work_dir
+from spendcast.sources.messages import Topic, write_messages
 from spendcast.sources.tables import read_table
 from spendcast.streaming import jobs, sinks
 
@@ -114,6 +117,37 @@ def unscorable_messages(spark: SparkSession, folder: str) -> DataFrame:
     return sinks.read_archive(spark, paths.unscorable, jobs.UNSCORABLE_SCHEMA)
 
 
+PROMOTIONS = (("2026-03-01", 1001), ("2026-03-11", 1002), ("2026-03-21", 1004))
+
+
+def score_across_promotions(spark: SparkSession, folder: str,
+                            promotions: tuple[tuple[str, int], ...] = PROMOTIONS) -> DataFrame:
+    """topic, partition, offset, email, model_id, prediction: the stream scored with the model that is
+    in service on each message's UTC date.
+
+    Messages come in order of date. Each of ``promotions`` (date, model_id) puts another model in
+    service while the one stream runs. Messages from before the first have no prediction.
+    """
+    root = new_work_dir(spark, "promotions")
+    topic, paths = Topic.files(f"{root}/messages"), jobs.IngestPaths.under(root)
+    store, registry = ModelStore(spark, f"{root}/models"), read_table(spark, folder, "saved_models")
+    messages, day = read_table(spark, folder, "web_messages"), utc_date(F.col("timestamp"))
+    dates = [F.lit(date).cast("date") for date, _ in sorted(promotions)]
+    write_messages(messages.where(day < dates[0]), topic)
+    query = jobs.start_scoring_in_service(spark, topic, store, paths,
+                                          jobs.StreamOptions(available_now=False))
+    try:
+        query.processAllAvailable()
+        for k, (_, model_id) in enumerate(sorted(promotions)):
+            store.promote(load_model(registry, model_id))
+            until = day < dates[k + 1] if k + 1 < len(dates) else F.lit(True)
+            write_messages(messages.where((day >= dates[k]) & until), topic)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    return sinks.read_archive(spark, paths.predictions, jobs.SERVED_SCHEMA)
+
+
 def latest_activity_per_email(spark: SparkSession, folder: str) -> DataFrame:
     """Per email, its latest valid message's fields, last_seen and n_messages (stream state)."""
     root = new_work_dir(spark, "latest_per_email")

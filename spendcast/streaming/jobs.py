@@ -8,7 +8,9 @@ same checkpoints resumes where it stopped and adds only new messages.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ from pyspark.sql.types import StructType
 from spendcast.functions.avro_binary import VALID_OUTCOMES, decode_records, record_fields
 from spendcast.functions.event_time import utc_date, utc_hour
 from spendcast.operators.linear_model import LinearModel
+from spendcast.operators.model_store import ModelStore
 from spendcast.operators.offsets import uncommitted
 from spendcast.operators.regression import PipelineScorer
 from spendcast.schema import (
@@ -32,6 +35,7 @@ from spendcast.streaming import sinks
 
 KEY = list(MESSAGE_KEY)
 UNDECODABLE = "message that cannot be decoded"
+NO_MODEL = "no_model_in_service"
 
 # Columns of each output folder, to read it with sinks.read_archive.
 KEY_SCHEMA = StructType([ENVELOPE_SCHEMA[name] for name in KEY])
@@ -43,6 +47,8 @@ QUARANTINE_SCHEMA = StructType(KEY_SCHEMA.fields + StructType().add("reason", "s
                                .add("value_length", "integer").add("value", "binary").fields)
 PREDICTIONS_SCHEMA = StructType(KEY_SCHEMA.fields + StructType().add("email", "string")
                                 .add("address", "string").add("prediction", "double").fields)
+SERVED_SCHEMA = StructType(KEY_SCHEMA.fields + StructType().add("email", "string")
+                           .add("model_id", "long").add("prediction", "double").fields)
 UNSCORABLE_SCHEMA = StructType(KEY_SCHEMA.fields + StructType().add("address", "string")
                                .add("reason", "string").fields)
 WINDOW_COUNTS_SCHEMA = StructType().add("topic", "string").add("window_start", "timestamp") \
@@ -88,7 +94,13 @@ class StreamOptions:
 
 def decoded_stream(spark: SparkSession, topic: Topic, options: StreamOptions,
                    committed_ranges: DataFrame | None = None) -> DataFrame:
-    """Distinct messages of the topic with ``outcome`` and the six decoded fields.
+    """Distinct messages of the topic with ``outcome`` and the six decoded fields."""
+    return decoded_messages(distinct_stream(spark, topic, options, committed_ranges), options)
+
+
+def distinct_stream(spark: SparkSession, topic: Topic, options: StreamOptions,
+                    committed_ranges: DataFrame | None = None) -> DataFrame:
+    """Messages of the topic, each once as far as ``options.dedupe`` says.
 
     ``committed_ranges`` (from ``offsets.covered_ranges``) drops messages a stopped run already
     committed, through a stream-static anti-join before any state is kept.
@@ -105,7 +117,7 @@ def decoded_stream(spark: SparkSession, topic: Topic, options: StreamOptions,
             .repartition(*KEY).dropDuplicatesWithinWatermark(KEY)
     elif dedupe != "none":
         raise ValueError(f"unknown dedupe mode {dedupe!r}")
-    return decoded_messages(stream, options)
+    return stream
 
 
 def decoded_messages(messages: DataFrame, options: StreamOptions) -> DataFrame:
@@ -122,23 +134,25 @@ def decoded_messages(messages: DataFrame, options: StreamOptions) -> DataFrame:
 
 
 def archived_stream(spark: SparkSession, topic: Topic, outputs: list[sinks.Output], checkpoint: str,
-                    options: StreamOptions, committed_ranges: DataFrame | None = None
-                    ) -> StreamingQuery:
+                    options: StreamOptions, committed_ranges: DataFrame | None = None,
+                    prepare: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
     """Write the decoded messages of the topic, each once, to ``outputs``.
 
-    ``committed_ranges`` are offsets that an earlier run has done.
+    ``committed_ranges`` are offsets that an earlier run has done. ``prepare`` takes the place of
+    decoding; it is called for each micro-batch.
     """
+    prepare = prepare or partial(decoded_messages, options=options)
     sink = dict(available_now=options.available_now, processing_time=options.processing_time,
                 stop_before=options.stop_before)
     if (options.dedupe or ("none" if topic.is_kafka else "ranges")) != "ranges":
-        decoded = decoded_stream(spark, topic, options, committed_ranges)
-        return sinks.archive_all(decoded, outputs, checkpoint, **sink)
+        stream = distinct_stream(spark, topic, options, committed_ranges)
+        return sinks.archive_all(stream, outputs, checkpoint, prepare=prepare, **sink)
     done = None if committed_ranges is None else committed_ranges.withColumn(
         "n_rows", F.col("end_offset") - F.col("start_offset"))
     stream = read_messages(spark, topic, stream=True, starting_offsets=options.starting_offsets,
                            max_per_trigger=options.max_per_trigger)
     return sinks.archive_all(stream, outputs, checkpoint, once=True, received=done,
-                             prepare=lambda batch: decoded_messages(batch, options), **sink)
+                             prepare=prepare, **sink)
 
 
 def valid(decoded: DataFrame) -> DataFrame:
@@ -204,6 +218,33 @@ def start_ingest_and_score(spark: SparkSession, topic: Topic, model: LinearModel
     return queries
 
 
+def start_scoring_in_service(spark: SparkSession, topic: Topic, store: ModelStore, paths: IngestPaths,
+                             options: StreamOptions = StreamOptions()) -> StreamingQuery:
+    """Score each micro-batch with the model that is in service in ``store`` when it begins.
+
+    Predictions carry the ``model_id``. Messages that cannot be decoded or scored, or that come before
+    any model is in service, go to ``paths.unscorable`` with a reason.
+    """
+    def scored(messages: DataFrame) -> DataFrame:
+        decoded, model = decoded_messages(messages, options), store.in_service()
+        undecodable = F.when(~F.col("outcome").isin(*VALID_OUTCOMES), F.col("outcome"))
+        if model is None:
+            return decoded.withColumns({
+                "reason": F.coalesce(undecodable, F.lit(NO_MODEL)),
+                "prediction": F.lit(None).cast("double"), "model_id": F.lit(None).cast("long")})
+        return decoded.withColumn("reason", F.coalesce(undecodable, model.reject_reason())) \
+            .withColumn("prediction", F.when(F.col("reason").isNull(), model.prediction())) \
+            .withColumn("model_id", F.lit(model.model_id).cast("long"))
+
+    outputs = [
+        sinks.Output(paths.predictions, lambda batch: batch.where("reason is null").select(
+            *KEY, "email", "model_id", "prediction")),
+        sinks.Output(paths.unscorable, lambda batch: batch.where("reason is not null").select(
+            *KEY, "address", "reason"))]
+    return archived_stream(spark, topic, outputs, f"{paths.checkpoints}/scores", options,
+                           prepare=scored)
+
+
 def start_latest_per_email(spark: SparkSession, topic: Topic, path: str, checkpoint: str,
                            options: StreamOptions = StreamOptions()) -> StreamingQuery:
     """Per-email latest valid message and message count, kept in the state store.

@@ -5,11 +5,15 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from spendcast.functions.event_time import utc_date
 from spendcast.operators.linear_model import load_model
 from spendcast.operators.model_store import ModelStore
 from spendcast.operators.regression import load_pipeline
+from spendcast.plans.message_reports import archived
 from spendcast.plans.monitoring_reports import retrain_and_promote, tune_spend_regression
+from spendcast.plans.stream_reports import score_across_promotions
 from spendcast.schema import NUMERIC_FEATURES
 from spendcast.sources.tables import read_table
 
@@ -65,3 +69,18 @@ def test_penalties_equal_a_direct_solution(spark, tmp_dir):
     assert store.in_service().numeric_cols == numbers
     assert load_pipeline(store.pipeline()).stages[-1].getRegParam() == found[
         int(np.argmin(errors))].reg_param
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_promotions_take_effect_in_a_running_stream(spark, sf):
+    registry = read_table(spark, sf_dir(sf), "saved_models")
+    archive = archived(spark, sf_dir(sf)).withColumn("day", utc_date(F.col("timestamp")))
+    promotions = (("2026-03-05", 1001), ("2026-03-16", 1002))
+    want = []
+    for low, high, model_id in (("2026-03-05", "2026-03-16", 1001), ("2026-03-16", "2099-01-01", 1002)):
+        scored, _ = load_model(registry, model_id).score(
+            archive.where((F.col("day") >= low) & (F.col("day") < high)))
+        want += [(x.topic, x.partition, x.offset, x.email, model_id, x.prediction)
+                 for x in scored.collect()]
+    found = score_across_promotions(spark, sf_dir(sf), promotions)
+    assert sorted(map(tuple, found.collect())) == sorted(want) and want
