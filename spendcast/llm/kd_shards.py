@@ -7,7 +7,9 @@ histograms that are refined around the median, so no node is gathered anywhere.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from heapq import heapify, heapreplace
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendcast.llm.numbering import numbered
@@ -18,8 +20,8 @@ VALUE_BITS, TIE_BITS = 24, 31
 STEP_BITS = 11  # of a dimension, told apart by one histogram
 # A median is exact enough once what lies between two candidates is this share of a shard.
 CLOSE = 0.002
-# Copies of one text stay together unless they fill more than this share of a shard.
-WHOLE_COPIES = 0.1
+# Texts whose copies fill more than this share of a shard are placed before the tree grows around them.
+HEAVY = 0.1
 
 
 def _scaled(value: Column, low: float, high: float) -> Column:
@@ -27,54 +29,63 @@ def _scaled(value: Column, low: float, high: float) -> Column:
     return F.round((value - F.lit(low)) / F.lit(span) * F.lit((1 << VALUE_BITS) - 1)).cast("long")
 
 
-def _medians(rows: DataFrame, nodes: dict[int, tuple[int, float]], close: float) -> dict[int, int]:
+def _medians(rows: DataFrame, nodes: DataFrame, close: float) -> dict[int, int]:
     """For each node, the greatest key of its first part.
 
-    ``nodes`` has the dimension to cut and the bytes wanted in the first part; ``rows`` has node,
-    size and the dimensions d0, d1 and so on.
+    ``nodes`` has node, the dimension to cut and the bytes wanted in the first part; ``rows`` has node,
+    size and the dimensions as an array. The driver gets one row per node and step.
     """
-    key = F.lit(None).cast("long")
-    for node, (dimension, _) in nodes.items():
-        key = F.when(F.col("node") == node, F.col(f"d{dimension}")).otherwise(key)
-    keyed = rows.where(F.col("node").isin(list(nodes))).select("node", "size", key.alias("key"))
+    keyed = rows.join(nodes, "node").select("node", "size", "wanted", F.expr("keys[dimension]").alias("key"))
     cuts, shift = {}, VALUE_BITS + TIE_BITS
     # Per open node: keys below `low` are surely in the first part, and hold `before` bytes.
-    open_nodes = {node: (0, 0.0) for node in nodes}
+    open_nodes = [(x["node"], 0, 0) for x in nodes.select("node").collect()]
     while open_nodes:
         step = min(STEP_BITS, shift)
         shift -= step
-        inside = F.lit(False)
-        for node, (low, _) in open_nodes.items():
-            inside = inside | ((F.col("node") == node) & F.col("key").between(
-                low, low + (1 << (shift + step)) - 1))
-        bins = keyed.where(inside).groupBy("node", F.shiftright("key", shift).alias("bin")) \
-            .agg(F.sum("size").alias("size")).collect()
-        for node, (low, before) in list(open_nodes.items()):
-            wanted = nodes[node][1]
-            for found, size in sorted((x["bin"], x["size"]) for x in bins if x["node"] == node):
-                if before + size < wanted:
-                    before += size
-                    continue
-                if shift == 0 or size <= close:
-                    first = before + size - wanted <= wanted - before
-                    cuts[node] = ((found + 1) << shift) - 1 if first else (found << shift) - 1
-                    del open_nodes[node]
-                else:
-                    open_nodes[node] = (found << shift, before)
-                break
+        ranges = rows.sparkSession.createDataFrame(open_nodes, "node int, low long, before long")
+        bins = keyed.join(ranges, "node") \
+            .where(F.col("key").between(F.col("low"), F.col("low") + ((1 << (shift + step)) - 1))) \
+            .groupBy("node", "wanted", "low", "before", F.shiftright("key", shift).alias("bin")) \
+            .agg(F.sum("size").alias("size"))
+        reached = F.col("before") + F.sum("size").over(Window.partitionBy("node").orderBy("bin"))
+        found = bins.withColumn("reached", reached).groupBy("node", "wanted").agg(
+            F.min(F.when(F.col("reached") >= F.col("wanted"), F.struct("bin", "reached", "size")))
+            .alias("x")).collect()
+        for node, low, _ in open_nodes:
+            cuts[node] = low + (1 << (shift + step)) - 1  # stays if all of it belongs to the first part
+        open_nodes = []
+        for node, wanted, x in found:
+            if x is None:
+                continue
+            if shift == 0 or x["size"] <= close:
+                first = x["reached"] - wanted <= wanted - (x["reached"] - x["size"])
+                cuts[node] = ((x["bin"] + 1) << shift) - 1 if first else (x["bin"] << shift) - 1
             else:
-                cuts[node] = low + (1 << (shift + step)) - 1
-                del open_nodes[node]
+                open_nodes.append((node, x["bin"] << shift, x["reached"] - x["size"]))
     return cuts
 
 
+def placed_copies(groups: list[tuple[int, int, int]], room: list[float]) -> list[tuple[int, int, int]]:
+    """(text_crc32, size, shard) for groups of copies (text_crc32, size, bytes), the largest first, each
+    in the shard with the most ``room``, which shrinks accordingly."""
+    free = [(-x, shard) for shard, x in enumerate(room)]
+    heapify(free)
+    found = []
+    for crc, size, total in sorted(groups, key=lambda x: (-x[2], x)):
+        left, shard = free[0]
+        heapreplace(free, (left + total, shard))
+        room[shard] -= total
+        found.append((crc, size, shard))
+    return found
+
+
 def assigned_shards(documents: DataFrame, shards: int | None = None,
                     target_bytes: int | None = None, carried: tuple[str, ...] = ()) -> DataFrame:
     """Assign every text to one of ``shards`` shards, or to as many as ``target_bytes`` asks for.
 
     A text's size is its UTF-8 bytes plus 1 (null: 1). The dimensions are the size (as a
     logarithm) and the bytes per character, which tells scripts apart. Copies of a text go to the
-    same shard unless they fill more than a tenth of one; then they are spread by doc_id.
+    same shard. Only copies that fill more than a whole shard are spread, by doc_id.
 
     Returns one row per row of ``documents``: doc_id, size, text_crc32 (0 for null), shard and the
     columns named in ``carried``. Repeated rows are kept; a null doc_id is allowed. An empty table
@@ -90,32 +101,46 @@ def assigned_shards(documents: DataFrame, shards: int | None = None,
                                F.max("v1")).first()
     shards = shards or max(-(-(total or 0) // target_bytes), 1)
     share = (total or 0) / shards
-    heavy = [x["text_crc32"] for x in table.groupBy("text_crc32", "size")
+    heavy = [tuple(x) for x in table.groupBy("text_crc32", "size")
              .agg(F.sum("size").alias("bytes"), F.count("*").alias("copies"))
-             .where((F.col("bytes") > share * WHOLE_COPIES) & (F.col("copies") > 1)).collect()]
-    tie = F.when(F.col("text_crc32").isin(heavy), F.xxhash64("doc_id")) \
-        .otherwise(F.xxhash64("text_crc32"))
+             .where((F.col("bytes") > share * HEAVY) & (F.col("copies") > 1))
+             .select("text_crc32", "size", "bytes").collect()]  # ten for each shard at most
+    room, spark = [share] * shards, documents.sparkSession
+    placed = placed_copies([x for x in heavy if x[2] <= share], room)
+    known = spark.createDataFrame(placed + [(crc, size, -1) for crc, size, total in heavy
+                                            if total > share],
+                                  "text_crc32 long, size long, placed int")
+    tie = F.when(F.col("placed") == -1, F.xxhash64("doc_id")).otherwise(F.xxhash64("text_crc32"))
     keys = [(F.shiftleft(_scaled(F.col(f"v{k}"), *(ranges[2 * k:2 * k + 2] if total else (0, 1))),
                          TIE_BITS) + F.shiftrightunsigned(tie, 64 - TIE_BITS)).alias(f"d{k}")
             for k in range(2)]
-    rows = written(table.select("doc_id", "size", "text_crc32", *carried, *keys)
-                   .withColumn("node", F.lit(0)), "dimensions")
+    columns = ["doc_id", "size", "text_crc32", *carried]
+    table = written(table.join(known, ["text_crc32", "size"], "left")
+                    .select(*columns, "placed", F.array(*keys).alias("keys")), "dimensions")
+    rows = table.where("placed is null or placed < 0").select(*columns, "keys", F.lit(0).alias("node"))
 
     # Nodes by the first shard they hold, with how many; each cut gives the later ones to a new node.
     held = {0: shards}
     while total and max(held.values()) > 1:
-        wide = [x for x in rows.groupBy("node").agg(
-            F.sum("size").alias("size"),
-            *((F.max(f"d{k}") - F.min(f"d{k}")).alias(f"w{k}") for k in range(2))).collect()
-                if held[x["node"]] > 1]
-        nodes = {x["node"]: (max(range(2), key=lambda k: x[f"w{k}"]),
-                             x["size"] * (held[x["node"]] // 2) / held[x["node"]]) for x in wide}
-        cuts = _medians(rows, nodes, share * CLOSE)
-        cut = F.col("node")
-        for at, (dimension, _) in nodes.items():
-            cut = F.when((F.col("node") == at) & (F.col(f"d{dimension}") > cuts[at]),
-                         F.lit(at + held[at] // 2)).otherwise(cut)
-        rows = written(rows.withColumn("node", cut), "nodes")
+        widths = rows.groupBy("node").agg(F.sum("size").alias("size"), *(
+            (F.max(F.col("keys")[k]) - F.min(F.col("keys")[k])).alias(f"w{k}") for k in range(2)))
+        nodes = []
+        for x in widths.collect():
+            at, count = x["node"], held[x["node"]]
+            if count > 1:
+                free = [max(y, 0.0) for y in room[at:at + count]]
+                part = sum(free[:count // 2]) / sum(free) if sum(free) else 0.5
+                nodes.append((at, max(range(2), key=lambda k: x[f"w{k}"]), x["size"] * part))
+        if nodes:
+            cuts = _medians(rows, spark.createDataFrame(nodes, "node int, dimension int, wanted double"),
+                            share * CLOSE)
+            cut = spark.createDataFrame([(at, dimension, cuts[at], at + held[at] // 2)
+                                         for at, dimension, _ in nodes],
+                                        "node int, dimension int, cut long, later int")
+            later = F.expr("keys[dimension] > cut")
+            rows = written(rows.join(cut, "node", "left").select(
+                *columns, "keys", F.when(later, F.col("later")).otherwise(F.col("node")).alias("node")),
+                "nodes")
         split = {}
         for at, count in held.items():
             first = count // 2 if count > 1 else count
@@ -123,8 +148,9 @@ def assigned_shards(documents: DataFrame, shards: int | None = None,
             if count > first:
                 split[at + first] = count - first
         held = split
-    return rows.select("doc_id", "size", "text_crc32", F.col("node").cast("int").alias("shard"),
-                       *carried)
+    order = ["doc_id", "size", "text_crc32", "shard", *carried]
+    return rows.withColumnRenamed("node", "shard").select(order).unionAll(
+        table.where("placed >= 0").withColumnRenamed("placed", "shard").select(order))
 
 
 def kd_shards(documents: DataFrame, shards: int | None = None,

@@ -37,6 +37,24 @@ def test_shards_have_near_equal_bytes_and_keep_copies_together(spark):
     assert kd_shards(same.limit(0), shards=4).count() == 0
 
 
+def test_copies_that_fit_into_a_shard_stay_together(spark):
+    texts = [f"{k} " + "x" * (k % 90) for k in range(600)] + ["copy " * 30] * 25 + ["other " * 40] * 9
+    rows = [(k, text, "s", 0, "x") for k, text in enumerate(texts)]
+    found = kd_shards(spark.createDataFrame(rows, DOCUMENTS), shards=8).collect()
+    sizes, places = Counter(), {}
+    for x in found:
+        sizes[x.shard] += x.size
+        places.setdefault(texts[x.doc_id], set()).add(x.shard)
+    assert len(found) == len(texts) and all(len(x) == 1 for x in places.values())
+    assert max(sizes.values()) < 1.1 * sum(sizes.values()) / 8 and len(sizes) == 8
+
+
+def test_thousands_of_shards(spark):
+    rows = spark.range(20_000).selectExpr("id as doc_id", "repeat('x', cast(id % 150 as int)) || id as text")
+    found = kd_shards(rows, target_bytes=1400).groupBy("shard").agg(F.sum("size").alias("n")).collect()
+    assert len(found) > 1000 and max(x.n for x in found) < 2 * 1400
+
+
 def test_archive_restores_every_page(spark, tmp_dir):
     html = ["x" * 1200, "x" * 1200, "é" * 500, "é" * 500, "tiny", "tiny", None, "", "x" * 1200]
     rows = [(k, None if k == 4 else f"http://a.example/{k}\r\nWARC-Type: x", text)
