@@ -35,7 +35,7 @@ def _medians(rows: DataFrame, nodes: DataFrame, close: float) -> dict[int, int]:
     ``nodes`` has node, the dimension to cut and the bytes wanted in the first part; ``rows`` has node,
     size and the dimensions as an array. The driver gets one row per node and step.
     """
-    keyed = rows.join(nodes, "node").select("node", "size", "wanted", F.expr("keys[dimension]").alias("key"))
+    keyed = rows.join(F.broadcast(nodes), "node").select("node", "size", "wanted", F.expr("keys[dimension]").alias("key"))
     cuts, shift = {}, VALUE_BITS + TIE_BITS
     # Per open node: keys below `low` are surely in the first part, and hold `before` bytes.
     open_nodes = [(x["node"], 0, 0) for x in nodes.select("node").collect()]
@@ -43,7 +43,7 @@ def _medians(rows: DataFrame, nodes: DataFrame, close: float) -> dict[int, int]:
         step = min(STEP_BITS, shift)
         shift -= step
         ranges = rows.sparkSession.createDataFrame(open_nodes, "node int, low long, before long")
-        bins = keyed.join(ranges, "node") \
+        bins = keyed.join(F.broadcast(ranges), "node") \
             .where(F.col("key").between(F.col("low"), F.col("low") + ((1 << (shift + step)) - 1))) \
             .groupBy("node", "wanted", "low", "before", F.shiftright("key", shift).alias("bin")) \
             .agg(F.sum("size").alias("size"))
@@ -115,11 +115,13 @@ def assigned_shards(documents: DataFrame, shards: int | None = None,
                          TIE_BITS) + F.shiftrightunsigned(tie, 64 - TIE_BITS)).alias(f"d{k}")
             for k in range(2)]
     columns = ["doc_id", "size", "text_crc32", *carried]
-    table = written(table.join(known, ["text_crc32", "size"], "left")
-                    .select(*columns, "placed", F.array(*keys).alias("keys")), "dimensions")
-    rows = table.where("placed is null or placed < 0").select(*columns, "keys", F.lit(0).alias("node"))
+    table = written(table.join(F.broadcast(known), ["text_crc32", "size"], "left")
+                    .select(*columns, "placed", F.array(*keys).alias("keys"), F.lit(0).alias("node")),
+                    "dimensions")
+    rows = table.where("placed is null or placed < 0").select(*columns, "keys", "node")
 
     # Nodes by the first shard they hold, with how many; each cut gives the later ones to a new node.
+    # Tables of nodes have a row per shard at most, so they are broadcast.
     held = {0: shards}
     while total and max(held.values()) > 1:
         widths = rows.groupBy("node").agg(F.sum("size").alias("size"), *(
@@ -138,7 +140,7 @@ def assigned_shards(documents: DataFrame, shards: int | None = None,
                                          for at, dimension, _ in nodes],
                                         "node int, dimension int, cut long, later int")
             later = F.expr("keys[dimension] > cut")
-            rows = written(rows.join(cut, "node", "left").select(
+            rows = written(rows.join(F.broadcast(cut), "node", "left").select(
                 *columns, "keys", F.when(later, F.col("later")).otherwise(F.col("node")).alias("node")),
                 "nodes")
         split = {}
