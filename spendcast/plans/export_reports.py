@@ -14,7 +14,12 @@ from spendcast.operators.linear_model import load_model
 from spendcast.plans.publishing import to_messages
 from spendcast.plans.training import train_and_evaluate
 from spendcast.session import new_work_dir
-from spendcast.sources.csv_export import accepted_rows, rejected_lines, write_accepted
+from spendcast.sources.csv_export import (
+    accepted_rows,
+    read_export_files,
+    rejected_lines,
+    write_accepted,
+)
 from spendcast.sources.messages import Topic, write_messages
 from spendcast.sources.tables import read_table
 
@@ -36,6 +41,17 @@ def load_activity_csv(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{work}/accepted")
 
 
+def locate_rejected_lines(spark: SparkSession, path: str) -> DataFrame:
+    """file_name, line_no, line, reason: rejected lines of the export files under ``path``, each with
+    the number that an editor shows for it, so that it can be mended at its source.
+
+    Files may be of any size. Accepted rows are written as a typed table, with their line numbers.
+    """
+    work = new_work_dir(spark, "located_lines")
+    write_accepted(read_export_files(spark, path), f"{work}/accepted", f"{work}/rejected")
+    return spark.read.parquet(f"{work}/rejected")
+
+
 def score_csv_export(spark: SparkSession, folder: str,
                      model_id: int = DEFAULT_MODEL_ID) -> DataFrame:
     """file_name, line_no, prediction for accepted lines a registry model can score."""

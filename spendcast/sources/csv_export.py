@@ -7,10 +7,11 @@ however many files and lines there are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendcast.schema import CSV_COLUMNS, CSV_HEADER
+from spendcast.session import new_work_dir
 
 BOM = "\ufeff"
 # A decimal number, optionally signed, with an optional exponent ("35.50", "3.5497e+01").
@@ -81,15 +82,36 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
-    """(file_name, line_no, line) for every line of the text files under ``path``.
+    """(file_name, line_no, line) for every line of the text files under ``path``, of any size.
 
-    Each file is read whole so its lines can be numbered; exports are modest files, and a
-    large file should be split at export time.
+    A line ends at a line feed only, or at the end of its file. Spark reads a large file in several
+    parts, each in a task of its own, so the lines are first stored with their place within the part;
+    the numbers of lines in the parts before then give the place in the file. Storing them also fixes
+    the parts, which a second reading may cut elsewhere. Files are expected to be uncompressed.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("value"))
-    return files.select("file_name", F.posexplode(F.split("value", "\n", -1)).alias("pos", "line")) \
-        .select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+    staged = f"{new_work_dir(spark, 'numbered_lines')}/lines"
+    text = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_size").alias("size"),
+        F.col("_metadata.file_block_start").alias("part"),
+        F.monotonically_increasing_id().alias("row"), F.col("value").alias("line"))
+    text.write.parquet(staged)
+    lines = spark.read.schema(text.schema).parquet(staged)
+    whole_file = Window.partitionBy("file_name")
+    before = whole_file.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = lines.groupBy("file_name", "part").agg(
+        F.min("row").alias("first_row"), F.count("*").alias("n_lines"), F.max("size").alias("size"),
+        F.sum(F.octet_length("line") + 1).alias("n_bytes"))
+    # Spark's reader drops a byte-order mark at the start of a file. Its three bytes are then missing
+    # from the file's size, which may also lack the last line feed.
+    missing = F.col("size") - F.sum("n_bytes").over(whole_file)
+    parts = parts.select(
+        "file_name", "part", missing.isin(2, 3).alias("marked"),
+        (F.coalesce(F.sum("n_lines").over(before), F.lit(0)) + 1 - F.col("first_row")).alias("shift"))
+    line_no = F.col("row") + F.col("shift")
+    return lines.join(parts, ["file_name", "part"]).select(
+        "file_name", line_no.alias("line_no"),
+        F.when(F.col("marked") & (line_no == 1), F.concat(F.lit(BOM), "line"))
+        .otherwise(F.col("line")).alias("line"))
 
 
 def write_accepted(lines: DataFrame, path: str, quarantine_path: str) -> None:

@@ -1,6 +1,9 @@
+from urllib.parse import unquote
+
 import pytest
 
-from spendcast.sources.csv_export import accepted_rows, parse_lines, read_export_files
+from spendcast.plans.export_reports import locate_rejected_lines
+from spendcast.sources.csv_export import BOM, accepted_rows, parse_lines, read_export_files
 from spendcast.schema import CSV_HEADER
 
 # Made-up export lines for the test, with the usual defects of real exports.
@@ -58,10 +61,54 @@ def test_read_export_files_numbers_lines(spark, tmp_dir):
         f.write(CSV_HEADER + "\r\nx@y.z,USA,1,2,3,4,5\r\n\r\n")
     lines = read_export_files(spark, tmp_dir)
     got = sorted((r.line_no, r.line) for r in lines.collect())
-    assert got == [(1, CSV_HEADER + "\r"), (2, "x@y.z,USA,1,2,3,4,5\r"), (3, "\r"), (4, "")]
+    assert got == [(1, CSV_HEADER + "\r"), (2, "x@y.z,USA,1,2,3,4,5\r"), (3, "\r")]
     assert [r.email for r in accepted_rows(lines).collect()] == ["x@y.z"]
 
 
+# Made-up files for the test: byte-order marks, lone carriage returns, lines longer than a part, no
+# line feed at the end, and nothing at all.
+FILES = {
+    "marked.csv": BOM + "né,1\r\n" + "".join(f"row {i}{'x' * (i % 40)}\n" for i in range(200)),
+    "open end.csv": "\n\n" + BOM + "a\rb\n" + "long " * 100 + "\nlast",
+    "marked open end.csv": BOM + BOM + "only",
+    "mark.csv": BOM + "\n",
+    "feeds.csv": "\n" * 150,
+    "empty.csv": "",
+}
+
+
+@pytest.mark.parametrize("part_bytes", [7, 64, 1 << 20])
+def test_line_numbers_do_not_depend_on_how_files_are_divided(spark, tmp_dir, part_bytes):
+    for name, text in FILES.items():
+        with open(f"{tmp_dir}/{name}", "w", newline="", encoding="utf-8") as f:
+            f.write(text)
+    sizes = {"spark.sql.files.maxPartitionBytes": part_bytes, "spark.sql.files.openCostInBytes": 1}
+    old = {key: spark.conf.get(key) for key in sizes}
+    try:
+        for key, value in sizes.items():
+            spark.conf.set(key, value)
+        lines = read_export_files(spark, tmp_dir)
+    finally:
+        for key, value in old.items():
+            spark.conf.set(key, value)
+    got = sorted((unquote(r.file_name.rsplit("/", 1)[1]), r.line_no, r.line) for r in lines.collect())
+    want = []
+    for name, text in FILES.items():
+        pieces = text.split("\n")
+        pieces = pieces if pieces[-1] else pieces[:-1]
+        want += [(name, i, line) for i, line in enumerate(pieces, 1)]
+    assert got == sorted(want)
+
+
+def test_rejected_lines_are_located_in_their_file(spark, tmp_dir):
+    # Made-up export file: the first line is marked and bad, and a good line comes between.
+    with open(f"{tmp_dir}/a.csv", "w", newline="", encoding="utf-8") as f:
+        f.write(BOM + "bad\r\n" + CSV_HEADER + "\n\na@x.com,UK,1,2,3,4,5\nb@x.com,UK,1,2,3,4.5,5\n")
+    found = locate_rejected_lines(spark, tmp_dir).orderBy("line_no").collect()
+    assert [(r.line_no, r.line, r.reason) for r in found] == [
+        (1, BOM + "bad\r", "field_count"), (5, "b@x.com,UK,1,2,3,4.5,5", "bad_integer")]
+
+
 def test_read_csv_with_declared_schema_sets_bad_lines_aside(spark, tmp_dir):
     from spendcast.sources.tables import read_csv
 
