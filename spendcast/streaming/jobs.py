@@ -32,6 +32,7 @@ from spendcast.schema import (
 )
 from spendcast.sources.messages import Topic, distinct_messages, read_messages
 from spendcast.streaming import sinks
+from spendcast.streaming.delivery import Delivery
 
 KEY = list(MESSAGE_KEY)
 UNDECODABLE = "message that cannot be decoded"
@@ -218,6 +219,15 @@ def start_ingest_and_score(spark: SparkSession, topic: Topic, model: LinearModel
     return queries
 
 
+def start_delivery(spark: SparkSession, topic: Topic, model: LinearModel | PipelineScorer,
+                   delivery: Delivery, checkpoint: str,
+                   options: StreamOptions = StreamOptions()) -> StreamingQuery:
+    """Score the topic and deliver the predictions to other systems, each once."""
+    output = replace(delivery, rows=lambda batch: model.score(valid(batch))[0].select(
+        *PREDICTIONS_SCHEMA.fieldNames()))
+    return archived_stream(spark, topic, [output], checkpoint, options)
+
+
 def start_scoring_in_service(spark: SparkSession, topic: Topic, store: ModelStore, paths: IngestPaths,
                              options: StreamOptions = StreamOptions()) -> StreamingQuery:
     """Score each micro-batch with the model that is in service in ``store`` when it begins.

@@ -47,6 +47,10 @@ class Output:
     rows: Callable[[DataFrame], DataFrame] = lambda batch: batch
     partition_by: tuple[str, ...] = ()
 
+    def save(self, batch: DataFrame, fmt: str, run: str, batch_id: int) -> None:
+        self.rows(batch).write.format(fmt).mode("overwrite").partitionBy(*self.partition_by) \
+            .save(f"{self.path}/{RUN_COLUMN}={run}/{BATCH_COLUMN}={batch_id}")
+
 
 def archive(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
             partition_by: tuple[str, ...] = (), available_now: bool = True,
@@ -93,9 +97,7 @@ def archive_all(stream: DataFrame, outputs: list[Output], checkpoint: str, fmt:
             batch.persist()
         try:
             for output in outputs:
-                output.rows(batch).write.format(fmt).mode("overwrite") \
-                    .partitionBy(*output.partition_by) \
-                    .save(f"{output.path}/{RUN_COLUMN}={run.result()}/{BATCH_COLUMN}={batch_id}")
+                output.save(batch, fmt, run.result(), batch_id)
             if ranges is not None:
                 ranges.coalesce(1).write.mode("overwrite").parquet(_ranges(checkpoint, batch_id))
         finally:

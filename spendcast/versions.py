@@ -13,6 +13,35 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def place_file(spark: SparkSession, path: str, text: str) -> None:
+    """Store ``text`` as the new file ``path``, of which readers see the whole or nothing."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    hidden = spark._jvm.org.apache.hadoop.fs.Path(place.getParent(), f".{uuid.uuid4().hex}")
+    out = files.create(hidden)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    if files.exists(place) or not files.rename(hidden, place):
+        files.delete(hidden, False)
+        raise FileExistsError(f"{path} exists")
+
+
+def files_under(spark: SparkSession, folder: str) -> list[str]:
+    """Paths of the files in ``folder`` and its subfolders, but for hidden ones; none if it is missing."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = []
+    if files.exists(path):
+        listed = files.listFiles(path, True)
+        while listed.hasNext():
+            file = listed.next().getPath()
+            if not file.getName().startswith(("_", ".")):
+                found.append(file.toString())
+    return sorted(found)
+
+
 class VersionLog:
     """The versions in ``folder``, which can be in any store that Spark reads."""
 
@@ -20,7 +49,7 @@ class VersionLog:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self.folder = self._path(folder)
         self._files = self.folder.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._read = spark.read
+        self._spark = spark
 
     def numbers(self) -> list[int]:
         """Numbers of all versions, in order."""
@@ -32,7 +61,7 @@ class VersionLog:
 
     def get(self, number: int) -> dict:
         path = self._path(self.folder, f"{number}.json").toString()
-        return json.loads(self._read.text(path, wholetext=True).first()[0])
+        return json.loads(self._spark.read.text(path, wholetext=True).first()[0])
 
     def latest(self) -> dict | None:
         """The newest version, or None if there is none."""
@@ -47,13 +76,5 @@ class VersionLog:
 
     def put(self, number: int, content: dict) -> None:
         """Store ``content`` under a number that is still free."""
-        hidden = self._path(self.folder, f".{uuid.uuid4().hex}")
-        out = self._files.create(hidden)
-        try:
-            out.write(bytearray(json.dumps(content).encode("utf-8")))
-        finally:
-            out.close()
-        place = self._path(self.folder, f"{number}.json")
-        if self._files.exists(place) or not self._files.rename(hidden, place):
-            self._files.delete(hidden, False)
-            raise FileExistsError(f"version {number} exists in {self.folder.toString()}")
+        place_file(self._spark, self._path(self.folder, f"{number}.json").toString(),
+                   json.dumps(content))
