@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+SHARES = 256
+
 
 def id_remainder(doc_id: Column, divisor: int) -> Column:
     """CRC-32 of an id as text, modulo ``divisor``: a fixed way to hold rows out."""
@@ -13,14 +15,19 @@ def id_remainder(doc_id: Column, divisor: int) -> Column:
 
 def sampled_labels(labelled: DataFrame, label: str, per_label: int,
                    labels: list | None = None) -> DataFrame:
-    """(doc_id, label) of ``per_label`` rows at most for each label, picked by a hash of doc_id."""
-    if labels is None:
-        labels = [x[0] for x in labelled.select(label).distinct().orderBy(label).collect()]
-    picked = labelled.select("doc_id", label).limit(0)
-    for value in labels:
-        picked = picked.unionAll(labelled.where(F.col(label) == value).select("doc_id", label)
-                                 .orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label))
-    return picked
+    """(doc_id, label) of ``per_label`` rows at most for each label, picked by a hash of doc_id.
+
+    Rows without a label are left out, and so are those of other labels than ``labels``, if given. One
+    scan serves all labels. Rows are first picked within ``SHARES`` of the table, so that no task gets
+    all rows of a frequent label.
+    """
+    known = F.col(label).isNotNull() if labels is None else F.col(label).isin(labels)
+    picked = labelled.where(known).select("doc_id", label) \
+        .withColumn("share", F.spark_partition_id() % SHARES)
+    for group in ([label, "share"], [label]):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(F.xxhash64("doc_id"), "doc_id"))
+        picked = picked.withColumn("place", place).where(F.col("place") <= per_label).drop("place")
+    return picked.drop("share")
 
 
 def texts_of(documents: DataFrame, picked: DataFrame, label: str) -> list[tuple[str, object]]:
