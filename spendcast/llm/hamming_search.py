@@ -20,6 +20,8 @@ WORD_BITS, SEGMENT_BITS = 64, 8
 BLOCK_CODES, BLOCK_QUERIES = 1 << 18, 1 << 14
 # Blocks of codes at least. Each gives k candidates for every query, so more cost more.
 LEAST_BLOCKS = 8
+# Pairs of a query and a code that are compared in one step, and candidates held between selections.
+PAIRS_AT_ONCE = 1 << 20
 MASKS = [np.array([sum(1 << bit for bit in bits)
                    for bits in combinations(range(SEGMENT_BITS), radius)])
          for radius in range(SEGMENT_BITS + 1)]
@@ -58,41 +60,65 @@ class SegmentIndex:
     def segments(codes: np.ndarray) -> np.ndarray:
         return codes.view(np.uint8).T.astype(np.int64)
 
+    def _best(self, found: list[np.ndarray], k: int) -> np.ndarray:
+        """The k nearest of the (query, code, distance) rows for each query, without repeats."""
+        query, code, distance = np.concatenate(found, axis=1)
+        order = np.lexsort((code, self.least_ids[code], distance, query))
+        query, code, distance = query[order], code[order], distance[order]
+        new = np.ones(len(query), dtype=bool)
+        new[1:] = (query[1:] != query[:-1]) | (code[1:] != code[:-1])
+        query, code, distance = query[new], code[new], distance[new]
+        best = np.arange(len(query)) - np.searchsorted(query, query) < k
+        return np.stack([query[best], code[best], distance[best]])
+
     def nearest(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(query number, code number, distance) of the k nearest codes, ties by least id."""
-        results = []
-        segments = self.segments(queries)
-        found = np.zeros((0, 2), dtype=np.int64)
-        waiting = np.arange(len(queries))
+        """(query number, code number, distance) of the k nearest codes, ties by least id.
+
+        All queries near a segment value are compared with all codes that have it at once, and only
+        codes as near as the k-th found so far are kept.
+        """
+        found = np.zeros((3, 0), dtype=np.int64)
+        limits = np.full(len(queries), queries.shape[1] * WORD_BITS)
+        waiting = np.ones(len(queries), dtype=bool)
         for radius, masks in enumerate(MASKS):
-            pairs = [found]
-            for segment, order, begins in zip(segments, self.orders, self.begins):
-                values = segment[waiting][:, None] ^ masks[None, :]
-                first, last = begins[values].ravel(), begins[values + 1].ravel()
-                counts = last - first
-                at = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts - first, counts)
-                pairs.append(np.stack([np.repeat(np.repeat(waiting, len(masks)), counts),
-                                       order[at]], axis=1))
-            keys = np.unique(np.concatenate(pairs) @ np.array([len(self.codes), 1]))
-            query, code = np.divmod(keys, len(self.codes))
-            distance = np.bitwise_count(queries[query] ^ self.codes[code]).sum(axis=1, dtype=np.int64)
-            order = np.lexsort((self.least_ids[code], distance, query))
-            query, code, distance = query[order], code[order], distance[order]
-            rank = np.arange(len(query)) - np.searchsorted(query, query)
-            best = rank < k
-            query, code, distance, rank = query[best], code[best], distance[best], rank[best]
-            covered = len(segments) * (radius + 1) - 1
-            done = query[(rank == k - 1) & (distance <= covered)]
-            ends = np.isin(query, done) if radius < SEGMENT_BITS else np.ones(len(query), bool)
-            results.append(np.stack([query[ends], code[ends], distance[ends]], axis=1))
-            found = np.stack([query[~ends], code[~ends]], axis=1)
-            waiting = np.setdiff1d(waiting, done)
-            if not len(waiting):
+            for segment, order, begins in zip(self.segments(queries), self.orders, self.begins):
+                asking = np.flatnonzero(waiting)
+                asking = asking[np.argsort(segment[asking], kind="stable")]
+                bounds = np.searchsorted(segment[asking], np.arange((1 << SEGMENT_BITS) + 1))
+                pairs, held = [found], 0
+                for value in np.flatnonzero(np.diff(begins)):
+                    near = np.concatenate([asking[bounds[x]:bounds[x + 1]] for x in value ^ masks])
+                    if not len(near):
+                        continue
+                    step = max(1, PAIRS_AT_ONCE // len(near))
+                    for start in range(begins[value], begins[value + 1], step):
+                        codes = order[start:min(start + step, begins[value + 1])]
+                        distance = np.zeros((len(near), len(codes)), dtype=np.int32)
+                        for word in range(queries.shape[1]):
+                            distance += np.bitwise_count(
+                                queries[near, word][:, None] ^ self.codes[codes, word])
+                        query, code = np.nonzero(distance <= limits[near][:, None])
+                        pairs.append(np.stack([near[query], codes[code], distance[query, code]]))
+                        held += len(query)
+                        if held > PAIRS_AT_ONCE:
+                            pairs, held = [self._best(pairs, k)], 0
+                            self._tighten(limits, pairs[0], k)
+                found = self._best(pairs, k)
+                self._tighten(limits, found, k)
+            waiting &= limits > len(self.orders) * (radius + 1) - 1
+            if not waiting.any():
                 break
-        return tuple(np.concatenate(results).T)
+        return tuple(found)
+
+    @staticmethod
+    def _tighten(limits: np.ndarray, best: np.ndarray, k: int) -> None:
+        """Lower each query's limit to the distance of its k-th nearest code, if it has that many."""
+        query, _, distance = best
+        last = np.arange(len(query)) - np.searchsorted(query, query) == k - 1
+        limits[query[last]] = distance[last]
 
 
-def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10, step: int = 64,
+def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10, step: int = 4096,
                   block_codes: int = BLOCK_CODES, block_queries: int = BLOCK_QUERIES) -> DataFrame:
     """The ``k`` rows of ``codes`` nearest to each row of ``queries`` in Hamming distance.
 

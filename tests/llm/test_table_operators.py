@@ -2,12 +2,13 @@
 
 import hashlib
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from spendcast.llm.hamming_search import nearest_codes, sign_code
+from spendcast.llm.hamming_search import SegmentIndex, nearest_codes, sign_code
 from spendcast.llm.kd_shards import kd_shards
 from spendcast.llm.source_mixing import fair_order, mix_sources
 from spendcast.llm.url_filter import fit_url_model, host_of, matching_rule, path_of
@@ -152,3 +153,18 @@ def test_mix_places_every_row_and_holds_the_weights(spark):
         head = Counter(x.source for x in found if x.slot < end)
         assert all(abs(head[name] / 4 - end * w / 5) < 1 for name, w in {**weights, "=b": 1}.items())
     assert mix_sources(documents.limit(0)).count() == 0
+
+
+def test_search_of_many_codes_needs_little_memory():
+    pick = np.random.default_rng(3)
+    codes = np.unique(pick.integers(0, 1 << 63, 40_000)).view(np.uint64)[:, None]
+    queries = codes[::100]
+    index = SegmentIndex(codes, np.arange(len(codes)))
+    tracemalloc.start()
+    query, _, distance = index.nearest(queries, 5)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    every = np.bitwise_count(queries ^ codes[:, 0])
+    for number in range(len(queries)):
+        assert sorted(distance[query == number]) == sorted(every[number])[:5]
+    assert peak < 100 << 20
