@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spendcast.operators.ordered import DEFAULT_BUCKET_WIDTH, greatest_before, offset_bucket
 
 PARTITION_KEY = ["topic", "partition"]
+SHORT_RANGE = 64  # offsets
 
 
 def distinct_entries(commits: DataFrame) -> DataFrame:
@@ -89,13 +90,18 @@ def received_ranges(messages: DataFrame, earlier: DataFrame,
 
 
 def unreceived(messages: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Messages at offsets in none of ``ranges``, of which only the parts near the messages are used."""
+    """Messages at offsets in none of ``ranges``, of which only the parts near the messages are used.
+
+    Messages that arrive out of order leave many short ranges. Those are looked up in small buckets, so
+    that a message meets only a few of them.
+    """
     spans = messages.groupBy(*PARTITION_KEY).agg(F.min("offset").alias("low"),
                                                  (F.max("offset") + 1).alias("high"))
     near = ranges.join(spans, PARTITION_KEY).select(
         *PARTITION_KEY, F.greatest("start_offset", "low").alias("start_offset"),
         F.least("end_offset", "high").alias("end_offset")).where("start_offset < end_offset")
-    return uncommitted(messages, near)
+    short = F.col("end_offset") - F.col("start_offset") <= SHORT_RANGE
+    return uncommitted(uncommitted(messages, near.where(~short)), near.where(short), SHORT_RANGE)
 
 
 def uncommitted(messages: DataFrame, ranges: DataFrame,

@@ -122,3 +122,14 @@ def test_received_ranges_merge_and_count_repeats(spark):
         held = {(t, p, o) for t, p, start, end, _ in merged for o in range(start, end)}
         assert held == set(seen) and sum(x.n_rows for x in merged) == len(seen)
         assert all((t, p, end) not in held for t, p, _, end, _ in merged)
+
+
+def test_messages_are_kept_between_short_and_long_received_ranges(spark):
+    from spendcast.operators.offsets import unreceived
+
+    spans = [(0, 1), (2, 66), (70, 135), (140, 204), (300, 70_000), (70_001, 70_002)]
+    ranges = spark.createDataFrame([("t", 0, *x) for x in spans],
+                                   "topic string, partition int, start_offset long, end_offset long")
+    messages = spark.range(70_010).selectExpr("'t' as topic", "0 as partition", "id as offset")
+    left = {x["offset"] for x in unreceived(messages, ranges).collect()}
+    assert left == set(range(70_010)) - {x for start, end in spans for x in range(start, end)}
