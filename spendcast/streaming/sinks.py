@@ -99,7 +99,7 @@ def archive_all(stream: DataFrame, outputs: list[Output], checkpoint: str, fmt:
             for output in outputs:
                 output.save(batch, fmt, run.result(), batch_id)
             if ranges is not None:
-                ranges.coalesce(1).write.mode("overwrite").parquet(_ranges(checkpoint, batch_id))
+                ranges.write.mode("overwrite").parquet(_ranges(checkpoint, batch_id))
         finally:
             if len(outputs) > 1:
                 batch.unpersist()
