@@ -65,32 +65,50 @@ def covered_ranges(commits: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH)
         .withColumnRenamed("range_start", "start_offset")
 
 
-def received_ranges(messages: DataFrame, earlier: DataFrame,
-                    bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
-    """topic, partition, start_offset, end_offset, n_rows: ``earlier`` ranges of the same columns and
-    the offsets of ``messages``, merged. ``n_rows`` counts messages, repeated ones as often as they
-    come."""
-    bucket = offset_bucket(F.col("offset"), bucket_width)
-    place = F.row_number().over(Window.partitionBy(*PARTITION_KEY, "bucket").orderBy("offset"))
-    found = messages.groupBy(*PARTITION_KEY, "offset").agg(F.count("*").alias("n_rows")) \
-        .withColumn("bucket", bucket).withColumn("run", F.col("offset") - place) \
-        .groupBy(*PARTITION_KEY, "bucket", "run").agg(
-            F.min("offset").alias("start_offset"), (F.max("offset") + 1).alias("end_offset"),
-            F.sum("n_rows").alias("n_rows"))
-    ranges = found.select(earlier.columns).unionAll(earlier)
-    # These windows hold ranges, not messages: one per bucket, and more only where offsets are missing.
-    ordered = Window.partitionBy(*PARTITION_KEY).orderBy("start_offset", "end_offset")
+def _joined_ranges(ranges: DataFrame, keys: list[str]) -> DataFrame:
+    """``ranges`` in which those of equal ``keys`` that touch or overlap are one, with all their rows."""
+    ordered = Window.partitionBy(*keys).orderBy("start_offset", "end_offset")
     reach = F.max("end_offset").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.coalesce(F.col("start_offset") > F.col("reach"), F.lit(True)).cast("int")
     return ranges.withColumn("reach", reach) \
         .withColumn("number", F.sum(opens).over(ordered.rowsBetween(Window.unboundedPreceding, 0))) \
-        .groupBy(*PARTITION_KEY, "number").agg(
+        .groupBy(*keys, "number").agg(
             F.min("start_offset").alias("start_offset"), F.max("end_offset").alias("end_offset"),
             F.sum("n_rows").alias("n_rows")).drop("number")
 
 
+def received_ranges(messages: DataFrame, earlier: DataFrame,
+                    bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """topic, partition, start_offset, end_offset, n_rows: ``earlier`` ranges of the same columns and
+    the offsets of ``messages``, merged. ``n_rows`` counts messages, repeated ones as often as they
+    come.
+
+    Messages that arrive out of order leave many short ranges, so ranges are cut at the borders of
+    offset buckets and merged in each bucket. Only those that reach a border then meet in one window
+    per partition: two per bucket at most.
+    """
+    columns = [*PARTITION_KEY, "start_offset", "end_offset", "n_rows"]
+    start, end, bucket = F.col("start_offset"), F.col("end_offset"), F.col("bucket")
+    cut_start = F.greatest(start, bucket * bucket_width)
+    cut_end = F.least(end, (bucket + 1) * bucket_width)
+    repeats = F.when(start == cut_start, F.col("n_rows") - (end - start)).otherwise(0)
+    cut = earlier.withColumn("bucket", F.explode(F.sequence(
+        offset_bucket(start, bucket_width), offset_bucket(end - 1, bucket_width)))).select(
+            *PARTITION_KEY, "bucket", cut_start.alias("start_offset"), cut_end.alias("end_offset"),
+            (cut_end - cut_start + repeats).alias("n_rows"))
+    single = messages.select(
+        *PARTITION_KEY, offset_bucket(F.col("offset"), bucket_width).alias("bucket"),
+        F.col("offset").alias("start_offset"), (F.col("offset") + 1).alias("end_offset"),
+        F.lit(1).cast("long").alias("n_rows"))
+    inside = _joined_ranges(single.unionAll(cut), [*PARTITION_KEY, "bucket"])
+    at_border = (start % bucket_width == 0) | (end % bucket_width == 0)
+    return _joined_ranges(inside.withColumn("bucket", F.when(~at_border, bucket)),
+                          [*PARTITION_KEY, "bucket"]).select(*columns)
+
+
 def unreceived(messages: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Messages at offsets in none of ``ranges``, of which only the parts near the messages are used.
+    """Distinct messages at offsets in none of ``ranges``, of which only the parts near the messages are
+    used.
 
     Messages that arrive out of order leave many short ranges. Those are looked up in small buckets, so
     that a message meets only a few of them.
@@ -101,7 +119,9 @@ def unreceived(messages: DataFrame, ranges: DataFrame) -> DataFrame:
         *PARTITION_KEY, F.greatest("start_offset", "low").alias("start_offset"),
         F.least("end_offset", "high").alias("end_offset")).where("start_offset < end_offset")
     short = F.col("end_offset") - F.col("start_offset") <= SHORT_RANGE
-    return uncommitted(uncommitted(messages, near.where(~short)), near.where(short), SHORT_RANGE)
+    rest = _outside(uncommitted(messages, near.where(~short)), near.where(short), SHORT_RANGE)
+    # The bucket stays until copies are dropped, so that they are found where the join has put them.
+    return rest.distinct().drop("__bucket")
 
 
 def uncommitted(messages: DataFrame, ranges: DataFrame,
@@ -112,6 +132,11 @@ def uncommitted(messages: DataFrame, ranges: DataFrame,
     (topic, partition, bucket) plus a range test; the ranges are disjoint, so a message meets at
     most one candidate. Works on a stream as a stream-static anti-join.
     """
+    return _outside(messages, ranges, bucket_width).drop("__bucket")
+
+
+def _outside(messages: DataFrame, ranges: DataFrame, bucket_width: int) -> DataFrame:
+    """What ``uncommitted`` returns, and the offset bucket of each message as ``__bucket``."""
     by_bucket = ranges.select(
         *PARTITION_KEY, "start_offset", "end_offset",
         F.explode(F.sequence(offset_bucket(F.col("start_offset"), bucket_width),
@@ -122,7 +147,7 @@ def uncommitted(messages: DataFrame, ranges: DataFrame,
     cond = ((m["topic"] == by_bucket["__topic"]) & (m["partition"] == by_bucket["__partition"])
             & (m["__bucket"] == by_bucket["__bucket"])
             & (m["offset"] >= by_bucket["start_offset"]) & (m["offset"] < by_bucket["end_offset"]))
-    return m.join(by_bucket, cond, "left_anti").drop("__bucket")
+    return m.join(by_bucket, cond, "left_anti")
 
 
 def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:

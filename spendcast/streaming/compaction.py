@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,13 +35,15 @@ def compact_archive(spark: SparkSession, path: str, schema: StructType, by: str
     """
     done = finished_batches(spark, path)
     counts = file_counts(spark, path, schema, by).select(by, F.greatest(F.lit(1), F.least(
-        "n_files", F.ceil(F.col("n_bytes") / target_bytes))).cast("int").alias("parts")).persist()
+        "n_files", F.ceil(F.col("n_bytes") / target_bytes))).cast("int").alias("parts"))
+    # New files are numbered through all days, and each is written by a task of its own.
+    counts = counts.withColumn("first", F.sum("parts").over(Window.orderBy(by)) - F.col("parts")).persist()
     total = counts.agg(F.sum("parts")).first()[0] or 1
     rows = [x.select(*schema.fieldNames()) for x in archive_parts(spark, path, schema)]
     whole = rows[0] if len(rows) == 1 else rows[0].unionAll(rows[1])
     data = f"{path}/_compacted/data-{uuid.uuid4().hex[:12]}"
-    part = F.pmod(F.xxhash64(*MESSAGE_KEY), F.col("parts"))
-    whole.join(counts, by).withColumn("part", part).repartition(total, by, "part") \
+    file = (F.col("first") + F.pmod(F.xxhash64(*MESSAGE_KEY), F.col("parts"))).cast("int")
+    whole.join(F.broadcast(counts), by).repartitionById(total, file) \
         .select(*schema.fieldNames()).write.partitionBy(by).parquet(data)
     counts.unpersist()
     return compacted_versions(spark, path).publish({"data": data, RUN_COLUMN: done})

@@ -41,14 +41,21 @@ def _trigger(writer, available_now: bool, processing_time: str | None):
 
 @dataclass
 class Output:
-    """An archive folder and the rows of each micro-batch that it gets."""
+    """An archive folder and the rows of each micro-batch that it gets.
+
+    With ``partition_by``, rows of one partition folder are brought together first, so that a batch adds
+    few files to each, not one per task.
+    """
 
     path: str
     rows: Callable[[DataFrame], DataFrame] = lambda batch: batch
     partition_by: tuple[str, ...] = ()
 
     def save(self, batch: DataFrame, fmt: str, run: str, batch_id: int) -> None:
-        self.rows(batch).write.format(fmt).mode("overwrite").partitionBy(*self.partition_by) \
+        rows = self.rows(batch)
+        if self.partition_by:
+            rows = rows.hint("rebalance", *self.partition_by)
+        rows.write.format(fmt).mode("overwrite").partitionBy(*self.partition_by) \
             .save(f"{self.path}/{RUN_COLUMN}={run}/{BATCH_COLUMN}={batch_id}")
 
 
@@ -91,7 +98,7 @@ def archive_all(stream: DataFrame, outputs: list[Output], checkpoint: str, fmt:
                 known = spark.read.schema(RANGES).parquet(_ranges(checkpoint, batch_id - 1))
             ranges = received_ranges(batch, spark.createDataFrame([], RANGES) if known is None
                                      else known.select(*RANGES.fieldNames()))
-            batch = (batch if known is None else unreceived(batch, known)).distinct()
+            batch = batch.distinct() if known is None else unreceived(batch, known)
         batch = prepare(batch)
         if len(outputs) > 1:
             batch.persist()

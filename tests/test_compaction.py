@@ -34,6 +34,14 @@ def test_archive_keeps_every_row_once(spark, tmp_dir):
     assert rows(spark, paths) == grown
 
 
+def test_batch_adds_one_file_to_each_day(spark, tmp_dir):
+    days = spark.range(0, 4000, 1, 8).selectExpr(
+        "id", "date_add(date'2026-03-01', cast(id % 5 as int)) as event_date")
+    sinks.Output(f"{tmp_dir}/out", partition_by=("event_date",)).save(days, "parquet", "r1", 0)
+    found = file_counts(spark, f"{tmp_dir}/out", days.schema).collect()
+    assert [(x.n_rows, x.n_files) for x in found] == [(800, 1)] * 5
+
+
 def test_report_counts_rows_and_files(spark):
     found = ingest_reports.compacted_archive(spark, sf_dir("sf0.01")).collect()
     archive = stream_reports.ingest_partitioned_by_day(spark, sf_dir("sf0.01"))
