@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spendcast.schema import MESSAGE_KEY
+from spendcast.sources.messages import tasks_for
 from spendcast.streaming.sinks import BATCH_COLUMN, RUN_COLUMN, Output
 from spendcast.versions import files_under, place_file
 
@@ -79,10 +80,13 @@ def audit_delivery(messages: DataFrame, predictions: DataFrame, delivered: DataF
 
     ``n_wrong`` counts ``predictions`` that were not delivered, and delivered rows that repeat another
     or differ from the prediction for their message. All columns are 0 where nothing was scored.
+
+    Both sides are joined in ``tasks_for(messages)`` partitions, as a full join can't split large ones.
     """
     place, values = ["topic", "partition"], F.struct("email", "address", "prediction")
     pairs = predictions.select(*MESSAGE_KEY, values.alias("want")).join(
-        delivered.select(*MESSAGE_KEY, values.alias("got")), list(MESSAGE_KEY), "full")
+        delivered.select(*MESSAGE_KEY, values.alias("got"))
+        .repartition(tasks_for(messages), *MESSAGE_KEY), list(MESSAGE_KEY), "full")
     a, b = F.col("want.prediction"), F.col("got.prediction")
     same = (F.col("want.email").eqNullSafe(F.col("got.email"))
             & F.col("want.address").eqNullSafe(F.col("got.address"))

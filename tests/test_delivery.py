@@ -1,3 +1,5 @@
+import re
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -89,3 +91,12 @@ def test_audit_counts_missing_repeated_and_stale_rows(spark):
     audit = audit_delivery(messages, spark.createDataFrame(want, COLUMNS), delivered, delivered)
     assert {tuple(r) for r in audit.collect()} == {
         ("t", 0, 3, 3, 3, 2), ("t", 1, 1, 2, 2, 3), ("t", 2, 0, 0, 0, 0)}
+
+
+def test_audit_of_a_long_topic_joins_in_more_partitions(spark, monkeypatch):
+    monkeypatch.setattr("spendcast.sources.messages.MESSAGES_PER_TASK", 10)
+    rows = spark.createDataFrame([("t", 0, i, "a", "UK", 1.0) for i in range(200)], COLUMNS)
+    audit = audit_delivery(rows, rows, rows, rows)
+    plan = audit._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"hashpartitioning\(topic#\d+, partition#\d+, offset#\d+L, 21\)", plan)) == 2
+    assert [tuple(x) for x in audit.collect()] == [("t", 0, 200, 200, 200, 0)]
